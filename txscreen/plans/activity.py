@@ -92,3 +92,17 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total"), F.count_if(late).cast("bigint").alias("late"))
         .select("tx_date", "total", "late", (F.col("late") / F.col("total")).alias("late_share"))
     )
+
+
+def payment_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of parties that pay each other, directly or through others."""
+    from ..operators.graph import connected_components
+
+    tx = Inputs(spark, data_dir).tx
+    edges = tx.select(F.col("from_party_id").alias("src"), F.col("to_party_id").alias("dst"))
+    vertices = tx.select(
+        F.explode(F.array(F.col("from_party_id"), F.col("to_party_id"))).alias("vertex")
+    )
+    return connected_components(edges, vertices).select(
+        F.col("vertex").alias("party_id"), "component", F.col("size").cast("bigint").alias("size")
+    )

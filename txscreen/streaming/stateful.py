@@ -1,0 +1,191 @@
+"""Counting inside the stream with Spark-managed state.
+
+Both operators keep one small state row per (role, party, day) in the state
+store, checkpointed with the query, so a restart resumes from committed
+state without losing or double counting rows. The event-time watermark is
+the records' publish time: a day is closed once the topic has moved past its
+end plus the allowed delay, and its state is then dropped.
+
+The per-group functions only add up counts; the rows are grouped and
+shuffled by Spark, and the stream is decoded and validated by built-ins
+before it reaches Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..config import DEFAULT_LIMITS
+from ..functions.fields import utc_day
+from ..operators import parse
+
+DAY_MS = 86_400_000
+
+WINDOW_COUNT_SCHEMA = "role string, party_id string, window_start timestamp, cnt bigint"
+ALERT_SCHEMA = "role string, party_id string, window_start timestamp, alert_ts timestamp, part_no int, msg_offset bigint"
+
+
+def _valid_appearances(records: DataFrame) -> DataFrame:
+    """Valid records as sender and receiver rows with the UTC day of tx_dt."""
+    c = parse.classify_messages(parse.prepare_messages(records, dedupe=False))
+    valid = c.where(F.col("error").isNull())
+    act = valid.select(
+        "part_no",
+        F.col("position").alias("msg_offset"),
+        "publish_ts",
+        "tx_dt",
+        F.inline(
+            F.array(
+                F.struct(F.lit("sender").alias("role"), F.col("from_party_id").alias("party_id")),
+                F.struct(F.lit("receiver").alias("role"), F.col("to_party_id").alias("party_id")),
+            )
+        ),
+    )
+    return act.withColumn("window_start", utc_day(F.col("tx_dt")))
+
+
+def _count_days_fn(close_delay_ms: int):
+    """Per-group function of window_counts_stream, with its delay bound.
+
+    It refers only to its arguments and pandas, so executors can run it
+    without importing this package.
+    """
+    day_ms = 86_400_000
+
+    def count_days(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        role, party_id, window_start = key
+        if state.hasTimedOut:
+            (cnt,) = state.get
+            state.remove()
+            yield pd.DataFrame(
+                {"role": [role], "party_id": [party_id], "window_start": [window_start], "cnt": [cnt]}
+            )
+            return
+        n = sum(len(p) for p in pdfs)
+        cnt = (state.get[0] if state.exists else 0) + n
+        state.update((cnt,))
+        # The timeout fires once the watermark passes it, that is once the
+        # latest publish time reaches the day's end plus the delay.
+        start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
+        state.setTimeoutTimestamp(start_ms + day_ms + close_delay_ms - 1)
+
+    return count_days
+
+
+def window_counts_stream(records: DataFrame, close_delay_seconds: int = 3600) -> DataFrame:
+    """Closed daily counts per role and party, emitted once per day.
+
+    A row counts for its UTC day only if it was published before the day's
+    end plus the delay. A day is emitted, and its state dropped, once the
+    watermark (the latest publish time seen) reaches that moment.
+    """
+    act = _valid_appearances(records)
+    close = F.col("window_start") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(close_delay_seconds))
+    kept = act.where(F.col("publish_ts") < close).withWatermark("publish_ts", "0 seconds")
+    return kept.groupBy("role", "party_id", "window_start").applyInPandasWithState(
+        _count_days_fn(close_delay_seconds * 1000),
+        outputStructType=WINDOW_COUNT_SCHEMA,
+        stateStructType="cnt long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def _alert_fn(retain_ms: int):
+    """Per-group function of volume_alerts_stream, with its retention bound.
+
+    Self-contained like _count_days_fn.
+    """
+    day_ms = 86_400_000
+
+    def alert(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        role, party_id, window_start = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        cnt, alerted = state.get if state.exists else (0, False)
+        out = None
+        if len(pdf):
+            pdf = pdf.sort_values(["publish_ts", "part_no", "msg_offset"], kind="mergesort")
+            limit = int(pdf["max_limit"].iloc[0])
+            # Running count after each row, in arrival order.
+            running = [cnt + i for i in range(1, len(pdf) + 1)]
+            if not alerted:
+                over = [i for i, c in enumerate(running) if c > limit]
+                if len(over):
+                    i = over[0]
+                    out = pd.DataFrame(
+                        {
+                            "role": [role],
+                            "party_id": [party_id],
+                            "window_start": [window_start],
+                            "alert_ts": [pdf["publish_ts"].iloc[i]],
+                            "part_no": [int(pdf["part_no"].iloc[i])],
+                            "msg_offset": [int(pdf["msg_offset"].iloc[i])],
+                        }
+                    )
+                    alerted = True
+            cnt += len(pdf)
+        state.update((int(cnt), bool(alerted)))
+        start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
+        state.setTimeoutTimestamp(start_ms + day_ms + retain_ms)
+        if out is not None:
+            yield out
+
+    return alert
+
+
+def volume_alerts_stream(
+    records: DataFrame, stored: DataFrame, default_max_limit: int = DEFAULT_LIMITS.max_limit, retain_days: int = 30
+) -> DataFrame:
+    """An alert the moment a party's running daily count passes its limit.
+
+    The limit is the stored max_limit of the role and party, else the
+    default. Rows are counted in arrival order (publish_ts, part_no,
+    msg_offset); each (role, party, day) alerts at most once. State of a day
+    is kept ``retain_days`` after the day ends, to count late rows.
+    """
+    act = _valid_appearances(records)
+    limits = stored.select("role", "party_id", F.col("max_limit").alias("_ml"))
+    with_limit = act.join(limits, ["role", "party_id"], "left").select(
+        "role", "party_id", "window_start", "publish_ts", "part_no", "msg_offset",
+        F.coalesce(F.col("_ml"), F.lit(default_max_limit).cast("bigint")).alias("max_limit"),
+    )
+    return with_limit.withWatermark("publish_ts", "0 seconds").groupBy("role", "party_id", "window_start").applyInPandasWithState(
+        _alert_fn(retain_days * DAY_MS),
+        outputStructType=ALERT_SCHEMA,
+        stateStructType="cnt long, alerted boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def volume_alerts_batch(records: DataFrame, stored: DataFrame, default_max_limit: int = DEFAULT_LIMITS.max_limit) -> DataFrame:
+    """The same alerts computed over a static table with a window function;
+    the stream must agree with it when records arrive in publish order."""
+    from pyspark.sql import Window
+
+    act = _valid_appearances(records)
+    limits = stored.select("role", "party_id", F.col("max_limit").alias("_ml"))
+    j = act.join(limits, ["role", "party_id"], "left").withColumn(
+        "max_limit", F.coalesce(F.col("_ml"), F.lit(default_max_limit).cast("bigint"))
+    )
+    w = Window.partitionBy("role", "party_id", "window_start").orderBy("publish_ts", "part_no", "msg_offset")
+    return (
+        j.withColumn("_n", F.row_number().over(w))
+        .where(F.col("_n") == F.col("max_limit") + 1)
+        .select("role", "party_id", "window_start", F.col("publish_ts").alias("alert_ts"), "part_no", "msg_offset")
+    )
+
+
+__all__ = [
+    "window_counts_stream",
+    "volume_alerts_stream",
+    "volume_alerts_batch",
+]
