@@ -48,12 +48,12 @@ MESSAGES_SOURCE = "payment_messages"
 FILES_SOURCE = "payment_files"
 
 
-def prepare_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def prepare_messages(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Topic records as text: decoded as UTF-8, all trailing CR/LF removed.
 
-    Rows at the same topic, partition and offset are copies of one record
-    (a redelivery), so ``dedupe`` keeps one of them. Streams pass False and
-    rely on the source's offsets instead.
+    A topic holds one record per (topic, partition, offset), so the
+    locator is a key and no shuffle is spent on it. For record dumps that
+    may hold redelivered copies of a record, ``dedupe`` keeps one of them.
     """
     out = messages.select(
         F.col("topic").alias("origin"),
@@ -65,8 +65,12 @@ def prepare_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.dropDuplicates(LOCATOR) if dedupe else out
 
 
-def prepare_lines(files: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Export file lines with one trailing CR removed; part_no is 0."""
+def prepare_lines(files: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Export file lines with one trailing CR removed; part_no is 0.
+
+    (file, line number) is a key of a line table; ``dedupe`` removes
+    copies from tables that may hold them.
+    """
     out = files.select(
         F.col("file_name").alias("origin"),
         F.lit(0).cast("int").alias("part_no"),

@@ -31,7 +31,12 @@ ALERT_SCHEMA = "role string, party_id string, window_start timestamp, alert_ts t
 
 
 def _valid_appearances(records: DataFrame) -> DataFrame:
-    """Valid records as sender and receiver rows with the UTC day of tx_dt."""
+    """Valid records as sender and receiver rows with the UTC day of tx_dt.
+
+    The watermark is set on the records before validation, so every record,
+    valid or not, moves the topic's clock forward.
+    """
+    records = records.withWatermark("publish_ts", "0 seconds")
     c = parse.classify_messages(parse.prepare_messages(records, dedupe=False))
     valid = c.where(F.col("error").isNull())
     act = valid.select(
@@ -86,7 +91,7 @@ def window_counts_stream(records: DataFrame, close_delay_seconds: int = 3600) ->
     """
     act = _valid_appearances(records)
     close = F.col("window_start") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(close_delay_seconds))
-    kept = act.where(F.col("publish_ts") < close).withWatermark("publish_ts", "0 seconds")
+    kept = act.where(F.col("publish_ts") < close)
     return kept.groupBy("role", "party_id", "window_start").applyInPandasWithState(
         _count_days_fn(close_delay_seconds * 1000),
         outputStructType=WINDOW_COUNT_SCHEMA,
@@ -157,7 +162,7 @@ def volume_alerts_stream(
         "role", "party_id", "window_start", "publish_ts", "part_no", "msg_offset",
         F.coalesce(F.col("_ml"), F.lit(default_max_limit).cast("bigint")).alias("max_limit"),
     )
-    return with_limit.withWatermark("publish_ts", "0 seconds").groupBy("role", "party_id", "window_start").applyInPandasWithState(
+    return with_limit.groupBy("role", "party_id", "window_start").applyInPandasWithState(
         _alert_fn(retain_days * DAY_MS),
         outputStructType=ALERT_SCHEMA,
         stateStructType="cnt long, alerted boolean",
