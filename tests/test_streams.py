@@ -59,18 +59,18 @@ def test_ingest_restart_and_replay(spark, small_dir, scratch):
 
 
 def test_screen_stream_matches_history(spark, small_dir, scratch):
-    from txscreen.operators import screening
-    from txscreen.plans.streams import write_state_in_force
+    from txscreen.plans.streams import write_state_timeline
 
     src = f"{scratch}/src"
     _split_records(small_dir, src, 3)
     out = f"{scratch}/out"
-    origin = write_state_in_force(spark, small_dir, f"{out}/state")
+    write_state_timeline(spark, small_dir, f"{out}/timeline")
     rec = source.read_record_files(spark, src, "records-*.parquet", max_files_per_trigger=1)
-    _run(screen.start_screen(rec, f"{out}/state", origin, f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
+    _run(screen.start_screen(rec, f"{out}/timeline", f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
     _, decisions, _ = model.simulate(small_dir, "sticky")
     got = {(r["origin"], r["part_no"], r["position"]): (r["denied"], r["unknown"], r["reason"]) for r in spark.read.parquet(f"{out}/log").collect()}
-    assert got == {k: v for k, v in decisions.items() if k[0] == "payments.p2p.v1" or not k[0].startswith("exports/")}
+    topic_rows = {loc for loc, (_, kind, _) in model.records(small_dir).items() if kind == "topic"}
+    assert got == {k: v for k, v in decisions.items() if k in topic_rows}
     deltas = spark.read.parquet(f"{out}/deltas")
     assert deltas.select("batch_id").distinct().count() == 3
     totals = {r["id"]: r["cnt"] for r in deltas.groupBy("id").sum("cnt").withColumnRenamed("sum(cnt)", "cnt").collect()}

@@ -174,3 +174,93 @@ def with_decision_label(decisions: DataFrame) -> DataFrame:
         F.when(F.col("denied"), F.lit(DENIED)).otherwise(F.lit(APPROVED)).alias("decision"),
         "tx_dt", "from_party_id", "to_party_id",
     )
+
+
+def state_timeline(history: DataFrame, stored: DataFrame, window_days: int = 1) -> DataFrame:
+    """(role, party_id, valid_from, valid_to, known, blacklisted): every state a
+    party has been in, valid from the end of the window that produced it until
+    the next change. The stored state has no start (valid_from NULL); the
+    latest state has no end (valid_to NULL).
+
+    This is what a live screening stream joins against: the daily batch only
+    appends rows when it commits a window, and a payment at t sees the row
+    with valid_from <= t < valid_to.
+    """
+    from pyspark.sql import Window
+
+    step = F.make_dt_interval(F.lit(window_days))
+    h = history.select(
+        "role", "party_id", (F.col("window_start") + step).alias("valid_from"),
+        F.lit(True).alias("known"), "blacklisted",
+    )
+    s = stored.select(
+        "role", "party_id", F.lit(None).cast("timestamp").alias("valid_from"),
+        F.lit(True).alias("known"), "blacklisted",
+    )
+    w = Window.partitionBy("role", "party_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return h.unionByName(s).withColumn("valid_to", F.lead("valid_from").over(w)).select(
+        "role", "party_id", "valid_from", "valid_to", "known", "blacklisted"
+    )
+
+
+def resolve_as_of(keys: DataFrame, timeline: DataFrame) -> DataFrame:
+    """State in force for each (role, party_id, day) key: the latest timeline
+    row with valid_from at or before the day.
+
+    Keys and timeline rows are unioned and each key carries the last state
+    forward with ``last(..., ignorenulls)`` over a window by party. A party's
+    partition holds its states plus its distinct days, never its payments,
+    so a hot party costs no more than a quiet one. Keys with no earlier state
+    come out unknown.
+    """
+    from pyspark.sql import Window
+
+    early = F.lit(datetime(1, 1, 1)).cast("timestamp")
+    t = timeline.select(
+        "role", "party_id", F.coalesce(F.col("valid_from"), early).alias("_at"), F.lit(0).alias("_kind"),
+        F.col("known").alias("_known"), F.col("blacklisted").alias("_bl"),
+    )
+    k = keys.select(
+        "role", "party_id", F.col("day").alias("_at"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("boolean").alias("_known"), F.lit(None).cast("boolean").alias("_bl"),
+    )
+    w = (
+        Window.partitionBy("role", "party_id")
+        .orderBy("_at", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried = t.unionByName(k).select(
+        "role", "party_id", "_at", "_kind",
+        F.last("_known", ignorenulls=True).over(w).alias("known"),
+        F.last("_bl", ignorenulls=True).over(w).alias("blacklisted"),
+    )
+    return carried.where(F.col("_kind") == 1).select(
+        "role", "party_id", F.col("_at").alias("day"),
+        F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+        F.coalesce(F.col("blacklisted"), F.lit(False)).alias("blacklisted"),
+    )
+
+
+def screen_as_of(tx: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Screen payments against a state timeline, each at its own tx_dt.
+
+    States change only at window ends (midnights), so the state at tx_dt is
+    the state at the start of its UTC day: the payments' distinct (party,
+    day) keys are resolved once, and the payments equi-join on them.
+    """
+    keyed = tx.withColumn("_day", utc_day(F.col("tx_dt")))
+    keys = keyed.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(SENDER).alias("role"), F.col("from_party_id").alias("party_id"), F.col("_day").alias("day")),
+                F.struct(F.lit(RECEIVER).alias("role"), F.col("to_party_id").alias("party_id"), F.col("_day").alias("day")),
+            )
+        )
+    ).distinct()
+    resolved = resolve_as_of(keys, timeline)
+    return decide(
+        keyed,
+        resolved.where(F.col("role") == SENDER),
+        resolved.where(F.col("role") == RECEIVER),
+        ("_day", "day"),
+    )

@@ -47,21 +47,20 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def write_state_in_force(spark: SparkSession, data_dir: str, path: str, policy: str = STICKY):
-    """Commit the state-in-force table the screening stream reads; returns
-    the first window start it is keyed from."""
+def write_state_timeline(spark: SparkSession, data_dir: str, path: str, policy: str = STICKY) -> None:
+    """Commit the state timeline the screening stream reads: the stored stats
+    and the state after every daily window of the history, as the daily
+    batch commits them."""
     inp = Inputs(spark, data_dir)
-    screening.state_in_force(inp.history(policy), inp.stored, inp.origin).write.mode("overwrite").parquet(path)
-    return inp.origin
+    screening.state_timeline(inp.history(policy), inp.stored).write.mode("overwrite").parquet(path)
 
 
 def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    origin = write_state_in_force(spark, data_dir, f"{out_dir}/state")
+    write_state_timeline(spark, data_dir, f"{out_dir}/timeline")
     _run(
         screen.start_screen(
             _records(spark, data_dir),
-            f"{out_dir}/state",
-            origin,
+            f"{out_dir}/timeline",
             f"{out_dir}/log",
             f"{out_dir}/quarantine",
             f"{out_dir}/deltas",

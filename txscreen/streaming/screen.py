@@ -1,20 +1,18 @@
 """Screening stream: decide each payment against the committed stats.
 
-The state-in-force table (see :func:`txscreen.operators.screening.state_in_force`)
-is re-read in every micro-batch, so stats committed by the daily batch while
-the stream runs are used from the next micro-batch on. A static side read
-once at start would go stale.
+The state timeline (see :func:`txscreen.operators.screening.state_timeline`)
+is re-read in every micro-batch, so states committed by the daily batch while
+the stream runs are used from the next micro-batch on; a static side read
+once at start would go stale. Each payment sees the state in force at its
+tx_dt, so late payments are judged by the stats of their own time.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import RECEIVER, SENDER
 from ..functions.fields import utc_date
 from ..operators import parse, screening
 from .sinks import write_batch_partition
@@ -23,8 +21,7 @@ from .sinks import write_batch_partition
 def screen_batch(
     batch: DataFrame,
     batch_id: int,
-    state_dir: str,
-    origin: datetime,
+    timeline_dir: str,
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
@@ -44,14 +41,11 @@ def screen_batch(
         )
         write_batch_partition(bad, quarantine_dir, ["batch_id"])
 
-        sif = spark.read.parquet(state_dir)
         valid = classified.where(F.col("error").isNull()).select(
             *parse.LOCATOR, "tx_id", "tx_dt", "from_party_id", "to_party_id", "publish_ts", "batch_id",
-            screening.lookup_day(F.col("tx_dt"), origin).alias("_day"),
         )
-        decided = screening.decide(
-            valid, sif.where(F.col("role") == SENDER), sif.where(F.col("role") == RECEIVER), ("_day", "day")
-        ).withColumn("tx_date", utc_date(F.col("tx_dt")))
+        timeline = spark.read.parquet(timeline_dir)
+        decided = screening.screen_as_of(valid, timeline).withColumn("tx_date", utc_date(F.col("tx_dt")))
         decided = decided.persist()
         try:
             write_batch_partition(decided, log_dir, ["tx_date", "batch_id"])
@@ -68,8 +62,7 @@ def screen_batch(
 
 def start_screen(
     records: DataFrame,
-    state_dir: str,
-    origin: datetime,
+    timeline_dir: str,
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
@@ -79,7 +72,7 @@ def start_screen(
     trigger = trigger or {"processingTime": "2 seconds"}
     return (
         records.writeStream.foreachBatch(
-            lambda df, bid: screen_batch(df, bid, state_dir, origin, log_dir, quarantine_dir, deltas_dir)
+            lambda df, bid: screen_batch(df, bid, timeline_dir, log_dir, quarantine_dir, deltas_dir)
         )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
