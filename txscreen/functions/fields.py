@@ -27,13 +27,17 @@ def decode_utf8(value: Column) -> Column:
 
 
 def strip_line_ends(text: Column) -> Column:
-    """Remove every trailing CR and LF character."""
-    return F.regexp_replace(text, r"[\r\n]+\z", "")
+    """Remove every trailing CR and LF character.
+
+    Spark's two-argument rtrim takes the set of characters to strip first
+    and the string second; it needs no regular expression.
+    """
+    return F.call_function("rtrim", F.lit("\r\n"), text)
 
 
 def strip_one_cr(text: Column) -> Column:
     """Remove a single trailing CR, as left by CRLF export files."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def split_fields(text: Column) -> Column:

@@ -80,40 +80,59 @@ def prepare_lines(files: DataFrame, dedupe: bool = False) -> DataFrame:
     return out.dropDuplicates(LOCATOR) if dedupe else out
 
 
-def _classify(prepared: DataFrame, kind: str, n_fields: int, first: int) -> DataFrame:
-    """Adds tx_id, the typed fields and ``error`` (NULL when valid).
+def _classify(prepared: DataFrame, n_fields: int, first: int) -> DataFrame:
+    """Adds the typed fields and ``error`` (NULL when the record is valid).
 
     ``first`` is the 0-based index of tx_dt; the four party fields follow it.
+    The fields are split once and the time parsed once per record: they are
+    computed in a projection below a one-row generator that yields ``error``,
+    so a filter on ``error`` cannot be pushed below them and parse again.
     """
-    fields = split_fields(F.col("text"))
-    tx_dt = strict_tx_dt(field(fields, first))
-    from_id = field(fields, first + 1)
-    to_id = field(fields, first + 3)
-    error = (
-        F.when(F.size(fields) != n_fields, F.lit(ERR_FIELD_COUNT))
-        .when(tx_dt.isNull(), F.lit(ERR_BAD_TIMESTAMP))
-        .when((from_id == "") | (to_id == ""), F.lit(ERR_MISSING_PARTY))
+    split = prepared.select("*", split_fields(F.col("text")).alias("_f"))
+    f = F.col("_f")
+    typed = split.select(
+        *prepared.columns,
+        F.size(f).alias("_n"),
+        strict_tx_dt(field(f, first)).alias("tx_dt"),
+        field(f, first + 1).alias("from_party_id"),
+        field(f, first + 2).alias("from_party_name"),
+        field(f, first + 3).alias("to_party_id"),
+        field(f, first + 4).alias("to_party_name"),
     )
-    return prepared.select(
-        "*",
-        location_id(kind, F.col("origin"), F.col("part_no"), F.col("position")).alias("tx_id"),
-        error.alias("error"),
-        tx_dt.alias("tx_dt"),
-        from_id.alias("from_party_id"),
-        field(fields, first + 2).alias("from_party_name"),
-        to_id.alias("to_party_id"),
-        field(fields, first + 4).alias("to_party_name"),
+    error = (
+        F.when(F.col("_n") != n_fields, F.lit(ERR_FIELD_COUNT))
+        .when(F.col("tx_dt").isNull(), F.lit(ERR_BAD_TIMESTAMP))
+        .when((F.col("from_party_id") == "") | (F.col("to_party_id") == ""), F.lit(ERR_MISSING_PARTY))
     )
+    # Only the error goes through the generator; the other columns ride along
+    # as its child output, so unused ones are still pruned down to the scan.
+    return typed.select("*", F.inline(F.array(F.struct(error.alias("error"))))).drop("_n")
 
 
 def classify_messages(prepared: DataFrame) -> DataFrame:
     # source;sent_dt;tx_dt;from_id;from_name;to_id;to_name
-    return _classify(prepared, TOPIC_KIND, MESSAGE_FIELDS, 2)
+    return _classify(prepared, MESSAGE_FIELDS, 2)
 
 
 def classify_lines(prepared: DataFrame) -> DataFrame:
     # tx_dt;from_id;from_name;to_id;to_name
-    return _classify(prepared, FILE_KIND, LINE_FIELDS, 0)
+    return _classify(prepared, LINE_FIELDS, 0)
+
+
+def _tx_id(kind: str):
+    return location_id(kind, F.col("origin"), F.col("part_no"), F.col("position")).alias("tx_id")
+
+
+def message_rows(classified: DataFrame, *extra: str) -> DataFrame:
+    """Valid classified messages in the transaction layout."""
+    return classified.where(F.col("error").isNull()).select(
+        *LOCATOR, _tx_id(TOPIC_KIND), *TX_COLUMNS[4:], *extra
+    )
+
+
+def line_rows(classified: DataFrame) -> DataFrame:
+    """Valid classified export lines in the transaction layout."""
+    return classified.where(F.col("error").isNull()).select(*LOCATOR, _tx_id(FILE_KIND), *TX_COLUMNS[4:])
 
 
 def parse_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -121,14 +140,12 @@ def parse_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
 
     ``extra`` keeps more prepared columns, such as publish_ts.
     """
-    c = classify_messages(prepare_messages(messages))
-    return c.where(F.col("error").isNull()).select(*TX_COLUMNS, *extra)
+    return message_rows(classify_messages(prepare_messages(messages)), *extra)
 
 
 def parse_file_lines(files: DataFrame) -> DataFrame:
     """Valid export lines as transactions; header, trailer and blank lines are invalid."""
-    c = classify_lines(prepare_lines(files))
-    return c.where(F.col("error").isNull()).select(*TX_COLUMNS)
+    return line_rows(classify_lines(prepare_lines(files)))
 
 
 def transactions(messages: DataFrame, files: DataFrame) -> DataFrame:
@@ -149,8 +166,8 @@ def quarantine(messages: DataFrame, files: DataFrame) -> DataFrame:
 
 def assign_tx_id(messages: DataFrame, files: DataFrame) -> DataFrame:
     """The stable id of every record of both sources, valid or not."""
-    m = classify_messages(prepare_messages(messages)).select(*LOCATOR, "tx_id")
-    f = classify_lines(prepare_lines(files)).select(*LOCATOR, "tx_id")
+    m = prepare_messages(messages).select(*LOCATOR, _tx_id(TOPIC_KIND))
+    f = prepare_lines(files).select(*LOCATOR, _tx_id(FILE_KIND))
     return m.unionByName(f)
 
 

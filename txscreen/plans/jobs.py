@@ -45,17 +45,15 @@ def load_files(files: DataFrame, log_dir: str, quarantine_dir: str) -> None:
     hash of the file name), and written with dynamic partition overwrite,
     so loading the same files again replaces exactly their rows.
     """
-    classified = parse.classify_lines(parse.prepare_lines(files)).withColumn(
-        "load", F.substring(F.sha2(F.col("origin"), 256), 1, 16)
-    )
-    classified = classified.persist()
+    load = F.substring(F.sha2(F.col("origin"), 256), 1, 16).alias("load")
+    classified = parse.classify_lines(parse.prepare_lines(files)).persist()
     try:
-        valid = classified.where(F.col("error").isNull())
+        valid = parse.line_rows(classified).select("*", load)
         passthru(valid, "load").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("tx_date", "load").parquet(log_dir)
         classified.where(F.col("error").isNotNull()).select(
-            *parse.LOCATOR, F.col("text").alias("raw"), "error", "load"
+            *parse.LOCATOR, F.col("text").alias("raw"), "error", load
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(
             quarantine_dir
         )

@@ -30,3 +30,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/txscreen/{name}-{uuid.uuid4().hex}"
+
+
+# Target bytes per shuffle partition and per input split.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def size_for_input(spark: SparkSession, input_bytes: int, cores: int | None = None) -> dict[str, str]:
+    """Shuffle and scan settings for a job over ``input_bytes`` of Parquet.
+
+    The shuffle partition count starts at one partition per 128 MB of input
+    (at least two per core), adaptive execution merges small partitions and
+    splits skewed ones at run time, and a hot key on either side of a join is
+    split by the skew-join rule. Returns the settings applied.
+    """
+    cores = cores or spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(max(2 * cores, input_bytes // PARTITION_BYTES)),
+    }
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    return wanted

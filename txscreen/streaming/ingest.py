@@ -25,7 +25,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir:
     )
     classified = classified.persist()
     try:
-        valid = classified.where(F.col("error").isNull()).select(
+        valid = parse.message_rows(classified, "batch_id").select(
             *parse.TX_COLUMNS,
             F.lit(False).alias("denied"),
             F.lit(PASSTHRU).alias("reason"),

@@ -41,7 +41,7 @@ def screen_batch(
         )
         write_batch_partition(bad, quarantine_dir, ["batch_id"])
 
-        valid = classified.where(F.col("error").isNull()).select(
+        valid = parse.message_rows(classified, "publish_ts", "batch_id").select(
             *parse.LOCATOR, "tx_id", "tx_dt", "from_party_id", "to_party_id", "publish_ts", "batch_id",
         )
         timeline = spark.read.parquet(timeline_dir)
