@@ -84,9 +84,8 @@ def _classify(prepared: DataFrame, n_fields: int, first: int) -> DataFrame:
     """Adds the typed fields and ``error`` (NULL when the record is valid).
 
     ``first`` is the 0-based index of tx_dt; the four party fields follow it.
-    The fields are split once and the time parsed once per record: they are
-    computed in a projection below a one-row generator that yields ``error``,
-    so a filter on ``error`` cannot be pushed below them and parse again.
+    The fields are split once and the time parsed once per record, in a
+    projection below a one-row generator that yields the parsed fields.
     """
     split = prepared.select("*", split_fields(F.col("text")).alias("_f"))
     f = F.col("_f")
@@ -104,9 +103,14 @@ def _classify(prepared: DataFrame, n_fields: int, first: int) -> DataFrame:
         .when(F.col("tx_dt").isNull(), F.lit(ERR_BAD_TIMESTAMP))
         .when((F.col("from_party_id") == "") | (F.col("to_party_id") == ""), F.lit(ERR_MISSING_PARTY))
     )
-    # Only the error goes through the generator; the other columns ride along
-    # as its child output, so unused ones are still pruned down to the scan.
-    return typed.select("*", F.inline(F.array(F.struct(error.alias("error"))))).drop("_n")
+    # The parsed fields come out of the generator, so filters on them (and
+    # the null checks Spark infers for join keys) stay above it and never
+    # re-evaluate the parse; the record's own columns ride along as the
+    # generator's child output, so unused ones are pruned down to the scan.
+    parsed = F.struct(
+        "tx_dt", "from_party_id", "from_party_name", "to_party_id", "to_party_name", error.alias("error")
+    )
+    return typed.select(*prepared.columns, F.inline(F.array(parsed)))
 
 
 def classify_messages(prepared: DataFrame) -> DataFrame:

@@ -99,6 +99,35 @@ def decide(tx: DataFrame, sender_state: DataFrame, receiver_state: DataFrame, ke
     )
 
 
+def role_key(role, party_id):
+    """One join key for (role, party): the state table serves both lookups
+    with the same shuffle, which Spark then computes once and reuses."""
+    return F.concat(role, F.lit(":"), party_id)
+
+
+def _decide_keyed(tx: DataFrame, state: DataFrame, day_col: str) -> DataFrame:
+    """Both lookups against one (role-keyed) state table on (key, day)."""
+    st = state.select(role_key(F.col("role"), F.col("party_id")).alias("_pk"), F.col("day").alias("_pday"), "known", "blacklisted")
+    s = st.select(F.col("_pk").alias("_s_pk"), F.col("_pday").alias("_s_day"), F.col("known").alias("_s_known"), F.col("blacklisted").alias("_s_bl"))
+    r = st.select(F.col("_pk").alias("_r_pk"), F.col("_pday").alias("_r_day"), F.col("known").alias("_r_known"), F.col("blacklisted").alias("_r_bl"))
+    keyed = tx.select(
+        "*",
+        role_key(F.lit(SENDER), F.col("from_party_id")).alias("_spk"),
+        role_key(F.lit(RECEIVER), F.col("to_party_id")).alias("_rpk"),
+    )
+    j = keyed.join(s, (F.col("_spk") == F.col("_s_pk")) & (F.col(day_col) == F.col("_s_day")), "left")
+    j = j.join(r, (F.col("_rpk") == F.col("_r_pk")) & (F.col(day_col) == F.col("_r_day")), "left")
+    from_bl = F.coalesce(F.col("_s_bl"), F.lit(False))
+    to_bl = F.coalesce(F.col("_r_bl"), F.lit(False))
+    unknown = ~F.coalesce(F.col("_s_known"), F.lit(False)) | ~F.coalesce(F.col("_r_known"), F.lit(False))
+    return j.select(
+        *[c for c in tx.columns if c != day_col],
+        (from_bl | to_bl).alias("denied"),
+        unknown.alias("unknown"),
+        decision_reason(from_bl, to_bl).alias("reason"),
+    )
+
+
 def screen_history(tx: DataFrame, history: DataFrame, stored: DataFrame, origin: datetime) -> DataFrame:
     """Every payment screened against the state in force at its time."""
     sif = state_in_force(history, stored, origin)
@@ -106,12 +135,7 @@ def screen_history(tx: DataFrame, history: DataFrame, stored: DataFrame, origin:
         "origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id",
         lookup_day(F.col("tx_dt"), origin).alias("_day"),
     )
-    return decide(
-        keyed,
-        sif.where(F.col("role") == SENDER),
-        sif.where(F.col("role") == RECEIVER),
-        ("_day", "day"),
-    ).select(*DECISION_COLUMNS)
+    return _decide_keyed(keyed, sif, "_day").select(*DECISION_COLUMNS)
 
 
 def screen_against_stored(tx: DataFrame, stored: DataFrame) -> DataFrame:

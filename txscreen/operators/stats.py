@@ -47,6 +47,11 @@ FRESH = "fresh"
 UPDATE = "update"
 FROZEN = "frozen"
 
+# A party's active windows in order.
+SEQ_TYPE = T.ArrayType(
+    T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("cnt", T.LongType())])
+)
+
 # One history step, as produced by both plans.
 STEP_TYPE = T.StructType(
     [
@@ -174,8 +179,13 @@ def _sticky_closed_form(joined: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def _fold(joined_seq: DataFrame, policy: str, limits: Limits) -> DataFrame:
-    """History under any policy, as a left fold over the party's windows."""
+def fold_steps(policy: str, limits: Limits = DEFAULT_LIMITS):
+    """Column: the array of history steps of one party under ``policy``.
+
+    Evaluated over rows with ``seq`` (the party's (window_start, cnt) structs
+    in window order) and the stored state columns s_exists, s_last_cnt,
+    s_max_cnt, s_max_limit, s_chg_limit, s_blacklisted.
+    """
     acc_type = T.StructType(
         [
             T.StructField("ex", T.BooleanType()),
@@ -246,8 +256,12 @@ def _fold(joined_seq: DataFrame, policy: str, limits: Limits) -> DataFrame:
             F.concat(acc["out"], F.array(rec)).alias("out"),
         ).cast(acc_type)
 
-    steps = F.aggregate(F.col("seq"), init, merge, lambda acc: acc["out"])
-    return joined_seq.select(*KEY, F.inline(steps))
+    return F.aggregate(F.col("seq"), init, merge, lambda acc: acc["out"])
+
+
+def _fold(joined_seq: DataFrame, policy: str, limits: Limits) -> DataFrame:
+    """History under any policy, as a left fold over the party's windows."""
+    return joined_seq.select(*KEY, F.inline(fold_steps(policy, limits)))
 
 
 def stats_history(
@@ -276,10 +290,48 @@ def stats_history(
         if policy != STICKY:
             raise ValueError("the window-function plan only covers the sticky policy")
         return _sticky_closed_form(_with_stored(counts, stored), limits)
-    seq = counts.groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.struct("window_start", "cnt"))).alias("seq")
+    return _fold(_with_stored(window_sequences(counts), stored), policy, limits)
+
+
+def window_sequences(counts: DataFrame) -> DataFrame:
+    """(role, party_id, seq): each party's active windows in order."""
+    return counts.groupBy(*KEY).agg(
+        F.array_sort(F.collect_list(F.struct("window_start", F.col("cnt").cast("bigint").alias("cnt")))).alias("seq")
+    )
+
+
+def final_states_by_policy(
+    counts: DataFrame, stored: DataFrame, policies=(STICKY, RESET, OVERWRITE), limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """(role, party_id, <policy>_blacklisted...) after the last window, for
+    several policies at once.
+
+    One shuffle groups each party's windows; every policy is one fold over
+    the same array, and the party's final state is the fold's last step.
+    Stored rows of parties without windows keep their stored flag.
+    """
+    seq = window_sequences(counts)
+    s = stored.select(
+        *KEY,
+        F.lit(True).alias("s_exists"),
+        F.col("last_cnt").alias("s_last_cnt"),
+        F.col("max_cnt").alias("s_max_cnt"),
+        F.col("max_limit").alias("s_max_limit"),
+        F.col("chg_limit").alias("s_chg_limit"),
+        F.col("blacklisted").alias("s_blacklisted"),
+    )
+    j = seq.join(s, KEY, "full_outer").select(
+        *KEY,
+        F.coalesce(F.col("seq"), F.array().cast(SEQ_TYPE)).alias("seq"),
+        F.coalesce(F.col("s_exists"), F.lit(False)).alias("s_exists"),
+        "s_last_cnt", "s_max_cnt", "s_max_limit", "s_chg_limit", "s_blacklisted",
     )
-    return _fold(_with_stored(seq, stored), policy, limits)
+    out = [*KEY]
+    for p in policies:
+        last = F.element_at(fold_steps(p, limits), -1)
+        flag = F.when(F.size("seq") > 0, last["blacklisted"]).otherwise(F.col("s_blacklisted"))
+        out.append(flag.alias(f"{p}_blacklisted"))
+    return j.select(*out)
 
 
 def latest_states(history: DataFrame, stored: DataFrame) -> DataFrame:

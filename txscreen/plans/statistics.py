@@ -80,15 +80,21 @@ def stats_as_of(spark: SparkSession, data_dir: str, at: datetime = STATS_AS_OF)
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parties and blacklisted parties per role after the last window, per policy."""
-    from ..operators.reports import policy_counts
+    """Parties and blacklisted parties per role after the last window, per policy.
 
+    All three policies are folded over the same grouped windows in one job.
+    """
     inp = Inputs(spark, data_dir)
-    out = None
-    for policy in (STICKY, RESET, OVERWRITE):
-        part = policy_counts(inp.latest(policy), policy)
-        out = part if out is None else out.unionByName(part)
-    return out.select("policy", "role", F.col("parties").cast("bigint"), F.col("blacklisted").cast("bigint"))
+    policies = (STICKY, RESET, OVERWRITE)
+    finals = stats.final_states_by_policy(inp.counts(), inp.stored, policies)
+    per_role = finals.groupBy("role").agg(
+        F.count(F.lit(1)).alias("parties"),
+        *[F.count_if(F.col(f"{p}_blacklisted")).alias(p) for p in policies],
+    )
+    stacked = ", ".join(f"'{p}', `{p}`" for p in policies)
+    return per_role.select(
+        F.expr(f"stack({len(policies)}, {stacked}) as (policy, blacklisted)"), "role", "parties"
+    ).select("policy", "role", F.col("parties").cast("bigint"), F.col("blacklisted").cast("bigint"))
 
 
 def daily_blacklist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
