@@ -62,3 +62,27 @@ def test_file_load_reload_is_idempotent(spark, small_dir, scratch):
     assert second.count() == n
     assert second.select("origin", "part_no", "position").distinct().count() == n
     assert {r["reason"] for r in second.select("reason").distinct().collect()} == {"passthru"}
+
+
+def test_store_timeline_screens_like_history(spark, small_dir, scratch):
+    """The timeline the daily jobs maintain gives the same decisions as
+    screening against the full history."""
+    from txscreen.operators import screening
+
+    store_dir = scratch + "/store"
+    jobs.catch_up_windows(spark, small_dir, store_dir)
+    store = StatsStore(spark, small_dir, store_dir)
+    timeline = spark.read.parquet(store.timeline_path())
+    inp = Inputs(spark, small_dir)
+    last_day = inp.tx.agg(F.max("tx_dt")).first()[0]
+    cutoff = dt.datetime(last_day.year, last_day.month, last_day.day)
+    tx = inp.tx.where(F.col("tx_dt") < F.lit(cutoff)).select(
+        "origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id"
+    )
+    got = screening.screen_as_of(tx, timeline)
+    want = screening.screen_history(inp.tx, inp.history("sticky"), inp.stored, inp.origin).where(
+        F.col("tx_dt") < F.lit(cutoff)
+    )
+    cols = ["origin", "part_no", "position", "denied", "unknown", "reason"]
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0

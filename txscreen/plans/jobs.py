@@ -116,6 +116,14 @@ def run_daily_stats(
     counts = activity.window_counts(inp.tx, start, end)
     new_state = stats.merge_window(store.current_stats(), counts, policy)
     new_state.write.mode("overwrite").parquet(store.stats_path(commit))
+    store.ensure_timeline()
+    written = spark.read.parquet(store.stats_path(commit))
+    store.append_timeline(
+        written.where(F.col("changed")).select(
+            "role", "party_id", F.lit(end).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
+        ),
+        commit,
+    )
     names = directory.party_directory(activity.party_activity(window_tx))
     directory.upsert(store.current_directory(), names, ["party_id"]).write.mode("overwrite").parquet(
         store.party_path(commit)
@@ -166,6 +174,14 @@ def run_catch_up(
     last = ready[-1]
     commit = window_commit_id(last, last + timedelta(days=1))
     latest.write.mode("overwrite").parquet(store.stats_path(commit))
+    store.ensure_timeline()
+    store.append_timeline(
+        hist.where(F.col("step") != stats.FROZEN).select(
+            "role", "party_id", (F.col("window_start") + F.make_dt_interval(F.lit(1))).alias("valid_from"),
+            F.lit(True).alias("known"), "blacklisted",
+        ),
+        commit,
+    )
     finished = datetime.now(timezone.utc)
     rows = [(window_commit_id(w, w + timedelta(days=1)), w, w + timedelta(days=1), started, finished) for w in ready]
     store.append_ledger(spark.createDataFrame(rows, store.ledger().schema))

@@ -4,7 +4,11 @@ Layout under ``store_dir``:
 
 * ``ledger/``       appended ledger rows of this store (Parquet);
 * ``stats/<id>/``   the full stats state after the window of ledger row id;
-* ``party/<id>/``   the party directory after that window.
+* ``party/<id>/``   the party directory after that window;
+* ``timeline/``     append-only state changes (role, party_id, valid_from,
+  known, blacklisted): the stored state with no start, then every row a
+  committed window created or updated, valid from the window's end. The
+  screening stream reads it in every micro-batch.
 
 The stored tables under ``data_dir`` are the state before the store's first
 window. A run reads the snapshot the latest finished ledger row names,
@@ -86,6 +90,31 @@ class StatsStore:
     def party_path(self, commit: str) -> str:
         return f"{self.store_dir}/party/{commit}"
 
+    TIMELINE_SCHEMA = "role string, party_id string, valid_from timestamp, known boolean, blacklisted boolean, commit string"
+
+    def timeline_path(self) -> str:
+        return f"{self.store_dir}/timeline"
+
+    def ensure_timeline(self) -> None:
+        """Seed the timeline with the stored state the first time."""
+        if self._read(self.timeline_path(), self.TIMELINE_SCHEMA) is not None:
+            return
+        base = stats.stored_stats(
+            tables.read_sender_stats(self.spark, self.data_dir),
+            tables.read_receiver_stats(self.spark, self.data_dir),
+        ).select(
+            "role", "party_id", F.lit(None).cast("timestamp").alias("valid_from"),
+            F.lit(True).alias("known"), "blacklisted", F.lit("stored").alias("commit"),
+        )
+        base.write.mode("overwrite").partitionBy("commit").parquet(self.timeline_path())
+
+    def append_timeline(self, changes: DataFrame, commit: str) -> None:
+        """Write one commit's state changes; rewriting the same commit
+        replaces its rows, so a rerun never duplicates them."""
+        changes.withColumn("commit", F.lit(commit)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("commit").parquet(self.timeline_path())
+
     def append_ledger(self, rows: DataFrame) -> None:
         """The commit: appended only after every data write of the run."""
         rows.coalesce(1).write.mode("append").parquet(f"{self.store_dir}/ledger")

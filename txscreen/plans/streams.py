@@ -56,11 +56,18 @@ def write_state_timeline(spark: SparkSession, data_dir: str, path: str, policy:
 
 
 def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    write_state_timeline(spark, data_dir, f"{out_dir}/timeline")
+    """The daily batch commits every fully passed window to the stats store,
+    then the stream screens the topic against the store's state timeline."""
+    from .jobs import run_catch_up
+    from .store import StatsStore
+
+    store = StatsStore(spark, data_dir, f"{out_dir}/store")
+    run_catch_up(spark, data_dir, store.store_dir)
+    store.ensure_timeline()
     _run(
         screen.start_screen(
             _records(spark, data_dir),
-            f"{out_dir}/timeline",
+            store.timeline_path(),
             f"{out_dir}/log",
             f"{out_dir}/quarantine",
             f"{out_dir}/deltas",
