@@ -13,7 +13,7 @@ def read_export_files(spark: SparkSession, path: str, pattern: str = "*.txt") ->
     one task (an export file holds one day of one node). Line ends are cut
     at LF only; a CR before it stays, as in the stored line table.
     """
-    whole = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(path)
+    whole = spark.read.option("pathGlobFilter", pattern).text(path, wholetext=True)
     lines = whole.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("idx", "line"),
