@@ -43,3 +43,32 @@ def test_query_matches_sql(spark, small_dir, duck, name):
     got = collections.Counter(tuple(_norm(x) for x in r) for r in _query(name)(spark, small_dir).collect())
     want = collections.Counter(tuple(_norm(x) for x in r) for r in duck.execute(duckdb_sql.ORACLE_SQL[name]).fetchall())
     assert got == want
+
+
+# Queries whose days, windows or hours could depend on calendar arithmetic.
+ZONE_SENSITIVE = [
+    "daily_party_counts",
+    "next_window",
+    "ready_windows",
+    "stats_as_of",
+    "daily_blacklist_changes",
+    "first_breach_weekly",
+    "late_transactions",
+    "screen_history",
+    "retention_view",
+    "counter_series",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, duck, name):
+    """Days are UTC days and a day is 86,400 seconds whatever the session
+    zone; New York changes its clocks within the data's date range."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = collections.Counter(tuple(_norm(x) for x in r) for r in _query(name)(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in duck.execute(duckdb_sql.ORACLE_SQL[name]).fetchall())
+    assert got == want

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from txscreen.operators import parse
 from txscreen.plans.inputs import Inputs

@@ -85,3 +85,32 @@ def utc_date(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour of ts."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def plus_seconds(ts: Column, seconds) -> Column:
+    """ts plus a number of seconds, as exact elapsed time.
+
+    Spark adds intervals to timestamps in the session time zone's calendar,
+    so a day can last 23 or 25 hours; epoch arithmetic keeps every day 86,400
+    seconds and keeps sub-second precision.
+    """
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("bigint") * F.lit(1_000_000))
+
+
+def plus_days(ts: Column, days: int) -> Column:
+    return plus_seconds(ts, days * SECONDS_PER_DAY)
+
+
+def time_steps(start: Column, stop: Column, step_seconds: int) -> Column:
+    """Array of timestamps start, start + step, ... up to stop (inclusive),
+    stepping in exact seconds; empty when stop is before start."""
+    first = F.unix_seconds(start)
+    last = F.unix_seconds(stop)
+    n = F.floor((last - first) / F.lit(step_seconds))
+    return F.when(
+        last >= first,
+        F.transform(
+            F.sequence(F.lit(0).cast("bigint"), n.cast("bigint")),
+            lambda k: F.timestamp_seconds(first + k * F.lit(step_seconds)),
+        ),
+    ).otherwise(F.array().cast("array<timestamp>"))

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fields import utc_day
+from ..functions.fields import plus_days, plus_seconds, time_steps
 
 
 def default_start(now: datetime | None = None, window_days: int = 1) -> datetime:
@@ -31,7 +31,7 @@ def next_window(ledger: DataFrame, start_if_empty: datetime, window_days: int =
     start = F.coalesce(F.max("batch_end_dt"), F.lit(start_if_empty).cast("timestamp"))
     return finished.agg(start.alias("window_start")).select(
         "window_start",
-        (F.col("window_start") + F.make_dt_interval(F.lit(window_days))).alias("window_end"),
+        plus_days(F.col("window_start"), window_days).alias("window_end"),
     )
 
 
@@ -53,33 +53,24 @@ def ready_windows(tx: DataFrame, ledger: DataFrame, origin: datetime, window_day
     The candidate list is generated on the cluster from one aggregate, and
     the finished runs are removed with an anti-join; nothing is collected.
     """
-    step = F.make_dt_interval(F.lit(window_days))
+    width = window_days * 86400
     latest = tx.agg(F.max("tx_dt").alias("latest"))
     starts = latest.select(
         F.explode(
-            F.when(
-                F.lit(origin) + step <= F.col("latest"),
-                F.sequence(F.lit(origin).cast("timestamp"), F.col("latest") - step, step),
-            ).otherwise(F.array().cast("array<timestamp>"))
+            time_steps(F.lit(origin).cast("timestamp"), plus_seconds(F.col("latest"), -width), width)
         ).alias("window_start")
     )
     done = ledger.where(F.col("process_end_dt").isNotNull()).select(F.col("batch_start_dt").alias("window_start"))
     return starts.join(done, "window_start", "left_anti").select(
-        "window_start", (F.col("window_start") + step).alias("window_end")
+        "window_start", plus_days(F.col("window_start"), window_days).alias("window_end")
     )
 
 
 def all_windows(tx: DataFrame, origin: datetime, window_days: int = 1) -> DataFrame:
     """Every window from ``origin`` to the one holding the latest tx_dt."""
-    step = F.make_dt_interval(F.lit(window_days))
     latest = tx.agg(F.max("tx_dt").alias("latest"))
     return latest.select(
-        F.explode(
-            F.when(
-                F.col("latest") >= F.lit(origin),
-                F.sequence(F.lit(origin).cast("timestamp"), F.col("latest"), step),
-            ).otherwise(F.array().cast("array<timestamp>"))
-        ).alias("window_start")
+        F.explode(time_steps(F.lit(origin).cast("timestamp"), F.col("latest"), window_days * 86400)).alias("window_start")
     )
 
 
@@ -96,14 +87,3 @@ def ledger_rows(spark, windows: list[tuple[datetime, datetime]], started: dateti
         rows,
         "id string, batch_start_dt timestamp, batch_end_dt timestamp, process_start_dt timestamp, process_end_dt timestamp",
     )
-
-
-__all__ = [
-    "default_start",
-    "next_window",
-    "next_window_start",
-    "ready_windows",
-    "all_windows",
-    "ledger_rows",
-    "utc_day",
-]

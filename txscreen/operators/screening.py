@@ -16,13 +16,13 @@ no fan-out on hot parties.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import APPROVED, DENIED, REASONS, RECEIVER, SENDER, UNKNOWN
-from ..functions.fields import utc_date, utc_day
+from ..functions.fields import plus_days, utc_date, utc_day
 from ..functions.rules import decision_reason
 
 DECISION_COLUMNS = [
@@ -45,7 +45,7 @@ def state_in_force(history: DataFrame, stored: DataFrame, origin: datetime) -> D
     party's step of that day); earlier days see the stored state, keyed by
     the day before ``origin``.
     """
-    before = F.lit(origin) - F.make_dt_interval(F.lit(1))
+    before = F.lit(origin - timedelta(days=1))
     h = history.select(
         "role",
         "party_id",
@@ -67,7 +67,7 @@ def lookup_day(tx_dt, origin: datetime):
     """The state-in-force key of a payment: its UTC day, or the day before
     ``origin`` for payments before the first window."""
     day = utc_day(tx_dt)
-    return F.when(day < F.lit(origin), F.lit(origin) - F.make_dt_interval(F.lit(1))).otherwise(day)
+    return F.when(day < F.lit(origin), F.lit(origin - timedelta(days=1))).otherwise(day)
 
 
 def decide(tx: DataFrame, sender_state: DataFrame, receiver_state: DataFrame, keys: tuple[str, str]) -> DataFrame:
@@ -212,9 +212,8 @@ def state_timeline(history: DataFrame, stored: DataFrame, window_days: int = 1)
     """
     from pyspark.sql import Window
 
-    step = F.make_dt_interval(F.lit(window_days))
     h = history.select(
-        "role", "party_id", (F.col("window_start") + step).alias("valid_from"),
+        "role", "party_id", plus_days(F.col("window_start"), window_days).alias("valid_from"),
         F.lit(True).alias("known"), "blacklisted",
     )
     s = stored.select(

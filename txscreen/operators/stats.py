@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_LIMITS, OVERWRITE, RECEIVER, RESET, SENDER, STICKY, Limits, check_policy
+from ..functions.fields import plus_days
 from ..functions.rules import acceleration_breach, volume_breach
 
 KEY = ["role", "party_id"]
@@ -371,7 +372,7 @@ def latest_states(history: DataFrame, stored: DataFrame) -> DataFrame:
 
 def states_as_of(history: DataFrame, stored: DataFrame, at: datetime, window_days: int = 1) -> DataFrame:
     """State in force at ``at``: every window whose end is at or before it."""
-    end = F.col("window_start") + F.make_dt_interval(F.lit(window_days))
+    end = plus_days(F.col("window_start"), window_days)
     return latest_states(history.where(end <= F.lit(at)), stored)
 
 

@@ -571,6 +571,7 @@ ORACLE_SQL = {
     "late_transactions": LATE_TRANSACTIONS_SQL,
     "sort_transactions": SORT_TRANSACTIONS_SQL,
     "stored_stats": STORED_STATS_SQL,
+    "next_window": NEXT_WINDOW_SQL,
     "ready_windows": READY_WINDOWS_SQL,
     "stats_history": STATS_HISTORY_SQL,
     "stats_history_reset": STATS_HISTORY_RESET_SQL,

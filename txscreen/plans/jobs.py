@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import PASSTHRU, STICKY
-from ..functions.fields import utc_date
-from ..functions.ids import location_id
+from ..functions.fields import plus_days, plus_seconds, utc_date
 from ..operators import activity, directory, ledger, parse, stats
 from ..session import new_run_dir
 from .inputs import Inputs
@@ -84,7 +83,7 @@ def retention_view(spark: SparkSession, data_dir: str, as_of: datetime = RETENTI
     )
     msgs = parse.parse_messages(inp.messages, extra=("publish_ts",)).select(
         *parse.LOCATOR, "tx_dt", F.col("publish_ts").alias("written_at"),
-        (F.col("publish_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(SCREENED_TTL_SECONDS))).alias("expires_at"),
+        plus_seconds(F.col("publish_ts"), SCREENED_TTL_SECONDS).alias("expires_at"),
     )
     log = files.unionByName(msgs)
     visible = F.col("expires_at").isNull() | (
@@ -177,7 +176,7 @@ def run_catch_up(
     store.ensure_timeline()
     store.append_timeline(
         hist.where(F.col("step") != stats.FROZEN).select(
-            "role", "party_id", (F.col("window_start") + F.make_dt_interval(F.lit(1))).alias("valid_from"),
+            "role", "party_id", plus_days(F.col("window_start"), 1).alias("valid_from"),
             F.lit(True).alias("known"), "blacklisted",
         ),
         commit,

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import OUTCOMES, STICKY
-from ..functions.fields import utc_hour
-from ..operators import parse, reports, screening
+from ..functions.fields import time_steps, utc_hour
+from ..operators import reports, screening
 from ..session import new_run_dir
 from ..sources.tables import MESSAGES
 from ..streaming import counts, ingest, screen, source, stateful
@@ -119,7 +119,7 @@ def counter_series(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.count_if(F.col("unknown")).alias("unknown"),
     )
     hours = hourly.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.make_dt_interval(F.lit(0), F.lit(1)))).alias("bucket_start")
+        F.explode(time_steps(F.col("lo"), F.col("hi"), 3600)).alias("bucket_start")
     )
     seed = reports.totals_wide(reports.outcome_totals(Inputs(spark, data_dir).counters))
     seed_row = seed.select(*[F.col(o).alias(f"seed_{o}") for o in OUTCOMES])

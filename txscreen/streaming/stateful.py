@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import DEFAULT_LIMITS
-from ..functions.fields import utc_day
+from ..functions.fields import plus_seconds, utc_day
 from ..operators import parse
 
 DAY_MS = 86_400_000
@@ -90,7 +90,7 @@ def window_counts_stream(records: DataFrame, close_delay_seconds: int = 3600) ->
     watermark (the latest publish time seen) reaches that moment.
     """
     act = _valid_appearances(records)
-    close = F.col("window_start") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(close_delay_seconds))
+    close = plus_seconds(F.col("window_start"), 86400 + close_delay_seconds)
     kept = act.where(F.col("publish_ts") < close)
     return kept.groupBy("role", "party_id", "window_start").applyInPandasWithState(
         _count_days_fn(close_delay_seconds * 1000),
