@@ -40,6 +40,7 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "publish_ts" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir):
-    plan = _plan(activity.daily_top_parties(spark, small_dir))
+@pytest.mark.parametrize("query", [activity.daily_top_parties, screening.blacklist_report])
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir, query):
+    plan = _plan(query(spark, small_dir))
     assert "WindowGroupLimit" in plan
