@@ -106,3 +106,25 @@ def payment_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(edges, vertices).select(
         F.col("vertex").alias("party_id"), "component", F.col("size").cast("bigint").alias("size")
     )
+
+
+def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments recorded more than once: the same time, parties and names at
+    several places, with how many copies came from the topic and from the
+    export files. Producer retries, double exports and genuine repeats in the
+    same second all show here; the counts help tell them apart."""
+    inp = Inputs(spark, data_dir)
+    content = ["tx_dt", "from_party_id", "from_party_name", "to_party_id", "to_party_name"]
+    tagged = (
+        parse.parse_messages(inp.messages).select(*content, F.lit(True).alias("_topic"))
+        .unionByName(parse.parse_file_lines(inp.files).select(*content, F.lit(False).alias("_topic")))
+    )
+    return (
+        tagged.groupBy(*content)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_if(F.col("_topic")).cast("bigint").alias("topic_copies"),
+            F.count_if(~F.col("_topic")).cast("bigint").alias("file_copies"),
+        )
+        .where(F.col("copies") > 1)
+    )

@@ -549,6 +549,23 @@ reach(v, r) USING KEY (v) AS (
     GROUP BY e.b HAVING min(reach.r) < (SELECT r FROM recurring.reach x WHERE x.v = e.b))
 SELECT v AS party_id, r AS component, count(*) OVER (PARTITION BY r) AS size FROM reach"""
 
+DENIED_BY_PARTY_SQL = f"""{_with(_hist('sticky'), SCREEN_CTE)},
+blamed AS (
+    SELECT 'sender' AS role, from_party_id AS party_id, to_party_id AS other FROM decided
+    WHERE reason IN ('both parties are blacklisted', 'from party is blacklisted')
+    UNION ALL
+    SELECT 'receiver', to_party_id, from_party_id FROM decided
+    WHERE reason IN ('both parties are blacklisted', 'to party is blacklisted'))
+SELECT role, party_id, count(*) AS denied_payments, count(DISTINCT other) AS counterparties FROM blamed GROUP BY ALL"""
+REPEAT_PAYMENTS_SQL = f"""{_with(RECORDS_CTE)},
+tagged AS (
+    SELECT tx_dt, from_party_id, from_party_name, to_party_id, to_party_name, true AS topic FROM msg_class WHERE error IS NULL
+    UNION ALL
+    SELECT tx_dt, from_party_id, from_party_name, to_party_id, to_party_name, false FROM line_class WHERE error IS NULL)
+SELECT tx_dt, from_party_id, from_party_name, to_party_id, to_party_name, count(*) AS copies,
+       count(*) FILTER (WHERE topic) AS topic_copies, count(*) FILTER (WHERE NOT topic) AS file_copies
+FROM tagged GROUP BY ALL HAVING count(*) > 1"""
+
 # Query name -> SQL.
 ORACLE_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
@@ -612,4 +629,6 @@ ORACLE_SQL = {
     "batch_message_counts": BATCH_MESSAGE_COUNTS_SQL,
     "stream_window_counts": STREAM_WINDOW_COUNTS_SQL,
     "early_volume_alerts": EARLY_VOLUME_ALERTS_SQL,
+    "denied_by_party": DENIED_BY_PARTY_SQL,
+    "repeat_payments": REPEAT_PAYMENTS_SQL,
 }

@@ -91,3 +91,36 @@ def blacklisted_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     names = directory.party_directory(activity.party_activity(inp.tx))
     return reports.blacklisted_parties(inp.latest(STICKY), names)
+
+
+def denied_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blacklisted role and party, the historical payments denied because
+    of it and how many distinct counterparties those payments had.
+
+    A payment denied with both parties blacklisted counts for both. Pairs
+    are reduced first, so a hot party never gathers its payments in one
+    group.
+    """
+    from pyspark.sql import functions as F
+
+    from ..config import REASON_BOTH, REASON_FROM, REASON_TO, SENDER
+
+    d = screen_history(spark, data_dir)
+    blamed = d.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit(SENDER).alias("role"), F.col("from_party_id").alias("party_id"),
+                    F.col("to_party_id").alias("other"), F.col("reason").isin(REASON_BOTH, REASON_FROM).alias("hit"),
+                ),
+                F.struct(
+                    F.lit(RECEIVER).alias("role"), F.col("to_party_id").alias("party_id"),
+                    F.col("from_party_id").alias("other"), F.col("reason").isin(REASON_BOTH, REASON_TO).alias("hit"),
+                ),
+            )
+        )
+    ).where("hit")
+    pairs = blamed.groupBy("role", "party_id", "other").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("role", "party_id").agg(
+        F.sum("n").cast("bigint").alias("denied_payments"), F.count(F.lit(1)).alias("counterparties")
+    )
