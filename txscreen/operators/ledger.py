@@ -72,18 +72,3 @@ def all_windows(tx: DataFrame, origin: datetime, window_days: int = 1) -> DataFr
     return latest.select(
         F.explode(time_steps(F.lit(origin).cast("timestamp"), F.col("latest"), window_days * 86400)).alias("window_start")
     )
-
-
-def ledger_rows(spark, windows: list[tuple[datetime, datetime]], started: datetime, finished: datetime) -> DataFrame:
-    """New ledger rows for finished windows; the id is derived from the window
-    so that re-committing a window gives the same id."""
-    import uuid
-
-    rows = [
-        (str(uuid.uuid5(uuid.NAMESPACE_URL, f"window/{s.isoformat()}/{e.isoformat()}")), s, e, started, finished)
-        for s, e in windows
-    ]
-    return spark.createDataFrame(
-        rows,
-        "id string, batch_start_dt timestamp, batch_end_dt timestamp, process_start_dt timestamp, process_end_dt timestamp",
-    )

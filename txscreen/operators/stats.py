@@ -98,6 +98,11 @@ def stored_stats(sender_stats: DataFrame, receiver_stats: DataFrame) -> DataFram
     )
 
 
+def active_parties(stats_rows: DataFrame) -> DataFrame:
+    """Stats rows that are not blacklisted: the rows the update rule applies to."""
+    return stats_rows.where(~F.col("blacklisted"))
+
+
 def _with_stored(counts: DataFrame, stored: DataFrame) -> DataFrame:
     s = stored.select(
         *KEY,

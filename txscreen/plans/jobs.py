@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import PASSTHRU, STICKY
 from ..functions.fields import plus_days, plus_seconds, utc_date
 from ..operators import activity, directory, ledger, parse, stats
+from ..operators.retention import apply_retention
 from ..session import new_run_dir
 from .inputs import Inputs
 from .store import StatsStore, window_commit_id
@@ -85,11 +86,7 @@ def retention_view(spark: SparkSession, data_dir: str, as_of: datetime = RETENTI
         *parse.LOCATOR, "tx_dt", F.col("publish_ts").alias("written_at"),
         plus_seconds(F.col("publish_ts"), SCREENED_TTL_SECONDS).alias("expires_at"),
     )
-    log = files.unionByName(msgs)
-    visible = F.col("expires_at").isNull() | (
-        (F.col("written_at") <= F.lit(as_of)) & (F.lit(as_of) < F.col("expires_at"))
-    )
-    return log.where(visible).select(*parse.LOCATOR, "tx_dt", "expires_at")
+    return apply_retention(files.unionByName(msgs), as_of).select(*parse.LOCATOR, "tx_dt", "expires_at")
 
 
 def run_daily_stats(
