@@ -26,7 +26,9 @@ def test_components_match_union_find(spark):
     chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]
     star = [("s0", f"s{i}") for i in range(1, 30)]
     cycle = [("y1", "y2"), ("y2", "y3"), ("y3", "y1"), ("y3", "y1")]
-    edges = chain + star + cycle + [("lonely", "lonely"), ("z9", "c030")]
+    # A vertex that joins two smaller vertices, which are otherwise apart.
+    bridge = [("m1", "m9"), ("m2", "m9")]
+    edges = chain + star + cycle + bridge + [("lonely", "lonely"), ("z9", "c030")]
     vertices = {v for e in edges for v in e}
     want = _union_find([e for e in edges if e[0] != e[1]], vertices)
     e = spark.createDataFrame(edges, "src string, dst string")

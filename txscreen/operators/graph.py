@@ -50,6 +50,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when the edges form stars around their smallest vertices, the
+    fixed point of the rounds: every child (a) has exactly one parent (b),
+    and no parent is itself a child. Edges always run from the larger vertex
+    a to the smaller b."""
+    two_parents = e.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    parent_is_child = e.select("b").join(e.select(F.col("a").alias("b")), "b", "left_semi")
+    return two_parents.isEmpty() and parent_is_child.isEmpty()
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(vertex, component, size): component is the smallest vertex of the
     vertex's component, size the number of vertices in it.
@@ -58,15 +68,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     including those with no edge.
     """
     e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Converged when a round leaves the edge set unchanged.
-        if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
-            e = nxt
-            break
-        e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        e = _small_star(_large_star(e)).checkpoint()
+        rounds += 1
     # At the fixed point every non-root vertex a has the single edge (a, root).
     root = e.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
     labelled = vertices.distinct().join(root, "vertex", "left").select(

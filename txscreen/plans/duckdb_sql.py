@@ -629,6 +629,7 @@ ORACLE_SQL = {
     "batch_message_counts": BATCH_MESSAGE_COUNTS_SQL,
     "stream_window_counts": STREAM_WINDOW_COUNTS_SQL,
     "early_volume_alerts": EARLY_VOLUME_ALERTS_SQL,
+    "payment_graph_components": PAYMENT_GRAPH_COMPONENTS_SQL,
     "denied_by_party": DENIED_BY_PARTY_SQL,
     "repeat_payments": REPEAT_PAYMENTS_SQL,
 }
