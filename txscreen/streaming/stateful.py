@@ -113,30 +113,31 @@ def _alert_fn(retain_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        chunks = [p for p in pdfs if len(p)]
         cnt, alerted = state.get if state.exists else (0, False)
+        n = sum(len(p) for p in chunks)
         out = None
-        if len(pdf):
-            pdf = pdf.sort_values(["publish_ts", "part_no", "msg_offset"], kind="mergesort")
-            limit = int(pdf["max_limit"].iloc[0])
-            # Running count after each row, in arrival order.
-            running = [cnt + i for i in range(1, len(pdf) + 1)]
-            if not alerted:
-                over = [i for i, c in enumerate(running) if c > limit]
-                if len(over):
-                    i = over[0]
-                    out = pd.DataFrame(
-                        {
-                            "role": [role],
-                            "party_id": [party_id],
-                            "window_start": [window_start],
-                            "alert_ts": [pdf["publish_ts"].iloc[i]],
-                            "part_no": [int(pdf["part_no"].iloc[i])],
-                            "msg_offset": [int(pdf["msg_offset"].iloc[i])],
-                        }
-                    )
-                    alerted = True
-            cnt += len(pdf)
+        if n:
+            limit = int(chunks[0]["max_limit"].iloc[0])
+            # Only a batch that takes the count past the limit needs its rows
+            # in arrival order: the crossing row is the (limit - cnt + 1)-th.
+            if not alerted and cnt + n > limit:
+                rows = pd.concat(chunks, ignore_index=True).sort_values(
+                    ["publish_ts", "part_no", "msg_offset"], kind="mergesort"
+                )
+                hit = rows.iloc[max(limit - cnt, 0)]
+                out = pd.DataFrame(
+                    {
+                        "role": [role],
+                        "party_id": [party_id],
+                        "window_start": [window_start],
+                        "alert_ts": [hit["publish_ts"]],
+                        "part_no": [int(hit["part_no"])],
+                        "msg_offset": [int(hit["msg_offset"])],
+                    }
+                )
+                alerted = True
+            cnt += n
         state.update((int(cnt), bool(alerted)))
         start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
         state.setTimeoutTimestamp(start_ms + day_ms + retain_ms)
