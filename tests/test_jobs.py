@@ -27,17 +27,22 @@ def test_daily_runs_advance_one_window_each_and_match_history(spark, small_dir,
 
 
 def test_rerun_after_a_crash_before_commit_applies_the_window_once(spark, small_dir, scratch):
-    store_dir = scratch + "/store"
-    start, commit = jobs.run_daily_stats(spark, small_dir, store_dir)
-    first = _rows(spark.read.parquet(StatsStore(spark, small_dir, store_dir).stats_path(commit)))
-    # A crash before the ledger append: the same window is found again, the
-    # state is computed from the same snapshot and written to the same place.
+    clean = scratch + "/clean"
+    start, run = jobs.run_daily_stats(spark, small_dir, clean)
+    want = _rows(spark.read.parquet(StatsStore(spark, small_dir, clean).stats_path(run)))
+    # A run that stops before its ledger row: its files are written but not
+    # committed. The rerun finds the same window and the same state.
     crashed = scratch + "/crashed"
-    jobs.run_daily_stats(spark, small_dir, crashed)
-    spark.read.parquet(crashed + "/ledger").limit(0).write.mode("overwrite").parquet(crashed + "/ledger")
-    start2, commit2 = jobs.run_daily_stats(spark, small_dir, crashed)
-    assert (start2, commit2) == (start, commit)
-    assert _rows(spark.read.parquet(StatsStore(spark, small_dir, crashed).stats_path(commit2))) == first
+    start1, run1 = jobs.run_daily_stats(spark, small_dir, crashed, commit=False)
+    store = StatsStore(spark, small_dir, crashed)
+    assert store.latest_commit() is None
+    start2, run2 = jobs.run_daily_stats(spark, small_dir, crashed)
+    assert start1 == start2 == start and run2 != run1
+    assert store.latest_commit() == run2
+    assert _rows(spark.read.parquet(store.stats_path(run2))) == want
+    # The uncommitted run's state changes stay invisible to the screening stream.
+    committed = store.committed_timeline()
+    assert committed.count() == spark.read.parquet(store.timeline_path()).where(f"commit <> '{run1}'").count()
 
 
 def test_catch_up_equals_history_and_then_has_nothing_left(spark, small_dir, scratch):

@@ -65,7 +65,8 @@ def test_screen_stream_matches_history(spark, small_dir, scratch):
     out = f"{scratch}/out"
     write_state_timeline(spark, small_dir, f"{out}/timeline")
     rec = source.read_record_files(spark, src, "records-*.parquet", max_files_per_trigger=1)
-    _run(screen.start_screen(rec, f"{out}/timeline", f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
+    timeline = f"{out}/timeline"
+    _run(screen.start_screen(rec, lambda s: s.read.parquet(timeline), f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
     _, decisions, _ = model.simulate(small_dir, "sticky")
     got = {(r["origin"], r["part_no"], r["position"]): (r["denied"], r["unknown"], r["reason"]) for r in spark.read.parquet(f"{out}/log").collect()}
     topic_rows = {loc for loc, (_, kind, _) in model.records(small_dir).items() if kind == "topic"}

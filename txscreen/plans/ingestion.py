@@ -32,8 +32,9 @@ def assign_tx_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quarantine(quarantined: DataFrame, out_dir: str) -> None:
-    """Store quarantined records, partitioned by error kind."""
-    quarantined.write.mode("overwrite").partitionBy("error").parquet(out_dir)
+    """Store quarantined records, partitioned by error kind, in a new folder
+    (an existing one is an error, never overwritten)."""
+    quarantined.write.partitionBy("error").parquet(out_dir)
 
 
 def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def publish_messages(
         F.concat(F.lit(f"{source};{sent_dt};"), F.col("text")).alias("value"),
     )
     out_dir = out_dir or new_run_dir(spark, "publish_messages")
-    msgs.write.mode("overwrite").parquet(out_dir)
+    msgs.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -101,7 +102,7 @@ def sort_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "sort_transactions")
     # The written table is the sorted log, one file per time range; writing
     # it pins the ranges and in-range positions.
-    with_pid.write.mode("overwrite").parquet(out_dir)
+    with_pid.write.parquet(out_dir)
     written = spark.read.parquet(out_dir)
     from pyspark.sql import Window
 

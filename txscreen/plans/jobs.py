@@ -11,9 +11,9 @@ from ..config import PASSTHRU, STICKY
 from ..functions.fields import plus_days, plus_seconds, utc_date
 from ..operators import activity, directory, ledger, parse, stats
 from ..operators.retention import apply_retention
-from ..session import new_run_dir
+from ..session import new_attempt_id, new_run_dir
 from .inputs import Inputs
-from .store import StatsStore, window_commit_id
+from .store import StatsStore, new_run_id
 
 LOG_COLUMNS = [
     "origin", "part_no", "position", "tx_id", "tx_dt",
@@ -38,27 +38,35 @@ def passthru(tx: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def load_files(files: DataFrame, log_dir: str, quarantine_dir: str) -> None:
+def load_files(files: DataFrame, log_dir: str, quarantine_dir: str) -> str:
     """Validate and parse export lines into the log; bad lines to the quarantine.
 
-    The log is partitioned by tx_date and by the loaded file (``load``, a
-    hash of the file name), and written with dynamic partition overwrite,
-    so loading the same files again replaces exactly their rows.
+    Each load writes a new attempt folder ``attempt=<id>`` (ids sort by
+    time), partitioned by tx_date and by the loaded file (``load``, a hash
+    of its name). Nothing is overwritten: :func:`read_file_log` keeps, for
+    every file, the rows of its latest load, so loading the same files again
+    replaces their rows for readers and never duplicates them. Returns the
+    attempt id.
     """
+    attempt = new_attempt_id()
     load = F.substring(F.sha2(F.col("origin"), 256), 1, 16).alias("load")
     classified = parse.classify_lines(parse.prepare_lines(files)).persist()
     try:
         valid = parse.line_rows(classified).select("*", load)
-        passthru(valid, "load").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("tx_date", "load").parquet(log_dir)
+        passthru(valid, "load").write.partitionBy("tx_date", "load").parquet(f"{log_dir}/attempt={attempt}")
         classified.where(F.col("error").isNotNull()).select(
             *parse.LOCATOR, F.col("text").alias("raw"), "error", load
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(
-            quarantine_dir
-        )
+        ).write.partitionBy("load").parquet(f"{quarantine_dir}/attempt={attempt}")
     finally:
         classified.unpersist()
+    return attempt
+
+
+def read_file_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The file-loaded log: for every loaded file, the rows of its latest load."""
+    log = spark.read.parquet(log_dir)
+    latest = log.select("load", "attempt").distinct().groupBy("load").agg(F.max("attempt").alias("attempt"))
+    return log.join(latest, ["load", "attempt"], "left_semi")
 
 
 def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +74,7 @@ def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     out_dir = out_dir or new_run_dir(spark, "file_load")
     files = Inputs(spark, data_dir).files
     load_files(files, f"{out_dir}/log", f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/log").select(
+    return read_file_log(spark, f"{out_dir}/log").select(
         *LOG_COLUMNS[:-1], F.col("tx_date").cast("date").alias("tx_date")
     )
 
@@ -95,47 +103,46 @@ def run_daily_stats(
     store_dir: str,
     policy: str = STICKY,
     now: datetime | None = None,
+    commit: bool = True,
 ) -> tuple[datetime, str]:
-    """Advance the store by one window; returns (window start, commit id).
+    """Advance the store by one window; returns (window start, run id).
 
     Steps: find the window from the ledger, count both roles in it, merge
-    into the current stats, write the new state and directory to new
-    folders, then append the ledger row.
+    into the current stats, write the new state, the directory and the
+    state changes to folders of this run, then append the ledger row.
+    ``commit=False`` stops before the ledger row, as a crash would.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
     start = ledger.next_window_start(store.ledger(), ledger.default_start(now))
     end = start + timedelta(days=1)
-    commit = window_commit_id(start, end)
+    run = new_run_id()
     inp = Inputs(spark, data_dir)
     window_tx = activity.window_transactions(inp.tx, start, end)
     counts = activity.window_counts(inp.tx, start, end)
     new_state = stats.merge_window(store.current_stats(), counts, policy)
-    new_state.write.mode("overwrite").parquet(store.stats_path(commit))
+    new_state.write.parquet(store.stats_path(run))
     store.ensure_timeline()
-    written = spark.read.parquet(store.stats_path(commit))
+    written = spark.read.parquet(store.stats_path(run))
     store.append_timeline(
         written.where(F.col("changed")).select(
             "role", "party_id", F.lit(end).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
         ),
-        commit,
+        run,
     )
     names = directory.party_directory(activity.party_activity(window_tx))
-    directory.upsert(store.current_directory(), names, ["party_id"]).write.mode("overwrite").parquet(
-        store.party_path(commit)
-    )
-    finished = datetime.now(timezone.utc)
-    store.append_ledger(
-        spark.createDataFrame([(commit, start, end, started, finished)], store.ledger().schema)
-    )
-    return start, commit
+    directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
+    if commit:
+        finished = datetime.now(timezone.utc)
+        store.append_ledger(spark.createDataFrame([(run, start, end, started, finished)], store.ledger().schema))
+    return start, run
 
 
 def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Advance party statistics by one daily window and return the new state."""
     store_dir = store_dir or new_run_dir(spark, "daily_stats")
-    _, commit = run_daily_stats(spark, data_dir, store_dir)
-    return spark.read.parquet(StatsStore(spark, data_dir, store_dir).stats_path(commit)).select(
+    _, run = run_daily_stats(spark, data_dir, store_dir)
+    return spark.read.parquet(StatsStore(spark, data_dir, store_dir).stats_path(run)).select(
         *stats.KEY, *stats.STATE_COLUMNS, "changed"
     )
 
@@ -167,21 +174,23 @@ def run_catch_up(
     )
     hist = stats.stats_history(counts, store.current_stats(), policy)
     latest = stats.latest_states(hist, store.current_stats())
-    last = ready[-1]
-    commit = window_commit_id(last, last + timedelta(days=1))
-    latest.write.mode("overwrite").parquet(store.stats_path(commit))
+    run = new_run_id()
+    latest.write.parquet(store.stats_path(run))
     store.ensure_timeline()
     store.append_timeline(
         hist.where(F.col("step") != stats.FROZEN).select(
             "role", "party_id", plus_days(F.col("window_start"), 1).alias("valid_from"),
             F.lit(True).alias("known"), "blacklisted",
         ),
-        commit,
+        run,
     )
     finished = datetime.now(timezone.utc)
-    rows = [(window_commit_id(w, w + timedelta(days=1)), w, w + timedelta(days=1), started, finished) for w in ready]
+    # One ledger row per window; the last one carries the run id that names
+    # the state after all of them, the others get ids of their own.
+    ids = [new_run_id() for _ in ready[:-1]] + [run]
+    rows = [(i, w, w + timedelta(days=1), started, finished) for i, w in zip(ids, ready)]
     store.append_ledger(spark.createDataFrame(rows, store.ledger().schema))
-    return commit
+    return run
 
 
 def catch_up_windows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def split_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_run_dir(spark, "split_decisions")
     labelled = screening.with_decision_label(screen_history(spark, data_dir))
-    labelled.write.mode("overwrite").partitionBy("decision").parquet(out_dir)
+    labelled.write.partitionBy("decision").parquet(out_dir)
     back = spark.read.parquet(out_dir)
     return back.select("origin", "part_no", "position", "decision", "tx_dt", "from_party_id", "to_party_id")
 

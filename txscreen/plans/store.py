@@ -11,25 +11,30 @@ Layout under ``store_dir``:
   screening stream reads it in every micro-batch.
 
 The stored tables under ``data_dir`` are the state before the store's first
-window. A run reads the snapshot the latest finished ledger row names,
-writes its result to a new folder and appends its ledger row last, so a run
-that stops before its commit is simply repeated, and a window is never
-applied twice. Parquet cannot be overwritten while it is read, which is why
-every window gets its own folder.
+window. Every run takes a fresh id, reads the snapshot the latest finished
+ledger row names, writes its results to folders named by its own id and
+appends its ledger row, with that id, last. Readers only follow committed
+ids, so a run that stops before its commit leaves files nobody reads, is
+simply repeated, and never applies a window twice. Nothing is ever deleted
+or overwritten: Parquet cannot be overwritten while it is read, and history
+is kept.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import stats
+from ..session import path_exists
 from ..sources import tables
 
+# Timeline partition of the stored state, which needs no ledger row.
+STORED_COMMIT = "stored"
+
 LEDGER_SCHEMA = (
     "id string, batch_start_dt timestamp, batch_end_dt timestamp, "
     "process_start_dt timestamp, process_end_dt timestamp"
@@ -97,34 +102,40 @@ class StatsStore:
 
     def ensure_timeline(self) -> None:
         """Seed the timeline with the stored state the first time."""
-        if self._read(self.timeline_path(), self.TIMELINE_SCHEMA) is not None:
+        seed = f"{self.timeline_path()}/commit={STORED_COMMIT}"
+        if path_exists(self.spark, f"{seed}/_SUCCESS"):
             return
         base = stats.stored_stats(
             tables.read_sender_stats(self.spark, self.data_dir),
             tables.read_receiver_stats(self.spark, self.data_dir),
         ).select(
             "role", "party_id", F.lit(None).cast("timestamp").alias("valid_from"),
-            F.lit(True).alias("known"), "blacklisted", F.lit("stored").alias("commit"),
+            F.lit(True).alias("known"), "blacklisted",
         )
-        base.write.mode("overwrite").partitionBy("commit").parquet(self.timeline_path())
+        base.write.mode("append").parquet(seed)
 
     def append_timeline(self, changes: DataFrame, commit: str) -> None:
-        """Write one commit's state changes; rewriting the same commit
-        replaces its rows, so a rerun never duplicates them."""
-        changes.withColumn("commit", F.lit(commit)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("commit").parquet(self.timeline_path())
+        """Write one run's state changes under its own id; they count once
+        the run's ledger row is committed."""
+        changes.write.parquet(f"{self.timeline_path()}/commit={commit}")
+
+    def committed_timeline(self) -> DataFrame:
+        """The timeline rows of the stored state and of committed runs."""
+        rows = self.spark.read.schema(self.TIMELINE_SCHEMA).parquet(self.timeline_path())
+        done = self.store_ledger().where(F.col("process_end_dt").isNotNull()).select(F.col("id").alias("commit"))
+        seed = self.spark.createDataFrame([(STORED_COMMIT,)], "commit string")
+        return rows.join(done.unionByName(seed), "commit", "left_semi").drop("commit")
 
     def append_ledger(self, rows: DataFrame) -> None:
         """The commit: appended only after every data write of the run."""
         rows.coalesce(1).write.mode("append").parquet(f"{self.store_dir}/ledger")
 
 
-def window_commit_id(start: datetime, end: datetime) -> str:
-    """Ledger id of a window: the same on every rerun of that window."""
+def new_run_id() -> str:
+    """Ledger id of one run: a fresh uuid, also naming the run's folders."""
     import uuid
 
-    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"txscreen/window/{start.isoformat()}/{end.isoformat()}"))
+    return str(uuid.uuid4())
 
 
-__all__ = ["StatsStore", "window_commit_id"]
+__all__ = ["StatsStore", "new_run_id"]

@@ -52,7 +52,7 @@ def write_state_timeline(spark: SparkSession, data_dir: str, path: str, policy:
     and the state after every daily window of the history, as the daily
     batch commits them."""
     inp = Inputs(spark, data_dir)
-    screening.state_timeline(inp.history(policy), inp.stored).write.mode("overwrite").parquet(path)
+    screening.state_timeline(inp.history(policy), inp.stored).write.parquet(path)
 
 
 def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -67,7 +67,7 @@ def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     _run(
         screen.start_screen(
             _records(spark, data_dir),
-            store.timeline_path(),
+            lambda s: StatsStore(s, data_dir, store.store_dir).committed_timeline(),
             f"{out_dir}/log",
             f"{out_dir}/quarantine",
             f"{out_dir}/deltas",

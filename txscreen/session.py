@@ -56,3 +56,18 @@ def size_for_input(spark: SparkSession, input_bytes: int, cores: int | None = No
     for key, value in wanted.items():
         spark.conf.set(key, value)
     return wanted
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def new_attempt_id() -> str:
+    """A fresh id that sorts by creation time: microseconds, then random."""
+    import time
+
+    return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"

@@ -26,5 +26,5 @@ def read_export_files(spark: SparkSession, path: str, pattern: str = "*.txt") ->
 
 
 def write_messages_text(messages: DataFrame, path: str) -> None:
-    """Write message values as a text folder, one message per line."""
-    messages.select("value").write.mode("overwrite").text(path)
+    """Write message values as a new text folder, one message per line."""
+    messages.select("value").write.text(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .sinks import write_batch_partition
+from .sinks import write_batch_once
 
 
 def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -16,7 +16,7 @@ def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     counts = batch.groupBy("part_no").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint")
     )
-    write_batch_partition(counts, out_dir, ["batch_id"])
+    write_batch_once(counts, out_dir, batch_id)
 
 
 def start_message_counts(records: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:

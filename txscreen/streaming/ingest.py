@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import PASSTHRU
 from ..functions.fields import utc_date
 from ..operators import parse
-from .sinks import write_batch_partition
+from .sinks import write_batch_once
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir: str) -> None:
     """One micro-batch: valid rows to the log, invalid ones to the quarantine.
 
-    Outputs are partitioned by batch, so a replay replaces its own rows.
-    Empty micro-batches write nothing.
+    Each output is written once per batch id, so a replayed batch neither
+    adds nor loses rows. Empty micro-batches write nothing.
     """
     if batch.isEmpty():
         return
@@ -32,11 +32,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir:
             utc_date(F.col("tx_dt")).alias("tx_date"),
             "batch_id",
         )
-        write_batch_partition(valid, log_dir, ["tx_date", "batch_id"])
+        write_batch_once(valid, log_dir, batch_id, ["tx_date"])
         bad = classified.where(F.col("error").isNotNull()).select(
             *parse.LOCATOR, F.col("text").alias("raw"), "error", "batch_id"
         )
-        write_batch_partition(bad, quarantine_dir, ["batch_id"])
+        write_batch_once(bad, quarantine_dir, batch_id)
     finally:
         classified.unpersist()
 

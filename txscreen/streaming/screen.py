@@ -9,25 +9,31 @@ tx_dt, so late payments are judged by the stats of their own time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.fields import utc_date
 from ..operators import parse, screening
-from .sinks import write_batch_partition
+from .sinks import write_batch_once
 
 
 def screen_batch(
     batch: DataFrame,
     batch_id: int,
-    timeline_dir: str,
+    read_timeline: Callable[[SparkSession], DataFrame],
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
 ) -> None:
     """One micro-batch: quarantine bad records, decide the rest, log the
-    decisions and store this batch's outcome deltas under its batch id."""
+    decisions and store this batch's outcome deltas under its batch id.
+
+    ``read_timeline`` returns the committed state timeline; it is called in
+    every micro-batch so newly committed windows are seen.
+    """
     if batch.isEmpty():
         return
     spark = batch.sparkSession
@@ -39,21 +45,21 @@ def screen_batch(
         bad = classified.where(F.col("error").isNotNull()).select(
             *parse.LOCATOR, F.col("text").alias("raw"), "error", "batch_id"
         )
-        write_batch_partition(bad, quarantine_dir, ["batch_id"])
+        write_batch_once(bad, quarantine_dir, batch_id)
 
         valid = parse.message_rows(classified, "publish_ts", "batch_id").select(
             *parse.LOCATOR, "tx_id", "tx_dt", "from_party_id", "to_party_id", "publish_ts", "batch_id",
         )
-        timeline = spark.read.parquet(timeline_dir)
+        timeline = read_timeline(spark)
         decided = screening.screen_as_of(valid, timeline).withColumn("tx_date", utc_date(F.col("tx_dt")))
         decided = decided.persist()
         try:
-            write_batch_partition(decided, log_dir, ["tx_date", "batch_id"])
+            write_batch_once(decided, log_dir, batch_id, ["tx_date"])
             deltas = screening.outcome_tally(decided).select(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 F.expr("stack(3, 'approved', approved, 'denied', denied, 'unknown', unknown) as (id, cnt)"),
             )
-            write_batch_partition(deltas, deltas_dir, ["batch_id"])
+            write_batch_once(deltas, deltas_dir, batch_id)
         finally:
             decided.unpersist()
     finally:
@@ -62,7 +68,7 @@ def screen_batch(
 
 def start_screen(
     records: DataFrame,
-    timeline_dir: str,
+    read_timeline: Callable[[SparkSession], DataFrame],
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
@@ -72,7 +78,7 @@ def start_screen(
     trigger = trigger or {"processingTime": "2 seconds"}
     return (
         records.writeStream.foreachBatch(
-            lambda df, bid: screen_batch(df, bid, timeline_dir, log_dir, quarantine_dir, deltas_dir)
+            lambda df, bid: screen_batch(df, bid, read_timeline, log_dir, quarantine_dir, deltas_dir)
         )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)

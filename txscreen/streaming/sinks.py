@@ -1,17 +1,33 @@
-"""Idempotent micro-batch writes."""
+"""Micro-batch writes that are done exactly once and never delete anything.
+
+Each micro-batch writes to its own folder ``<root>/batch_id=<id>``, which a
+reader of ``<root>`` sees as a partition column. Spark's commit protocol
+publishes a write's files and its ``_SUCCESS`` marker only when the write
+job commits, so a folder with the marker holds a complete batch. A batch
+replayed after a restart finds the marker and writes nothing; a batch whose
+earlier attempt failed before committing left no visible files, and the
+replay appends the only visible copy.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ..session import path_exists
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
+
 
-def write_batch_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write rows whose partition columns include the batch id, replacing
-    exactly the partitions they touch; a replayed batch rewrites its own
-    partitions instead of adding rows."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_cols: list[str] | None = None) -> bool:
+    """Write one micro-batch's rows under its batch folder unless a committed
+    write is already there; returns whether it wrote."""
+    path = batch_path(root, batch_id)
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    writer = df.drop("batch_id").write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+    return True
