@@ -96,12 +96,6 @@ def blacklisted_parties(latest: DataFrame, directory: DataFrame) -> DataFrame:
     return flags.join(directory, "party_id", "left").select("party_id", "party_name", "as_sender", "as_receiver")
 
 
-def policy_counts(latest: DataFrame, policy: str) -> DataFrame:
-    return latest.groupBy("role").agg(
-        F.count(F.lit(1)).alias("parties"), F.count_if(F.col("blacklisted")).alias("blacklisted")
-    ).select(F.lit(policy).alias("policy"), "role", "parties", "blacklisted")
-
-
 def outcome_totals(seed: DataFrame, *deltas: DataFrame) -> DataFrame:
     """Running totals (id, cnt): the seed counters plus every delta table.
 

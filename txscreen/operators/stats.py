@@ -44,6 +44,10 @@ KEY = ["role", "party_id"]
 STATE_COLUMNS = ["last_cnt", "max_cnt", "max_limit", "chg_limit", "blacklisted"]
 HISTORY_COLUMNS = ["role", "party_id", "window_start", "cnt", *STATE_COLUMNS]
 
+# Start given to the single window of a one-window merge; later than the
+# sentinel that orders stored rows first in latest_states.
+WINDOW_PLACEHOLDER = datetime(1970, 1, 1)
+
 FRESH = "fresh"
 UPDATE = "update"
 FROZEN = "frozen"
@@ -400,6 +404,7 @@ def merge_window(
     Returns the full new state, one row per role and party with a stored row
     or a count, and ``changed`` for rows created or updated.
     """
-    one = counts.select(*KEY, F.lit(datetime(1970, 1, 1)).cast("timestamp").alias("window_start"), "cnt")
+    # The window's start only orders steps; one window needs no real value.
+    one = counts.select(*KEY, F.lit(WINDOW_PLACEHOLDER).cast("timestamp").alias("window_start"), "cnt")
     hist = stats_history(one, stored, policy, limits)
     return latest_states(hist, stored).select(*KEY, *STATE_COLUMNS, "changed")

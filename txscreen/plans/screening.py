@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..config import OVERWRITE, RECEIVER, RESET, STICKY
+from ..config import OVERWRITE, REASON_BOTH, REASON_FROM, REASON_TO, RECEIVER, RESET, SENDER, STICKY
 from ..operators import activity, directory, parse, reports, screening, stats
 from ..session import new_run_dir
 from .inputs import Inputs
@@ -101,10 +102,6 @@ def denied_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     are reduced first, so a hot party never gathers its payments in one
     group.
     """
-    from pyspark.sql import functions as F
-
-    from ..config import REASON_BOTH, REASON_FROM, REASON_TO, SENDER
-
     d = screen_history(spark, data_dir)
     blamed = d.select(
         F.inline(
