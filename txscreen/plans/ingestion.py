@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import parse
 from ..session import new_run_dir
+from ..sources.text import write_messages_text
 from .inputs import Inputs
 
 # Producer tag and send time stamped on republished export lines.
@@ -61,10 +62,10 @@ def publish_messages(
 ) -> DataFrame:
     """Export lines as topic messages: ``source;sent_dt;`` then the line.
 
-    Every non-empty line is forwarded, valid or not, as the producer does.
-    The messages are written as a text folder (one message per line) that a
-    topic writer or a file stream can pick up; the result is returned with
-    each message's file and line.
+    Every non-empty line is forwarded, valid or not, as a producer does.
+    The messages are written once as a table with their file and line, and
+    once as a text folder of values (one message per line) that a topic
+    writer or a file stream can pick up; the table is returned.
     """
     files = Inputs(spark, data_dir).files
     prepared = parse.prepare_lines(files)
@@ -74,8 +75,10 @@ def publish_messages(
         F.concat(F.lit(f"{source};{sent_dt};"), F.col("text")).alias("value"),
     )
     out_dir = out_dir or new_run_dir(spark, "publish_messages")
-    msgs.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    msgs.write.parquet(f"{out_dir}/messages")
+    written = spark.read.parquet(f"{out_dir}/messages")
+    write_messages_text(written, f"{out_dir}/text")
+    return written
 
 
 def sort_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -55,14 +55,21 @@ def daily_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes approved and denied payments as two tables and returns both, labelled.
 
-    The decisions are computed once and written partitioned by decision, so
-    ``<out>/decision=approved`` and ``<out>/decision=denied`` are the two tables.
+    The decisions are computed once, kept for the two writes, and written to
+    ``<out>/approved`` and ``<out>/denied``.
     """
     out_dir = out_dir or new_run_dir(spark, "split_decisions")
-    labelled = screening.with_decision_label(screen_history(spark, data_dir))
-    labelled.write.partitionBy("decision").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    return back.select("origin", "part_no", "position", "decision", "tx_dt", "from_party_id", "to_party_id")
+    labelled = screening.with_decision_label(screen_history(spark, data_dir)).persist()
+    try:
+        for decision in ("approved", "denied"):
+            labelled.where(F.col("decision") == decision).write.parquet(f"{out_dir}/{decision}")
+    finally:
+        labelled.unpersist()
+    approved = spark.read.parquet(f"{out_dir}/approved")
+    denied = spark.read.parquet(f"{out_dir}/denied")
+    return approved.unionByName(denied).select(
+        "origin", "part_no", "position", "decision", "tx_dt", "from_party_id", "to_party_id"
+    )
 
 
 def _latest_and_breaches(spark, data_dir):
