@@ -135,3 +135,41 @@ def test_volume_alerts_stream_matches_batch(spark, small_dir, scratch):
     want = stateful.volume_alerts_batch(batch_records, stored, default_max_limit=3)
     assert got.count() == want.count() and got.count() > 0
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_window_counts_resume_from_checkpoint(spark, small_dir, scratch):
+    """Stopping after half the records and restarting from the checkpoint
+    gives the same closed days as one pass: state is restored, not redone."""
+    staged = _split_records(small_dir, f"{scratch}/staged", 4)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+
+    def run(out):
+        rec = source.read_record_files(spark, src, "records-*.parquet", max_files_per_trigger=1)
+        q = (
+            stateful.window_counts_stream(rec)
+            .writeStream.format("parquet").option("path", f"{out}/wc").option("checkpointLocation", f"{out}/ck")
+            .outputMode("append").trigger(**AVAILABLE_NOW).start()
+        )
+        _run(q)
+
+    for p in staged[:2]:
+        os.link(p, f"{src}/{os.path.basename(p)}")
+    run(f"{scratch}/resumed")
+    for p in staged[2:]:
+        os.link(p, f"{src}/{os.path.basename(p)}")
+    run(f"{scratch}/resumed")
+    got = spark.read.schema(stateful.WINDOW_COUNT_SCHEMA).parquet(f"{scratch}/resumed/wc")
+
+    single = f"{scratch}/single_src"
+    _split_records(small_dir, single, 4)
+    rec = source.read_record_files(spark, single, "records-*.parquet", max_files_per_trigger=1)
+    q = (
+        stateful.window_counts_stream(rec)
+        .writeStream.format("parquet").option("path", f"{scratch}/single/wc").option("checkpointLocation", f"{scratch}/single/ck")
+        .outputMode("append").trigger(**AVAILABLE_NOW).start()
+    )
+    _run(q)
+    want = spark.read.schema(stateful.WINDOW_COUNT_SCHEMA).parquet(f"{scratch}/single/wc")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
