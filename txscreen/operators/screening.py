@@ -153,17 +153,20 @@ def screen_against_stored(tx: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def decision_summary(decisions: DataFrame) -> DataFrame:
-    """Rows and unknown rows per reason; all four reasons present."""
-    spark = decisions.sparkSession
-    got = decisions.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("unknown")).alias("unknown")
-    )
-    grid = spark.createDataFrame([(r,) for r in REASONS], "reason string")
-    return grid.join(got, "reason", "left").select(
-        "reason",
-        F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint").alias("cnt"),
-        F.coalesce(F.col("unknown"), F.lit(0)).cast("bigint").alias("unknown"),
-    )
+    """Rows and unknown rows per reason; all four reasons present.
+
+    One global aggregate with a conditional count per reason (combined
+    map-side into a single row), then unpivoted: no grouping shuffle and no
+    join against a list of reasons.
+    """
+    aggs = []
+    for i, r in enumerate(REASONS):
+        hit = F.col("reason") == r
+        aggs += [F.count_if(hit).alias(f"c{i}"), F.count_if(hit & F.col("unknown")).alias(f"u{i}")]
+    stacked = ", ".join(f"'{r}', c{i}, u{i}" for i, r in enumerate(REASONS))
+    return decisions.agg(*aggs).select(
+        F.expr(f"stack({len(REASONS)}, {stacked}) as (reason, cnt, unknown)")
+    ).select("reason", F.col("cnt").cast("bigint"), F.col("unknown").cast("bigint"))
 
 
 def outcome_tally(decisions: DataFrame) -> DataFrame:
