@@ -37,20 +37,23 @@ def _epoch(ts: datetime) -> int:
 
 
 def windowed_counts(
-    tx: DataFrame, origin: datetime, days: int = 1, since: datetime | None = None
+    tx: DataFrame, origin: datetime, days: int = 1, since: datetime | None = None, with_latest: bool = False
 ) -> DataFrame:
     """Count per role, party and window [origin + k*days, ...).
 
     Rows before ``since`` (when given) are ignored, which keeps the filter on
-    tx_dt next to the scan.
+    tx_dt next to the scan. ``with_latest`` adds each group's latest tx_dt,
+    so the latest payment time comes out of the same pass.
     """
     if since is not None:
         tx = tx.where(F.col("tx_dt") >= F.lit(since))
     act = party_activity(tx, with_names=False)
-    return (
-        act.groupBy("role", "party_id", window_start(F.col("tx_dt"), _epoch(origin), days).alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    aggs = [F.count(F.lit(1)).alias("cnt")]
+    if with_latest:
+        aggs.append(F.max("tx_dt").alias("latest_tx_dt"))
+    return act.groupBy(
+        "role", "party_id", window_start(F.col("tx_dt"), _epoch(origin), days).alias("window_start")
+    ).agg(*aggs)
 
 
 def daily_party_counts(tx: DataFrame) -> DataFrame:

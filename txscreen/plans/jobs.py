@@ -150,45 +150,66 @@ def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None =
 def run_catch_up(
     spark: SparkSession, data_dir: str, store_dir: str, policy: str = STICKY
 ) -> str | None:
-    """Apply every ready window in order and commit each; returns the last commit id.
+    """Apply every ready window in order and commit each; returns the last run id.
 
     All ready windows are applied in one job: the per-window history is the
     same fold the daily run applies one step at a time, so the state after
-    the last window equals running the daily job once per window. The
-    ledger rows, one per window, are appended after the state is written;
-    a stop before that leaves the store at its last commit, and the next
-    run starts again from the first uncommitted window.
+    the last window equals running the daily job once per window. The input
+    is scanned once: the counts also carry the latest payment time, which
+    decides the ready windows, and the counts and the history are kept for
+    their two uses. The ledger rows, one per window, are appended after the
+    state and the timeline are written; a stop before that leaves the store
+    at its last commit, and the next run starts again from the first
+    uncommitted window.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
     led = store.ledger()
     inp = Inputs(spark, data_dir)
     origin = ledger.next_window_start(led, ledger.default_start())
-    # One row per ready day: bounded by the number of days, safe to collect.
-    ready = [r["window_start"] for r in ledger.ready_windows(inp.tx, led, origin).orderBy("window_start").collect()]
-    if not ready:
-        return store.latest_commit()
-    ready = [w.astimezone(timezone.utc) if w.tzinfo else w.replace(tzinfo=timezone.utc) for w in ready]
-    counts = activity.windowed_counts(inp.tx, origin, 1, since=origin).where(
-        F.col("window_start").isin(*ready)
-    )
-    hist = stats.stats_history(counts, store.current_stats(), policy)
-    latest = stats.latest_states(hist, store.current_stats())
-    run = new_run_id()
-    latest.write.parquet(store.stats_path(run))
-    store.ensure_timeline()
-    store.append_timeline(
-        hist.where(F.col("step") != stats.FROZEN).select(
-            "role", "party_id", plus_days(F.col("window_start"), 1).alias("valid_from"),
-            F.lit(True).alias("known"), "blacklisted",
-        ),
-        run,
-    )
-    finished = datetime.now(timezone.utc)
+    counts = activity.windowed_counts(inp.tx, origin, 1, since=origin, with_latest=True).persist()
+    try:
+        latest = counts.agg(F.max("latest_tx_dt")).first()[0]
+        if latest is None:
+            return store.latest_commit()
+        latest = latest.astimezone(timezone.utc)
+        # Finished windows and ready days: one row per day, safe to collect.
+        finished = {
+            r[0].astimezone(timezone.utc)
+            for r in led.where(F.col("process_end_dt").isNotNull()).select("batch_start_dt").distinct().collect()
+        }
+        ready = []
+        day = origin
+        while day + timedelta(days=1) <= latest:
+            if day not in finished:
+                ready.append(day)
+            day += timedelta(days=1)
+        if not ready:
+            return store.latest_commit()
+        current = store.current_stats()
+        hist = stats.stats_history(
+            counts.where(F.col("window_start").isin(*ready)).drop("latest_tx_dt"), current, policy
+        ).persist()
+        try:
+            run = new_run_id()
+            stats.latest_states(hist, current).write.parquet(store.stats_path(run))
+            store.ensure_timeline()
+            store.append_timeline(
+                hist.where(F.col("step") != stats.FROZEN).select(
+                    "role", "party_id", plus_days(F.col("window_start"), 1).alias("valid_from"),
+                    F.lit(True).alias("known"), "blacklisted",
+                ),
+                run,
+            )
+        finally:
+            hist.unpersist()
+    finally:
+        counts.unpersist()
+    finished_at = datetime.now(timezone.utc)
     # One ledger row per window; the last one carries the run id that names
     # the state after all of them, the others get ids of their own.
     ids = [new_run_id() for _ in ready[:-1]] + [run]
-    rows = [(i, w, w + timedelta(days=1), started, finished) for i, w in zip(ids, ready)]
+    rows = [(i, w, w + timedelta(days=1), started, finished_at) for i, w in zip(ids, ready)]
     store.append_ledger(spark.createDataFrame(rows, store.ledger().schema))
     return run
 
