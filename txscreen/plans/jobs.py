@@ -118,20 +118,25 @@ def run_daily_stats(
     end = start + timedelta(days=1)
     run = new_run_id()
     inp = Inputs(spark, data_dir)
-    window_tx = activity.window_transactions(inp.tx, start, end)
-    counts = activity.window_counts(inp.tx, start, end)
-    new_state = stats.merge_window(store.current_stats(), counts, policy)
-    new_state.write.parquet(store.stats_path(run))
-    store.ensure_timeline()
-    written = spark.read.parquet(store.stats_path(run))
-    store.append_timeline(
-        written.where(F.col("changed")).select(
-            "role", "party_id", F.lit(end).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
-        ),
-        run,
-    )
-    names = directory.party_directory(activity.party_activity(window_tx))
-    directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
+    # One pass over the window's payments feeds both the counts and the
+    # directory: its appearances (one day of data) are kept for the two uses.
+    appearances = activity.party_activity(activity.window_transactions(inp.tx, start, end)).persist()
+    try:
+        counts = appearances.groupBy("role", "party_id").agg(F.count(F.lit(1)).alias("cnt"))
+        new_state = stats.merge_window(store.current_stats(), counts, policy)
+        new_state.write.parquet(store.stats_path(run))
+        store.ensure_timeline()
+        written = spark.read.parquet(store.stats_path(run))
+        store.append_timeline(
+            written.where(F.col("changed")).select(
+                "role", "party_id", F.lit(end).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
+            ),
+            run,
+        )
+        names = directory.party_directory(appearances)
+        directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
+    finally:
+        appearances.unpersist()
     if commit:
         finished = datetime.now(timezone.utc)
         store.append_ledger(spark.createDataFrame([(run, start, end, started, finished)], store.ledger().schema))
