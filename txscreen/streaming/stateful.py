@@ -57,27 +57,40 @@ def _valid_appearances(records: DataFrame) -> DataFrame:
 def _count_days_fn(close_delay_ms: int):
     """Per-group function of window_counts_stream, with its delay bound.
 
+    The group is one (role, party); its state holds the counts of the days
+    still open, as parallel lists of day starts (epoch ms) and counts. Every
+    call adds the new rows, emits the days whose close (end plus delay) the
+    watermark has reached and sets the timeout to the earliest open close.
+    One call per party and micro-batch, however many days the batch spans.
     It refers only to its arguments and pandas, so executors can run it
     without importing this package.
     """
     day_ms = 86_400_000
 
     def count_days(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        role, party_id, window_start = key
-        if state.hasTimedOut:
-            (cnt,) = state.get
-            state.remove()
+        role, party_id = key
+        open_days = dict(zip(*state.get)) if state.exists else {}
+        for pdf in pdfs:
+            if len(pdf):
+                for day, n in pdf["day_ms"].value_counts().items():
+                    open_days[int(day)] = open_days.get(int(day), 0) + int(n)
+        watermark = state.getCurrentWatermarkMs()
+        closed = sorted(d for d in open_days if d + day_ms + close_delay_ms <= watermark)
+        if closed:
             yield pd.DataFrame(
-                {"role": [role], "party_id": [party_id], "window_start": [window_start], "cnt": [cnt]}
+                {
+                    "role": [role] * len(closed),
+                    "party_id": [party_id] * len(closed),
+                    "window_start": pd.to_datetime(closed, unit="ms", utc=True),
+                    "cnt": [open_days.pop(d) for d in closed],
+                }
             )
-            return
-        n = sum(len(p) for p in pdfs)
-        cnt = (state.get[0] if state.exists else 0) + n
-        state.update((cnt,))
-        # The timeout fires once the watermark passes it, that is once the
-        # latest publish time reaches the day's end plus the delay.
-        start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
-        state.setTimeoutTimestamp(start_ms + day_ms + close_delay_ms - 1)
+        if open_days:
+            days = sorted(open_days)
+            state.update((days, [open_days[d] for d in days]))
+            state.setTimeoutTimestamp(days[0] + day_ms + close_delay_ms - 1)
+        else:
+            state.remove()
 
     return count_days
 
@@ -91,11 +104,15 @@ def window_counts_stream(records: DataFrame, close_delay_seconds: int = 3600) ->
     """
     act = _valid_appearances(records)
     close = plus_seconds(F.col("window_start"), 86400 + close_delay_seconds)
-    kept = act.where(F.col("publish_ts") < close)
-    return kept.groupBy("role", "party_id", "window_start").applyInPandasWithState(
+    # Days travel to Python as epoch milliseconds, computed here, so the
+    # session time zone never enters the close-time arithmetic.
+    kept = act.where(F.col("publish_ts") < close).select(
+        "role", "party_id", "publish_ts", F.unix_millis(F.col("window_start")).alias("day_ms")
+    )
+    return kept.groupBy("role", "party_id").applyInPandasWithState(
         _count_days_fn(close_delay_seconds * 1000),
         outputStructType=WINDOW_COUNT_SCHEMA,
-        stateStructType="cnt long",
+        stateStructType="days array<bigint>, cnts array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
