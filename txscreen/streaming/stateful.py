@@ -121,45 +121,71 @@ def window_counts_stream(records: DataFrame, close_delay_seconds: int = 3600) ->
 def _alert_fn(retain_ms: int):
     """Per-group function of volume_alerts_stream, with its retention bound.
 
-    Self-contained like _count_days_fn.
+    The group is one (role, party); its state holds, per day still kept,
+    the running count and whether the day has alerted. Only a day whose
+    count crosses the limit in this micro-batch needs its rows in arrival
+    order: the crossing row is the (limit - count + 1)-th, so each chunk of
+    rows is reduced to at most that many earliest rows per day and a hot
+    party's batch is never held whole. Times arrive as
+    epoch microseconds and days as epoch milliseconds, so the session time
+    zone plays no part. Self-contained like _count_days_fn.
     """
     day_ms = 86_400_000
 
     def alert(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        role, party_id, window_start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chunks = [p for p in pdfs if len(p)]
-        cnt, alerted = state.get if state.exists else (0, False)
-        n = sum(len(p) for p in chunks)
-        out = None
-        if n:
-            limit = int(chunks[0]["max_limit"].iloc[0])
-            # Only a batch that takes the count past the limit needs its rows
-            # in arrival order: the crossing row is the (limit - cnt + 1)-th.
+        role, party_id = key
+        days = {}
+        if state.exists:
+            for d, c, a in zip(*state.get):
+                days[int(d)] = [int(c), bool(a)]
+        order = ["pub_us", "part_no", "msg_offset"]
+        new_rows = {}  # day -> rows of this batch
+        smallest = {}  # day -> the earliest rows that could hold the crossing
+        limit = None
+        for chunk in pdfs:
+            if not len(chunk):
+                continue
+            limit = int(chunk["max_limit"].iloc[0])
+            for day, part in chunk.groupby("day_ms"):
+                day = int(day)
+                cnt, alerted = days.get(day, [0, False])
+                new_rows[day] = new_rows.get(day, 0) + len(part)
+                if alerted:
+                    continue
+                # Only the (limit - cnt + 1) earliest rows can be the crossing
+                # row, so no more than that many are ever kept for a day.
+                keep = limit - cnt + 1
+                merged = pd.concat([smallest[day], part[order]]) if day in smallest else part[order]
+                smallest[day] = merged.sort_values(order, kind="mergesort").head(keep)
+        out = []
+        for day in sorted(new_rows):
+            cnt, alerted = days.get(day, [0, False])
+            n = new_rows[day]
             if not alerted and cnt + n > limit:
-                rows = pd.concat(chunks, ignore_index=True).sort_values(
-                    ["publish_ts", "part_no", "msg_offset"], kind="mergesort"
-                )
-                hit = rows.iloc[max(limit - cnt, 0)]
-                out = pd.DataFrame(
-                    {
-                        "role": [role],
-                        "party_id": [party_id],
-                        "window_start": [window_start],
-                        "alert_ts": [hit["publish_ts"]],
-                        "part_no": [int(hit["part_no"])],
-                        "msg_offset": [int(hit["msg_offset"])],
-                    }
-                )
+                hit = smallest[day].iloc[limit - cnt]
+                out.append((day, int(hit["pub_us"]), int(hit["part_no"]), int(hit["msg_offset"])))
                 alerted = True
-            cnt += n
-        state.update((int(cnt), bool(alerted)))
-        start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
-        state.setTimeoutTimestamp(start_ms + day_ms + retain_ms)
-        if out is not None:
-            yield out
+            days[day] = [cnt + n, alerted]
+        watermark = state.getCurrentWatermarkMs()
+        for d in [d for d in days if d + day_ms + retain_ms <= watermark]:
+            del days[d]
+        if days:
+            kept = sorted(days)
+            state.update((kept, [days[d][0] for d in kept], [days[d][1] for d in kept]))
+            state.setTimeoutTimestamp(kept[0] + day_ms + retain_ms)
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(
+                {
+                    "role": [role] * len(out),
+                    "party_id": [party_id] * len(out),
+                    "window_start": pd.to_datetime([o[0] for o in out], unit="ms", utc=True),
+                    "alert_ts": pd.to_datetime([o[1] for o in out], unit="us", utc=True),
+                    "part_no": [o[2] for o in out],
+                    "msg_offset": [o[3] for o in out],
+                }
+            )
 
     return alert
 
@@ -177,13 +203,15 @@ def volume_alerts_stream(
     act = _valid_appearances(records)
     limits = stored.select("role", "party_id", F.col("max_limit").alias("_ml"))
     with_limit = act.join(limits, ["role", "party_id"], "left").select(
-        "role", "party_id", "window_start", "publish_ts", "part_no", "msg_offset",
+        "role", "party_id", "publish_ts", "part_no", "msg_offset",
+        F.unix_millis(F.col("window_start")).alias("day_ms"),
+        F.unix_micros(F.col("publish_ts")).alias("pub_us"),
         F.coalesce(F.col("_ml"), F.lit(default_max_limit).cast("bigint")).alias("max_limit"),
     )
-    return with_limit.groupBy("role", "party_id", "window_start").applyInPandasWithState(
+    return with_limit.groupBy("role", "party_id").applyInPandasWithState(
         _alert_fn(retain_days * DAY_MS),
         outputStructType=ALERT_SCHEMA,
-        stateStructType="cnt long, alerted boolean",
+        stateStructType="days array<bigint>, cnts array<bigint>, alerted array<boolean>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
