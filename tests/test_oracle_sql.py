@@ -57,6 +57,8 @@ ZONE_SENSITIVE = [
     "screen_history",
     "retention_view",
     "counter_series",
+    "stream_window_counts",
+    "early_volume_alerts",
 ]
 
 
