@@ -59,6 +59,19 @@ def test_catch_up_equals_history_and_then_has_nothing_left(spark, small_dir, scr
     assert _rows(again) == _rows(out)
 
 
+def test_catch_up_after_daily_runs_equals_one_pass(spark, small_dir, scratch):
+    """State, times of change and directory are the same however the windows are run."""
+    jobs.run_daily_stats(spark, small_dir, scratch + "/mixed")
+    jobs.run_daily_stats(spark, small_dir, scratch + "/mixed")
+    mixed = jobs.catch_up_windows(spark, small_dir, scratch + "/mixed")
+    once = jobs.catch_up_windows(spark, small_dir, scratch + "/once")
+    assert mixed.count() == once.count()
+    assert mixed.exceptAll(once).count() == 0
+    names = [StatsStore(spark, small_dir, f"{scratch}/{s}").current_directory() for s in ("mixed", "once")]
+    assert names[0].count() == names[1].count() > 0
+    assert names[0].exceptAll(names[1]).count() == 0
+
+
 def test_file_load_reload_is_idempotent(spark, small_dir, scratch):
     out = scratch + "/load"
     first = jobs.file_load(spark, small_dir, out)

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from txscreen.streaming import source
 from txscreen.operators import parse
 
 from . import sequential_model as model
@@ -135,3 +136,15 @@ def test_publish_round_trip(spark, small_dir, scratch):
     cols = ["tx_dt", "from_party_id", "from_party_name", "to_party_id", "to_party_name"]
     assert back.where("error is null").select(*cols).exceptAll(lines.select(*cols)).count() == 0
     assert lines.select(*cols).exceptAll(back.where("error is null").select(*cols)).count() == 0
+
+
+def test_quarantine_of_clean_input_is_an_empty_table(spark, scratch):
+    from txscreen.plans import ingestion
+
+    at = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
+    message = bytearray(b"1;2025-03-01T10:00:00Z;2025-03-01T10:00:00Z;0000000000000000001;A;0000000000000000002;B\n")
+    spark.createDataFrame([("payments", 0, 1, at, message)], source.RECORD_SCHEMA).write.parquet(f"{scratch}/payment_messages.parquet")
+    spark.createDataFrame(
+        [("f", 1, "2025-03-01T10:00:00Z;0000000000000000001;A;0000000000000000002;B")], "file_name string, line_no bigint, line string"
+    ).write.parquet(f"{scratch}/payment_files.parquet")
+    assert ingestion.quarantine(spark, scratch).count() == 0

@@ -359,12 +359,14 @@ def latest_states(history: DataFrame, stored: DataFrame) -> DataFrame:
                  (F.col("step") != FROZEN).alias("changed")).alias("_s"),
         F.when(F.col("step") != FROZEN, F.col("window_start")).alias("_changed_at"),
     )
+    # A saved state knows when its rows last changed; the given tables do not.
+    known = "last_window_start" in stored.columns
+    before = F.col("last_window_start") if known else F.lit(None).cast("timestamp")
     s = stored.select(
         *KEY,
         early.alias("_order"),
-        F.struct(*STATE_COLUMNS, F.lit(None).cast("timestamp").alias("last_window_start"),
-                 F.lit(False).alias("changed")).alias("_s"),
-        F.lit(None).cast("timestamp").alias("_changed_at"),
+        F.struct(*STATE_COLUMNS, before.alias("last_window_start"), F.lit(False).alias("changed")).alias("_s"),
+        before.alias("_changed_at"),
     )
     agg = h.unionByName(s).groupBy(*KEY).agg(
         F.max_by("_s", "_order").alias("_s"),
@@ -397,14 +399,19 @@ def first_breach(history: DataFrame) -> DataFrame:
 
 
 def merge_window(
-    stored: DataFrame, counts: DataFrame, policy: str = STICKY, limits: Limits = DEFAULT_LIMITS
+    stored: DataFrame,
+    counts: DataFrame,
+    policy: str = STICKY,
+    limits: Limits = DEFAULT_LIMITS,
+    start: datetime | None = None,
 ) -> DataFrame:
     """Apply one window's counts (role, party_id, cnt) to the stored state.
 
     Returns the full new state, one row per role and party with a stored row
-    or a count, and ``changed`` for rows created or updated.
+    or a count, and ``changed`` for rows created or updated. With the window's
+    ``start``, last_window_start tells when each row last changed.
     """
     # The window's start only orders steps; one window needs no real value.
-    one = counts.select(*KEY, F.lit(WINDOW_PLACEHOLDER).cast("timestamp").alias("window_start"), "cnt")
+    one = counts.select(*KEY, F.lit(start or WINDOW_PLACEHOLDER).cast("timestamp").alias("window_start"), "cnt")
     hist = stats_history(one, stored, policy, limits)
-    return latest_states(hist, stored).select(*KEY, *STATE_COLUMNS, "changed")
+    return latest_states(hist, stored).select(*KEY, *STATE_COLUMNS, "changed", *["last_window_start"] * bool(start))

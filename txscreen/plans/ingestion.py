@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import parse
-from ..session import new_run_dir
+from ..session import new_run_dir, read_written
 from ..sources.text import write_messages_text
 from .inputs import Inputs
 
@@ -44,7 +44,9 @@ def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     inp = Inputs(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "quarantine")
     write_quarantine(parse.quarantine(inp.messages, inp.files), out_dir)
-    return spark.read.parquet(out_dir).select(*parse.QUARANTINE_COLUMNS)
+    # The schema is declared because clean input leaves a table without files.
+    stored = read_written(spark, out_dir, "origin string, part_no int, position bigint, raw string, error string")
+    return stored.select(*parse.QUARANTINE_COLUMNS)
 
 
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

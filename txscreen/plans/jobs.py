@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import PASSTHRU, STICKY
+from ..config import PASSTHRU, SECONDS_PER_DAY, STICKY
 from ..functions.fields import plus_days, plus_seconds, utc_date
 from ..operators import activity, directory, ledger, parse, stats
 from ..operators.retention import apply_retention
@@ -123,7 +123,7 @@ def run_daily_stats(
     appearances = activity.party_activity(activity.window_transactions(inp.tx, start, end)).persist()
     try:
         counts = appearances.groupBy("role", "party_id").agg(F.count(F.lit(1)).alias("cnt"))
-        new_state = stats.merge_window(store.current_stats(), counts, policy)
+        new_state = stats.merge_window(store.current_stats(), counts, policy, start=start)
         new_state.write.parquet(store.stats_path(run))
         store.ensure_timeline()
         written = spark.read.parquet(store.stats_path(run))
@@ -158,42 +158,31 @@ def run_catch_up(
     """Apply every ready window in order and commit each; returns the last run id.
 
     All ready windows are applied in one job: the per-window history is the
-    same fold the daily run applies one step at a time, so the state after
-    the last window equals running the daily job once per window. The input
-    is scanned once: the counts also carry the latest payment time, which
-    decides the ready windows, and the counts and the history are kept for
-    their two uses. The ledger rows, one per window, are appended after the
-    state and the timeline are written; a stop before that leaves the store
-    at its last commit, and the next run starts again from the first
-    uncommitted window.
+    same fold the daily run applies one step at a time, so the state and the
+    directory after the last window equal running the daily job once per
+    window. The state after an earlier window is in the timeline. The ledger
+    rows, one per window, are appended after everything else is written; a
+    stop before that leaves the store at its last commit, and the next run
+    starts again from the first uncommitted window.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
-    led = store.ledger()
     inp = Inputs(spark, data_dir)
-    origin = ledger.next_window_start(led, ledger.default_start())
+    origin = ledger.next_window_start(store.ledger(), ledger.default_start())
     counts = activity.windowed_counts(inp.tx, origin, 1, since=origin, with_latest=True).persist()
     try:
         latest = counts.agg(F.max("latest_tx_dt")).first()[0]
         if latest is None:
             return store.latest_commit()
-        latest = latest.astimezone(timezone.utc)
-        # Finished windows and ready days: one row per day, safe to collect.
-        finished = {
-            r[0].astimezone(timezone.utc)
-            for r in led.where(F.col("process_end_dt").isNotNull()).select("batch_start_dt").distinct().collect()
-        }
-        ready = []
-        day = origin
-        while day + timedelta(days=1) <= latest:
-            if day not in finished:
-                ready.append(day)
-            day += timedelta(days=1)
-        if not ready:
+        # The ledger's next window follows all finished ones, so every day from
+        # there to the latest payment is ready.
+        days = (latest.astimezone(timezone.utc) - origin) // timedelta(days=1)
+        if days < 1:
             return store.latest_commit()
+        end = origin + timedelta(days=days)
         current = store.current_stats()
         hist = stats.stats_history(
-            counts.where(F.col("window_start").isin(*ready)).drop("latest_tx_dt"), current, policy
+            counts.where(F.col("window_start") < F.lit(end)).drop("latest_tx_dt"), current, policy
         ).persist()
         try:
             run = new_run_id()
@@ -206,16 +195,24 @@ def run_catch_up(
                 ),
                 run,
             )
+            names = directory.party_directory(activity.party_activity(activity.window_transactions(inp.tx, origin, end)))
+            directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
         finally:
             hist.unpersist()
     finally:
         counts.unpersist()
     finished_at = datetime.now(timezone.utc)
-    # One ledger row per window; the last one carries the run id that names
-    # the state after all of them, the others get ids of their own.
-    ids = [new_run_id() for _ in ready[:-1]] + [run]
-    rows = [(i, w, w + timedelta(days=1), started, finished_at) for i, w in zip(ids, ready)]
-    store.append_ledger(spark.createDataFrame(rows, store.ledger().schema))
+    # One ledger row per window. The last one carries the run id, which names the
+    # state after all of them.
+    start_of = F.timestamp_seconds(F.lit(int(origin.timestamp())) + F.col("id") * SECONDS_PER_DAY)
+    rows = spark.range(days).select(
+        F.when(F.col("id") == days - 1, F.lit(run)).otherwise(F.expr("uuid()")).alias("id"),
+        start_of.alias("batch_start_dt"),
+        plus_days(start_of, 1).alias("batch_end_dt"),
+        F.lit(started).alias("process_start_dt"),
+        F.lit(finished_at).alias("process_end_dt"),
+    )
+    store.append_ledger(rows)
     return run
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ..config import OUTCOMES, STICKY
 from ..functions.fields import time_steps, utc_hour
 from ..operators import reports, screening
-from ..session import new_run_dir
-from ..sources.tables import MESSAGES
-from ..streaming import counts, ingest, screen, source, stateful
+from ..session import new_run_dir, read_written
+from ..sources.tables import MESSAGES, table_path
+from ..streaming import counts, day_counts, ingest, screen, source
 from .inputs import Inputs
 from .jobs import run_catch_up
 from .store import StatsStore
@@ -25,7 +25,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _records(spark: SparkSession, data_dir: str):
-    return source.read_record_files(spark, data_dir, f"{MESSAGES}.parquet")
+    return source.read_record_table(spark, table_path(data_dir, MESSAGES))
 
 
 def _run(query) -> None:
@@ -42,11 +42,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
             _records(spark, data_dir), f"{out_dir}/log", f"{out_dir}/quarantine", f"{out_dir}/checkpoint", AVAILABLE_NOW
         )
     )
-    log = spark.read.parquet(f"{out_dir}/log")
-    return log.select(
-        "origin", "part_no", "position", "tx_id", "tx_dt", "from_party_id", "from_party_name",
-        "to_party_id", "to_party_name", "denied", "reason", F.col("tx_date").cast("date").alias("tx_date"),
-    )
+    return read_written(spark, f"{out_dir}/log", ingest.LOG_SCHEMA)
 
 
 def write_state_timeline(spark: SparkSession, data_dir: str, path: str, policy: str = STICKY) -> None:
@@ -80,10 +76,7 @@ def screen_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Screening stream: each message decided against the committed stats and logged."""
     out_dir = out_dir or new_run_dir(spark, "screen_stream")
     run_screen_stream(spark, data_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/log").select(
-        "origin", "part_no", "position", "tx_id", "tx_dt", "from_party_id", "to_party_id",
-        "denied", "unknown", "reason", F.col("tx_date").cast("date").alias("tx_date"),
-    )
+    return read_written(spark, f"{out_dir}/log", screen.LOG_SCHEMA).drop("publish_ts")
 
 
 def _screened(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
@@ -95,7 +88,7 @@ def _screened(spark: SparkSession, data_dir: str, out_dir: str | None, name: str
 def accumulate_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running outcome totals: seeded counters plus every micro-batch's deltas."""
     out_dir = _screened(spark, data_dir, out_dir, "accumulate_counters")
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
+    deltas = read_written(spark, f"{out_dir}/deltas", screen.DELTA_SCHEMA)
     return reports.outcome_totals(Inputs(spark, data_dir).counters, deltas)
 
 
@@ -111,7 +104,7 @@ def counter_series(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     over one row per hour of the covered period.
     """
     out_dir = _screened(spark, data_dir, out_dir, "counter_series")
-    log = spark.read.parquet(f"{out_dir}/log")
+    log = read_written(spark, f"{out_dir}/log", screen.LOG_SCHEMA)
     hourly = log.groupBy(utc_hour(F.col("publish_ts")).alias("bucket_start")).agg(
         F.count_if(~F.col("denied")).alias("approved"),
         F.count_if(F.col("denied")).alias("denied"),
@@ -139,37 +132,19 @@ def batch_message_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Messages received per topic partition, summed over the stream's micro-batches."""
     out_dir = out_dir or new_run_dir(spark, "batch_message_counts")
     _run(counts.start_message_counts(_records(spark, data_dir), f"{out_dir}/counts", f"{out_dir}/checkpoint", AVAILABLE_NOW))
-    return counts.message_totals(spark.read.parquet(f"{out_dir}/counts"))
+    return counts.message_totals(read_written(spark, f"{out_dir}/counts", counts.COUNT_SCHEMA))
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily counts per role and party kept in stream state, emitted when the day closes."""
+    """Daily counts per role and party kept by the stream, for the days that have closed."""
     out_dir = out_dir or new_run_dir(spark, "stream_window_counts")
-    q = (
-        stateful.window_counts_stream(_records(spark, data_dir))
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/counts")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    _run(q)
-    return spark.read.schema(stateful.WINDOW_COUNT_SCHEMA).parquet(f"{out_dir}/counts")
+    _run(day_counts.start_day_counts(_records(spark, data_dir), out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    return day_counts.closed_days(spark, out_dir)
 
 
 def early_volume_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts raised inside the stream when a daily count passes the party's limit."""
     out_dir = out_dir or new_run_dir(spark, "early_volume_alerts")
     stored = Inputs(spark, data_dir).stored
-    q = (
-        stateful.volume_alerts_stream(_records(spark, data_dir), stored)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/alerts")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    _run(q)
-    return spark.read.schema(stateful.ALERT_SCHEMA).parquet(f"{out_dir}/alerts")
+    _run(day_counts.start_volume_alerts(_records(spark, data_dir), stored, out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    return day_counts.current_alerts(spark, out_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,12 +58,36 @@ def size_for_input(spark: SparkSession, input_bytes: int, cores: int | None = No
     return wanted
 
 
+def _file_system(spark: SparkSession, path: str):
+    """(file system, path object) of a path, whatever file system holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a finished folder its final name; the target must not exist."""
+    fs, p = _file_system(spark, source)
+    _, t = _file_system(spark, target)
+    if fs.exists(t) or not fs.rename(p, t):
+        raise RuntimeError(f"cannot rename {source} to {target}")
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job wrote, with its declared schema. It is empty when the
+    job had no rows to write, or nothing to write them for."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def new_attempt_id() -> str:

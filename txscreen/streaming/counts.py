@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .sinks import write_batch_once
 
+COUNT_SCHEMA = "part_no int, messages bigint, batch_id bigint"
+
 
 def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store (batch_id, part_no, messages) for a non-empty micro-batch."""

@@ -11,6 +11,11 @@ from ..functions.fields import utc_date
 from ..operators import parse
 from .sinks import write_batch_once
 
+LOG_SCHEMA = (
+    "origin string, part_no int, position bigint, tx_id string, tx_dt timestamp, from_party_id string, from_party_name string, "
+    "to_party_id string, to_party_name string, denied boolean, reason string, tx_date date"
+)
+
 
 def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir: str) -> None:
     """One micro-batch: valid rows to the log, invalid ones to the quarantine.

@@ -17,7 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.fields import utc_date
 from ..operators import parse, screening
-from .sinks import write_batch_once
+from ..session import read_written
+from .sinks import batch_path, write_batch_once
+
+LOG_SCHEMA = (
+    "origin string, part_no int, position bigint, tx_id string, tx_dt timestamp, from_party_id string, to_party_id string, "
+    "publish_ts timestamp, denied boolean, unknown boolean, reason string, tx_date date"
+)
+DELTA_SCHEMA = "id string, cnt bigint, batch_id bigint"
 
 
 def screen_batch(
@@ -52,16 +59,14 @@ def screen_batch(
         )
         timeline = read_timeline(spark)
         decided = screening.screen_as_of(valid, timeline).withColumn("tx_date", utc_date(F.col("tx_dt")))
-        decided = decided.persist()
-        try:
-            write_batch_once(decided, log_dir, batch_id, ["tx_date"])
-            deltas = screening.outcome_tally(decided).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.expr("stack(3, 'approved', approved, 'denied', denied, 'unknown', unknown) as (id, cnt)"),
-            )
-            write_batch_once(deltas, deltas_dir, batch_id)
-        finally:
-            decided.unpersist()
+        write_batch_once(decided, log_dir, batch_id, ["tx_date"])
+        # Tallied from the log as written: after a crash between the two writes,
+        # newer stats may decide otherwise, but log and totals still agree.
+        logged = read_written(spark, batch_path(log_dir, batch_id), LOG_SCHEMA)
+        deltas = screening.outcome_tally(logged).select(
+            F.expr("stack(3, 'approved', approved, 'denied', denied, 'unknown', unknown) as (id, cnt)"),
+        )
+        write_batch_once(deltas, deltas_dir, batch_id)
     finally:
         classified.unpersist()
 

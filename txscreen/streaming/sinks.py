@@ -1,19 +1,20 @@
-"""Micro-batch writes that are done exactly once and never delete anything.
-
-Each micro-batch writes to its own folder ``<root>/batch_id=<id>``, which a
-reader of ``<root>`` sees as a partition column. Spark's commit protocol
-publishes a write's files and its ``_SUCCESS`` marker only when the write
-job commits, so a folder with the marker holds a complete batch. A batch
-replayed after a restart finds the marker and writes nothing; a batch whose
-earlier attempt failed before committing left no visible files, and the
-replay appends the only visible copy.
+"""Micro-batch writes that are done exactly once.
+
+Each micro-batch has its own folder ``<root>/batch_id=<id>``, which a reader of
+``<root>`` sees as a partition column. Its files are first written to a fresh
+folder under ``<root>/_staging``, which readers skip, and the finished folder is
+then renamed. A crash at any moment leaves either no batch folder or a whole
+one, so a replayed batch writes nothing or everything. Renaming a folder is one
+step on local disks and HDFS; an object store needs a committer that makes it so.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from ..session import path_exists
+from ..session import path_exists, rename_folder
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -21,13 +22,12 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_cols: list[str] | None = None) -> bool:
-    """Write one micro-batch's rows under its batch folder unless a committed
-    write is already there; returns whether it wrote."""
+    """Write one micro-batch's rows under its batch folder unless it is already
+    there; returns whether it wrote."""
     path = batch_path(root, batch_id)
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    if path_exists(df.sparkSession, path):
         return False
-    writer = df.drop("batch_id").write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+    staged = f"{root}/_staging/{uuid.uuid4().hex}"
+    df.drop("batch_id").write.partitionBy(*partition_cols or []).parquet(staged)
+    rename_folder(df.sparkSession, staged, path)
     return True

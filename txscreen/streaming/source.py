@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import is_folder
+
 # Declared schema of a topic record, as stored or as mapped from Kafka.
 RECORD_SCHEMA = T.StructType(
     [
@@ -31,6 +33,15 @@ def read_record_files(
     return reader.parquet(folder)
 
 
+def read_record_table(spark: SparkSession, table: str) -> DataFrame:
+    """The topic records of a stored table as a stream, whether the table is one
+    Parquet file or a folder of them."""
+    if is_folder(spark, table):
+        return read_record_files(spark, table)
+    folder, _, name = table.rpartition("/")
+    return read_record_files(spark, folder, name)
+
+
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
     """The payment topic from Kafka, mapped to the record schema.
 
