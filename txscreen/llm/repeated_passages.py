@@ -8,8 +8,9 @@ takes two steps:
    hash is the long run's anchor. Equal runs have equal anchors, and
    neighbouring runs mostly share theirs, so a text has few. Anchors that occur
    once rule out all their runs.
-2. Runs whose anchor repeats are counted by a 128-bit hash. Those counted twice
-   or more repeat, and every word they cover is removed.
+2. Runs whose anchor repeats are counted by a 96-bit hash, which tells 10^13 runs
+   apart with a chance above 99.9 %. Those counted twice or more repeat, and
+   every word they cover is removed.
 
 Both counts are summed before they are shuffled, so a passage that a third of
 all documents share costs no more than a rare one.
@@ -103,12 +104,13 @@ def repeated_runs(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
                     codes.append((window_hashes(own, window, seed=9)[at], window_hashes(own, window, seed=10)[at]))
                 row = pa.array(np.concatenate(rows))
                 columns = [batch.column("text_key").take(row), batch.column("copies").take(row), pa.array(np.concatenate(starts))]
-                columns += [pa.array(np.concatenate([c[k] for c in codes]).view(np.int64)) for k in (0, 1)]
+                columns.append(pa.array(np.concatenate([c for c, _ in codes]).view(np.int64)))
+                columns.append(pa.array((np.concatenate([c for _, c in codes]) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, names=["text_key", "copies", "start", "code", "code2"])
 
     stored = new_run_dir(spark, "runs")
     distinct.join(suspects, "text_key").mapInArrow(
-        runs_of, "text_key binary, copies bigint, start int, code bigint, code2 bigint"
+        runs_of, "text_key binary, copies bigint, start int, code bigint, code2 int"
     ).write.parquet(stored)
     runs = spark.read.parquet(stored)
     twice = runs.groupBy("code", "code2").agg(F.sum("copies").alias("n")).where("n > 1").select("code", "code2")
