@@ -85,9 +85,11 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that a job wrote, with its declared schema. It is empty when the
     job had no rows to write, or nothing to write them for."""
+    empty = spark.createDataFrame([], schema)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return empty
+    # Spark adds partition columns that the schema leaves out.
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def new_attempt_id() -> str:
