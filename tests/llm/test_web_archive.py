@@ -1,4 +1,5 @@
 import glob
+import gzip
 
 import pytest
 
@@ -28,7 +29,7 @@ def test_pages_survive_the_round_trip(spark, scratch):
 def test_a_missing_segment_is_noticed(spark, scratch):
     web_archive.write_archives(spark.createDataFrame(PAGES[:1], "page_id int, url string, html string"), f"{scratch}/warc", segment_bytes=1000)
     [path] = [p for p in glob.glob(f"{scratch}/warc/part-*")]
-    with open(path, "rb") as f:
+    with gzip.open(path) as f:
         records = f.read().split(b"WARC/1.1")
     with open(path.replace("/warc/", "/"), "wb") as f:
         f.write(b"WARC/1.1".join(records[:3] + records[4:]))

@@ -14,6 +14,7 @@ can hold them.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -101,11 +102,13 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         part.cast("string"),
     )
     # Two line ends close every record.
-    segments.select(text.alias("value")).write.option("lineSep", _END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    segments.select(text.alias("value")).write.option("compression", "gzip").option("lineSep", _END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, block) of every record of an archive, headers in lower case."""
+    """(headers, block) of every record of an archive, plain or gzipped, headers in lower case."""
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     at = 0
     while at < len(data):
         stop = data.index(b"\r\n\r\n", at)
