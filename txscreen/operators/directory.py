@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def party_directory(activity: DataFrame) -> DataFrame:
     """One row per party_id with the name of its latest appearance.
 
-    Ties on tx_dt go to the greatest name in code-point order. max_by over a
-    (tx_dt, name) struct is a partial aggregate, so a hot party is reduced
-    map-side before the shuffle.
+    Ties on tx_dt go to the greatest name in code-point order. Appearances are
+    first reduced to one row per party and name, map-side, so a hot party costs
+    no more than its spellings.
     """
-    return activity.groupBy("party_id").agg(
+    names = activity.groupBy("party_id", "party_name").agg(F.max("tx_dt").alias("tx_dt"))
+    return names.groupBy("party_id").agg(
         F.max(F.struct("tx_dt", "party_name")).alias("_latest")
     ).select("party_id", F.col("_latest.party_name").alias("party_name"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import plus_days, plus_seconds, time_steps
@@ -66,9 +66,32 @@ def ready_windows(tx: DataFrame, ledger: DataFrame, origin: datetime, window_day
     )
 
 
-def all_windows(tx: DataFrame, origin: datetime, window_days: int = 1) -> DataFrame:
-    """Every window from ``origin`` to the one holding the latest tx_dt."""
-    latest = tx.agg(F.max("tx_dt").alias("latest"))
-    return latest.select(
-        F.explode(time_steps(F.lit(origin).cast("timestamp"), F.col("latest"), window_days * 86400)).alias("window_start")
+def fill_idle_windows(
+    tallies: DataFrame, origin: datetime, roles: tuple[str, ...], columns: tuple[str, ...], window_days: int = 1
+) -> DataFrame:
+    """One row per window and role, from ``origin`` to the last window in
+    ``tallies`` (window_start, role, *columns); windows without a row get zeros.
+
+    Each active window also yields the idle ones since the active window before
+    it, so the tallies are read once. The ordering spans one row per active window.
+    """
+    width = window_days * 86400
+    active = tallies.groupBy("window_start").agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r).alias("role"),
+                    *[F.coalesce(F.sum(F.when(F.col("role") == r, F.col(c))), F.lit(0)).alias(c) for c in columns],
+                )
+                for r in roles
+            ]
+        ).alias("_rows")
+    )
+    before = F.lag("window_start").over(Window.orderBy("window_start"))
+    first = F.coalesce(plus_seconds(before, width), F.lit(origin).cast("timestamp"))
+    spans = active.select("_rows", F.col("window_start").alias("_active"), first.alias("_first"))
+    windows = spans.select("_rows", "_active", F.explode(time_steps(F.col("_first"), F.col("_active"), width)).alias("window_start"))
+    at = F.col("window_start") == F.col("_active")
+    return windows.select("window_start", at.alias("_at"), F.inline("_rows")).select(
+        "window_start", "role", *[F.when(F.col("_at"), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in columns]
     )

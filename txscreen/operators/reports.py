@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,25 @@ def breach_rule(volume, acceleration):
     )
 
 
-def blacklisted_with_cause(latest: DataFrame, breaches: DataFrame) -> DataFrame:
-    """Blacklisted parties with since (window of the first breach) and rule.
+def blacklisted_with_cause(history: DataFrame, stored: DataFrame) -> DataFrame:
+    """Parties blacklisted after the last window, with since (window of the
+    first breach) and rule.
 
-    Both are NULL for parties already blacklisted in the stored stats.
+    Both are NULL for parties already blacklisted in the stored stats. The
+    latest flag and the first breach come out of one aggregation, so the
+    history is computed once.
     """
-    first = breaches.groupBy("role", "party_id").agg(
-        F.min_by(F.struct("window_start", "volume", "acceleration"), "window_start").alias("_b")
+    breach = F.struct("window_start", "volume", "acceleration")
+    h = history.select(
+        "role", "party_id", F.col("window_start").alias("_at"), "blacklisted",
+        F.when(~F.col("prev_blacklisted") & F.col("blacklisted"), breach).alias("_b"),
     )
+    s = stored.select("role", "party_id", F.lit(datetime(1, 1, 1)).cast("timestamp").alias("_at"), "blacklisted")
     return (
-        latest.where(F.col("blacklisted"))
-        .select("role", "party_id")
-        .join(first, ["role", "party_id"], "left")
+        h.unionByName(s, allowMissingColumns=True)
+        .groupBy("role", "party_id")
+        .agg(F.max_by("blacklisted", "_at").alias("_flag"), F.min("_b").alias("_b"))
+        .where("_flag")
         .select(
             "role",
             "party_id",
@@ -39,19 +48,19 @@ def blacklisted_with_cause(latest: DataFrame, breaches: DataFrame) -> DataFrame:
     )
 
 
-def list_blacklisted(latest: DataFrame, breaches: DataFrame, role: str, n: int) -> DataFrame:
+def list_blacklisted(history: DataFrame, stored: DataFrame, role: str, n: int) -> DataFrame:
     """Up to n blacklisted parties of one role, smallest party_id first."""
     if n <= 0:
         raise ValueError("n must be positive")
     return (
-        blacklisted_with_cause(latest.where(F.col("role") == role), breaches)
+        blacklisted_with_cause(history.where(F.col("role") == role), stored.where(F.col("role") == role))
         .orderBy("party_id")
         .limit(n)
         .select("party_id", "since", "rule")
     )
 
 
-def blacklist_report(latest: DataFrame, breaches: DataFrame, n: int = 20) -> DataFrame:
+def blacklist_report(history: DataFrame, stored: DataFrame, n: int = 20) -> DataFrame:
     """Up to n blacklisted parties per role, tagged Senders or Receivers.
 
     The per-role limit is a row_number filter, which Spark plans as a
@@ -59,7 +68,7 @@ def blacklist_report(latest: DataFrame, breaches: DataFrame, n: int = 20) -> Dat
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    rows = blacklisted_with_cause(latest, breaches)
+    rows = blacklisted_with_cause(history, stored)
     w = Window.partitionBy("role").orderBy("party_id")
     label = F.when(F.col("role") == SENDER, F.lit(ROLE_LABELS[SENDER])).otherwise(F.lit(ROLE_LABELS[RECEIVER]))
     return (
@@ -70,16 +79,16 @@ def blacklist_report(latest: DataFrame, breaches: DataFrame, n: int = 20) -> Dat
 
 
 def party_profile(latest: DataFrame) -> DataFrame:
-    """Sender and receiver stats side by side, one row per party."""
-    cols = ["last_cnt", "max_cnt", "blacklisted"]
-    s = latest.where(F.col("role") == SENDER).select(
-        "party_id", *[F.col(c).alias(f"sender_{c}") for c in cols]
-    )
-    r = latest.where(F.col("role") == RECEIVER).select(
-        "party_id", *[F.col(c).alias(f"receiver_{c}") for c in cols]
-    )
-    return s.join(r, "party_id", "full_outer").select(
-        "party_id", *[f"sender_{c}" for c in cols], *[f"receiver_{c}" for c in cols]
+    """Sender and receiver stats side by side, one row per party.
+
+    A party has at most one row per role, so ``max`` picks that row's value.
+    """
+    return latest.groupBy("party_id").agg(
+        *[
+            F.max(F.when(F.col("role") == role, F.col(c))).alias(f"{role}_{c}")
+            for role in (SENDER, RECEIVER)
+            for c in ("last_cnt", "max_cnt", "blacklisted")
+        ]
     )
 
 

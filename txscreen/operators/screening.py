@@ -234,11 +234,11 @@ def resolve_as_of(keys: DataFrame, timeline: DataFrame) -> DataFrame:
     Keys and timeline rows are unioned and each key carries the last state
     forward with ``last(..., ignorenulls)`` over a window by party. A party's
     partition holds its states plus its distinct days, never its payments,
-    so a hot party costs no more than a quiet one. Keys with no earlier state
-    come out unknown.
+    so a hot party costs no more than a quiet one. States of parties without a
+    key are left out first. Keys with no earlier state come out unknown.
     """
     early = F.lit(datetime(1, 1, 1)).cast("timestamp")
-    t = timeline.select(
+    t = timeline.join(keys.select("role", "party_id"), ["role", "party_id"], "left_semi").select(
         "role", "party_id", F.coalesce(F.col("valid_from"), early).alias("_at"), F.lit(0).alias("_kind"),
         F.col("known").alias("_known"), F.col("blacklisted").alias("_bl"),
     )

@@ -387,6 +387,18 @@ def states_as_of(history: DataFrame, stored: DataFrame, at: datetime, window_day
     return latest_states(history.where(end <= F.lit(at)), stored)
 
 
+def flag_changes(history: DataFrame, window_days: int = 1) -> DataFrame:
+    """(role, party_id, valid_from, known, blacklisted): the steps that made a
+    party known or changed its flag, valid from the end of their window.
+
+    All that screening asks of a state; a busy party adds no row per window.
+    """
+    changed = ~F.col("prev_exists") | (F.col("prev_blacklisted") != F.col("blacklisted"))
+    return history.where(changed).select(
+        *KEY, plus_days(F.col("window_start"), window_days).alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
+    )
+
+
 def first_breach(history: DataFrame) -> DataFrame:
     """Windows in which a party goes from absent or unflagged to blacklisted.
 

@@ -11,6 +11,7 @@ from ..config import RECEIVER, SENDER
 from ..functions.fields import utc_date
 from ..operators import activity, directory, parse
 from ..operators.graph import connected_components
+from ..session import new_run_dir, read_written
 from .inputs import Inputs
 
 # The sample window of the one-window queries.
@@ -76,9 +77,19 @@ def approx_daily_active_parties(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.approx_daily_active_parties(Inputs(spark, data_dir).tx)
 
 
-def party_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per party with the name of its latest appearance."""
-    return directory.party_directory(activity.party_activity(Inputs(spark, data_dir).tx))
+def party_directory(
+    spark: SparkSession, data_dir: str, existing: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """One row per party with the name of its latest appearance.
+
+    The names replace those in the ``existing`` directory by party_id; its
+    other parties stay. The result is stored as a new table and read back.
+    """
+    out_dir = out_dir or new_run_dir(spark, "party_directory")
+    names = directory.party_directory(activity.party_activity(Inputs(spark, data_dir).tx))
+    merged = names if existing is None else directory.upsert(existing, names, ["party_id"])
+    merged.write.parquet(out_dir)
+    return read_written(spark, out_dir, "party_id string, party_name string")
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -566,6 +566,42 @@ SELECT tx_dt, from_party_id, from_party_name, to_party_id, to_party_name, count(
        count(*) FILTER (WHERE topic) AS topic_copies, count(*) FILTER (WHERE NOT topic) AS file_copies
 FROM tagged GROUP BY ALL HAVING count(*) > 1"""
 
+HOT_PARTY_SHARE_SQL = f"""{_with(RECORDS_CTE)},
+busiest AS (
+    SELECT p FROM (SELECT from_party_id AS p FROM t UNION ALL SELECT to_party_id FROM t WHERE to_party_id <> from_party_id)
+    GROUP BY p ORDER BY count(*) DESC, p LIMIT 10),
+d AS (
+    SELECT CAST(tx_dt AS DATE) AS tx_date, count(*) AS payments,
+           count(*) FILTER (WHERE from_party_id IN (SELECT p FROM busiest) OR to_party_id IN (SELECT p FROM busiest)) AS hot_payments
+    FROM t GROUP BY ALL)
+SELECT *, hot_payments / payments AS hot_share FROM d"""
+PARTY_NAME_CHANGES_SQL = f"""{_with(RECORDS_CTE, ACTIVITY_CTE)},
+a AS (
+    SELECT party_id, party_name, tx_dt, lower(trim(regexp_replace(party_name, ' +', ' ', 'g'), ' ')) AS same,
+           row_number() OVER (PARTITION BY party_id ORDER BY tx_dt, party_name) AS k FROM activity),
+l AS (SELECT party_id, arg_max(same, k) AS last_same, arg_max(party_name, k) AS latest_name,
+             arg_min(party_name, k) AS earliest_name FROM a GROUP BY party_id),
+o AS (SELECT a.party_id, max(k) AS k FROM a JOIN l USING (party_id) WHERE same <> last_same GROUP BY a.party_id)
+SELECT party_id, earliest_name, latest_name, a.tx_dt AS changed_at
+FROM o JOIN l USING (party_id) JOIN a USING (party_id) WHERE a.k = o.k + 1"""
+SCREENING_LATENCY_SQL = f"""{_with(_hist('sticky'), SCREEN_CTE, STREAM_DECISIONS_CTE)}
+SELECT origin, part_no, position, tx_dt, publish_ts, epoch_us(publish_ts) - epoch_us(tx_dt) AS wait_us, denied, unknown, reason
+FROM sd"""
+PAYMENTS_LET_THROUGH_SQL = f"""{_with(_hist('sticky'), SCREEN_CTE)},
+b AS (SELECT * FROM hist WHERE NOT prev_blacklisted AND blacklisted),
+r AS (
+    SELECT a.*, b.prev_cnt, b.prev_max_cnt, b.max_limit, b.chg_limit,
+           row_number() OVER (PARTITION BY a.role, a.party_id ORDER BY a.tx_dt, a.origin, a.part_no, a.position) AS n
+    FROM activity a JOIN b ON b.role = a.role AND b.party_id = a.party_id AND b.window_start = date_trunc('day', a.tx_dt)),
+p AS (
+    SELECT role, party_id, min(n) AS n, arg_min(tx_dt, n) AS limit_dt FROM r
+    WHERE greatest(coalesce(prev_max_cnt, n), n) > max_limit OR (prev_cnt <> 0 AND CAST(n AS DOUBLE) / prev_cnt > chg_limit)
+    GROUP BY role, party_id)
+SELECT r.origin, r.part_no, r.position, r.role, r.party_id, r.tx_dt, p.limit_dt
+FROM r JOIN p ON p.role = r.role AND p.party_id = r.party_id AND r.n > p.n
+JOIN decided d ON d.origin = r.origin AND d.part_no = r.part_no AND d.position = r.position
+WHERE NOT d.denied"""
+
 # Query name -> SQL.
 ORACLE_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
@@ -632,4 +668,8 @@ ORACLE_SQL = {
     "payment_graph_components": PAYMENT_GRAPH_COMPONENTS_SQL,
     "denied_by_party": DENIED_BY_PARTY_SQL,
     "repeat_payments": REPEAT_PAYMENTS_SQL,
+    "hot_party_share": HOT_PARTY_SHARE_SQL,
+    "party_name_changes": PARTY_NAME_CHANGES_SQL,
+    "screening_latency": SCREENING_LATENCY_SQL,
+    "payments_let_through": PAYMENTS_LET_THROUGH_SQL,
 }

@@ -11,7 +11,8 @@ from ..config import PASSTHRU, SECONDS_PER_DAY, STICKY
 from ..functions.fields import plus_days, plus_seconds, utc_date
 from ..operators import activity, directory, ledger, parse, stats
 from ..operators.retention import apply_retention
-from ..session import new_attempt_id, new_run_dir
+from ..session import new_attempt_id, new_run_dir, read_written
+from ..streaming.ingest import LOG_SCHEMA
 from .inputs import Inputs
 from .store import StatsStore, new_run_id
 
@@ -97,6 +98,20 @@ def retention_view(spark: SparkSession, data_dir: str, as_of: datetime = RETENTI
     return apply_retention(files.unionByName(msgs), as_of).select(*parse.LOCATOR, "tx_dt", "expires_at")
 
 
+def write_payment_log(spark: SparkSession, data_dir: str, log_dir: str) -> DataFrame:
+    """Writes every valid payment of both sources to a new transaction log,
+    partitioned by tx_date, and returns the log."""
+    passthru(Inputs(spark, data_dir).tx).write.partitionBy("tx_date").parquet(log_dir)
+    return read_written(spark, log_dir, LOG_SCHEMA)
+
+
+def log_since(log: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+    """Logged payments of the UTC days from ``start`` to before ``end``; other
+    days' partitions are not read."""
+    days = F.col("tx_date") >= F.lit(start.date())
+    return log.where(days if end is None else days & (F.col("tx_date") < F.lit(end.date())))
+
+
 def run_daily_stats(
     spark: SparkSession,
     data_dir: str,
@@ -104,35 +119,34 @@ def run_daily_stats(
     policy: str = STICKY,
     now: datetime | None = None,
     commit: bool = True,
+    log: DataFrame | None = None,
 ) -> tuple[datetime, str]:
     """Advance the store by one window; returns (window start, run id).
 
     Steps: find the window from the ledger, count both roles in it, merge
     into the current stats, write the new state, the directory and the
     state changes to folders of this run, then append the ledger row.
-    ``commit=False`` stops before the ledger row, as a crash would.
+    ``commit=False`` stops before the ledger row, as a crash would. Payments
+    come from ``log``, of which only the window's day is read, or else from the
+    raw records.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
     start = ledger.next_window_start(store.ledger(), ledger.default_start(now))
     end = start + timedelta(days=1)
     run = new_run_id()
-    inp = Inputs(spark, data_dir)
+    tx = Inputs(spark, data_dir).tx if log is None else log_since(log, start, end)
     # One pass over the window's payments feeds both the counts and the
     # directory: its appearances (one day of data) are kept for the two uses.
-    appearances = activity.party_activity(activity.window_transactions(inp.tx, start, end)).persist()
+    appearances = activity.party_activity(activity.window_transactions(tx, start, end)).persist()
     try:
         counts = appearances.groupBy("role", "party_id").agg(F.count(F.lit(1)).alias("cnt"))
-        new_state = stats.merge_window(store.current_stats(), counts, policy, start=start)
-        new_state.write.parquet(store.stats_path(run))
+        current = store.current_stats()
+        one = counts.select("role", "party_id", F.lit(start).cast("timestamp").alias("window_start"), "cnt")
+        hist = stats.stats_history(one, current, policy)
+        stats.latest_states(hist, current).write.parquet(store.stats_path(run))
         store.ensure_timeline()
-        written = spark.read.parquet(store.stats_path(run))
-        store.append_timeline(
-            written.where(F.col("changed")).select(
-                "role", "party_id", F.lit(end).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted"
-            ),
-            run,
-        )
+        store.append_timeline(stats.flag_changes(hist), run)
         names = directory.party_directory(appearances)
         directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
     finally:
@@ -146,14 +160,15 @@ def run_daily_stats(
 def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Advance party statistics by one daily window and return the new state."""
     store_dir = store_dir or new_run_dir(spark, "daily_stats")
-    _, run = run_daily_stats(spark, data_dir, store_dir)
+    log = write_payment_log(spark, data_dir, f"{store_dir}/log-{new_attempt_id()}")
+    _, run = run_daily_stats(spark, data_dir, store_dir, log=log)
     return spark.read.parquet(StatsStore(spark, data_dir, store_dir).stats_path(run)).select(
         *stats.KEY, *stats.STATE_COLUMNS, "changed"
     )
 
 
 def run_catch_up(
-    spark: SparkSession, data_dir: str, store_dir: str, policy: str = STICKY
+    spark: SparkSession, data_dir: str, store_dir: str, policy: str = STICKY, log: DataFrame | None = None
 ) -> str | None:
     """Apply every ready window in order and commit each; returns the last run id.
 
@@ -163,13 +178,14 @@ def run_catch_up(
     window. The state after an earlier window is in the timeline. The ledger
     rows, one per window, are appended after everything else is written; a
     stop before that leaves the store at its last commit, and the next run
-    starts again from the first uncommitted window.
+    starts again from the first uncommitted window. Payments come from ``log``,
+    of which only the open days are read, or else from the raw records.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
-    inp = Inputs(spark, data_dir)
     origin = ledger.next_window_start(store.ledger(), ledger.default_start())
-    counts = activity.windowed_counts(inp.tx, origin, 1, since=origin, with_latest=True).persist()
+    tx = Inputs(spark, data_dir).tx if log is None else log_since(log, origin)
+    counts = activity.windowed_counts(tx, origin, 1, since=origin, with_latest=True).persist()
     try:
         latest = counts.agg(F.max("latest_tx_dt")).first()[0]
         if latest is None:
@@ -188,14 +204,8 @@ def run_catch_up(
             run = new_run_id()
             stats.latest_states(hist, current).write.parquet(store.stats_path(run))
             store.ensure_timeline()
-            store.append_timeline(
-                hist.where(F.col("step") != stats.FROZEN).select(
-                    "role", "party_id", plus_days(F.col("window_start"), 1).alias("valid_from"),
-                    F.lit(True).alias("known"), "blacklisted",
-                ),
-                run,
-            )
-            names = directory.party_directory(activity.party_activity(activity.window_transactions(inp.tx, origin, end)))
+            store.append_timeline(stats.flag_changes(hist), run)
+            names = directory.party_directory(activity.party_activity(activity.window_transactions(tx, origin, end)))
             directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
         finally:
             hist.unpersist()
@@ -219,7 +229,8 @@ def run_catch_up(
 def catch_up_windows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the daily statistics for every ready window; return the final state."""
     store_dir = store_dir or new_run_dir(spark, "catch_up")
-    commit = run_catch_up(spark, data_dir, store_dir)
+    log = write_payment_log(spark, data_dir, f"{store_dir}/log-{new_attempt_id()}")
+    commit = run_catch_up(spark, data_dir, store_dir, log=log)
     store = StatsStore(spark, data_dir, store_dir)
     if commit is None:
         cur = store.current_stats().withColumn("last_window_start", F.lit(None).cast("timestamp"))

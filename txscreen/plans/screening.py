@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import OVERWRITE, REASON_BOTH, REASON_FROM, REASON_TO, RECEIVER, RESET, SENDER, STICKY
-from ..operators import activity, directory, parse, reports, screening, stats
-from ..session import new_run_dir
+from ..operators import activity, directory, parse, reports, screening
+from ..session import new_run_dir, read_written
 from .inputs import Inputs
 
+SPLIT_SCHEMA = (
+    "origin string, part_no int, position bigint, decision string, tx_dt timestamp, from_party_id string, to_party_id string"
+)
+
 
 def _screen(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
@@ -55,38 +59,23 @@ def daily_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes approved and denied payments as two tables and returns both, labelled.
 
-    The decisions are computed once, kept for the two writes, and written to
-    ``<out>/approved`` and ``<out>/denied``.
+    One pass writes both, to ``<out>/decision=approved`` and ``<out>/decision=denied``.
     """
     out_dir = out_dir or new_run_dir(spark, "split_decisions")
-    labelled = screening.with_decision_label(screen_history(spark, data_dir)).persist()
-    try:
-        for decision in ("approved", "denied"):
-            labelled.where(F.col("decision") == decision).write.parquet(f"{out_dir}/{decision}")
-    finally:
-        labelled.unpersist()
-    approved = spark.read.parquet(f"{out_dir}/approved")
-    denied = spark.read.parquet(f"{out_dir}/denied")
-    return approved.unionByName(denied).select(
-        "origin", "part_no", "position", "decision", "tx_dt", "from_party_id", "to_party_id"
-    )
-
-
-def _latest_and_breaches(spark, data_dir):
-    inp = Inputs(spark, data_dir)
-    return inp.latest(STICKY), stats.first_breach(inp.history(STICKY)), inp
+    screening.with_decision_label(screen_history(spark, data_dir)).write.partitionBy("decision").parquet(out_dir)
+    return read_written(spark, out_dir, SPLIT_SCHEMA)
 
 
 def blacklist_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Up to n blacklisted senders and receivers after the latest window, with cause."""
-    latest, breaches, _ = _latest_and_breaches(spark, data_dir)
-    return reports.blacklist_report(latest, breaches, n)
+    inp = Inputs(spark, data_dir)
+    return reports.blacklist_report(inp.history(STICKY), inp.stored, n)
 
 
 def list_blacklisted(spark: SparkSession, data_dir: str, role: str = RECEIVER, n: int = 20) -> DataFrame:
     """Up to n blacklisted parties of one role after the latest window, with cause."""
-    latest, breaches, _ = _latest_and_breaches(spark, data_dir)
-    return reports.list_blacklisted(latest, breaches, role, n)
+    inp = Inputs(spark, data_dir)
+    return reports.list_blacklisted(inp.history(STICKY), inp.stored, role, n)
 
 
 def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,14 +105,7 @@ def daily_blacklist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("prev_blacklisted") & F.col("blacklisted")).alias("newly_flagged"),
         F.count_if(F.col("prev_blacklisted") & ~F.col("blacklisted")).alias("cleared"),
     )
-    days = ledger.all_windows(inp.tx, inp.origin)
-    grid = days.select("window_start", F.explode(F.array(F.lit(SENDER), F.lit(RECEIVER))).alias("role"))
-    return grid.join(changes, ["window_start", "role"], "left").select(
-        "window_start",
-        "role",
-        F.coalesce(F.col("newly_flagged"), F.lit(0)).cast("bigint").alias("newly_flagged"),
-        F.coalesce(F.col("cleared"), F.lit(0)).cast("bigint").alias("cleared"),
-    )
+    return ledger.fill_idle_windows(changes, inp.origin, (SENDER, RECEIVER), ("newly_flagged", "cleared"))
 
 
 def _first_window(inp: Inputs) -> DataFrame:

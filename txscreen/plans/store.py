@@ -7,8 +7,8 @@ Layout under ``store_dir``:
 * ``party/<id>/``   the party directory after that window;
 * ``timeline/``     append-only state changes (role, party_id, valid_from,
   known, blacklisted): the stored state with no start, then every row a
-  committed window created or updated, valid from the window's end. The
-  screening stream reads it in every micro-batch.
+  committed window created or whose flag it changed, valid from the window's
+  end. The screening stream reads it in every micro-batch.
 
 The stored tables under ``data_dir`` are the state before the store's first
 window. Every run takes a fresh id, reads the snapshot the latest finished
