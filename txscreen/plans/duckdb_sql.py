@@ -566,6 +566,15 @@ SELECT tx_dt, from_party_id, from_party_name, to_party_id, to_party_name, count(
        count(*) FILTER (WHERE topic) AS topic_copies, count(*) FILTER (WHERE NOT topic) AS file_copies
 FROM tagged GROUP BY ALL HAVING count(*) > 1"""
 
+PAYMENT_LOOPS_SQL = f"""{_with(RECORDS_CTE)}
+SELECT a.from_party_id AS party_a, a.to_party_id AS party_b, b.to_party_id AS party_c, min(c.tx_dt) AS first_closed
+FROM t a
+JOIN t b ON b.from_party_id = a.to_party_id AND b.tx_dt > a.tx_dt
+JOIN t c ON c.from_party_id = b.to_party_id AND c.to_party_id = a.from_party_id AND c.tx_dt > b.tx_dt
+WHERE a.from_party_id <> a.to_party_id AND b.from_party_id <> b.to_party_id AND a.from_party_id <> b.to_party_id
+  AND c.tx_dt <= a.tx_dt + INTERVAL 168 HOUR
+GROUP BY ALL"""
+
 HOT_PARTY_SHARE_SQL = f"""{_with(RECORDS_CTE)},
 busiest AS (
     SELECT p FROM (SELECT from_party_id AS p FROM t UNION ALL SELECT to_party_id FROM t WHERE to_party_id <> from_party_id)
@@ -668,6 +677,7 @@ ORACLE_SQL = {
     "payment_graph_components": PAYMENT_GRAPH_COMPONENTS_SQL,
     "denied_by_party": DENIED_BY_PARTY_SQL,
     "repeat_payments": REPEAT_PAYMENTS_SQL,
+    "payment_loops": PAYMENT_LOOPS_SQL,
     "hot_party_share": HOT_PARTY_SHARE_SQL,
     "party_name_changes": PARTY_NAME_CHANGES_SQL,
     "screening_latency": SCREENING_LATENCY_SQL,

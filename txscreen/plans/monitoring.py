@@ -3,18 +3,25 @@ payments arrive, and which parties or names deserve a second look."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RECEIVER, SENDER
 from ..functions.fields import utc_date, utc_day
 from ..functions.rules import acceleration_breach, volume_breach
-from ..operators import activity, parse, screening, stats
+from ..operators import activity, loops, parse, risk, screening, stats
 from ..session import new_run_dir, read_written
 from ..streaming import screen
 from .inputs import Inputs
 from .streams import run_screen_stream
 
+# The risk model learns from what happened before this moment and scores the windows from it on.
+RISK_SINCE = datetime(2025, 5, 10, tzinfo=timezone.utc)
+
+PAID_SCHEMA = "from_party_id string, to_party_id string, tx_dt timestamp"
 PARTY_DAY_SCHEMA = (
     "origin string, part_no int, position bigint, tx_dt timestamp, denied boolean, role string, party_id string, "
     "prev_cnt bigint, prev_max_cnt bigint, max_limit bigint, chg_limit double"
@@ -169,3 +176,26 @@ def payments_let_through(spark: SparkSession, data_dir: str, out_dir: str | None
     # Passed already by the payment before this one.
     tied = tied.where((F.col("_nth") > 1) & _breaks_a_rule(F.col("_before") + F.col("_nth") - 1)).drop("_nth")
     return later.unionByName(tied).where(~F.col("denied")).select(*parse.LOCATOR, *stats.KEY, "tx_dt", "limit_dt")
+
+
+def payment_loops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Money that returns to its sender through two other parties within a week:
+    each such trio, from the party that starts, with when its first loop closed."""
+    out_dir = out_dir or new_run_dir(spark, "payment_loops")
+    Inputs(spark, data_dir).tx.select("from_party_id", "to_party_id", "tx_dt").distinct().write.parquet(out_dir)
+    return loops.payment_loops(read_written(spark, out_dir, PAID_SCHEMA))
+
+
+def breach_risk(spark: SparkSession, data_dir: str, since: datetime = RISK_SINCE, out_dir: str | None = None) -> DataFrame:
+    """How likely each active, unflagged party is to be blacklisted in its next
+    active window, for the windows from ``since`` on. The model learns from
+    earlier windows only and is saved under ``out_dir``/model for later scoring."""
+    out_dir = out_dir or new_run_dir(spark, "breach_risk")
+    past = risk.with_past(Inputs(spark, data_dir).history())
+    past.write.parquet(f"{out_dir}/past")
+    rows = read_written(spark, f"{out_dir}/past", past.schema)
+    model = risk.learn(rows, since)
+    if model:
+        model.write().save(f"{out_dir}/model")
+        model = PipelineModel.load(f"{out_dir}/model")
+    return risk.score(rows.where(F.col("window_start") >= F.lit(since)), model)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -82,7 +83,7 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"cannot rename {source} to {target}")
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table that a job wrote, with its declared schema. It is empty when the
     job had no rows to write, or nothing to write them for."""
     empty = spark.createDataFrame([], schema)
