@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from txscreen.plans import activity, duckdb_sql, ingestion, jobs, monitoring, screening, statistics, streams
+from txscreen.plans import activity, duckdb_sql, ingestion, jobs, monitoring, replay, screening, statistics, streams
 
-MODULES = (activity, ingestion, jobs, monitoring, screening, statistics, streams)
+MODULES = (activity, ingestion, jobs, monitoring, replay, screening, statistics, streams)
 TABLES = ("payment_messages", "payment_files", "sender_stats", "receiver_stats", "batch_ledger", "outcome_counters")
 
 

@@ -286,3 +286,38 @@ def screen_as_of(tx: DataFrame, timeline: DataFrame) -> DataFrame:
         resolved.where(F.col("role") == RECEIVER),
         ("_day", "day"),
     )
+
+
+def state_since(timeline: DataFrame) -> DataFrame:
+    """(role, party_id, since) of a state timeline: the first moment each party
+    has a row in it. Under the sticky policy a flag, once set, stays, so this says
+    all there is to know about the rows that are flagged."""
+    early = F.lit(datetime(1, 1, 1)).cast("timestamp")
+    return timeline.groupBy("role", "party_id").agg(F.min(F.coalesce("valid_from", early)).alias("since"))
+
+
+def screen_by_list(tx: DataFrame, known: DataFrame, blacklist: DataFrame, at: str) -> DataFrame:
+    """Screen payments at the moment in their column ``at`` against a short
+    blacklist and the list of known parties, both (role, party_id, since).
+
+    The blacklist is small next to the parties, so Spark broadcasts it as long as
+    its size allows; the known parties are joined by id.
+    """
+    out = tx
+    for side, role in (("from", SENDER), ("to", RECEIVER)):
+        for name, parties in (("flagged", blacklist), ("known", known)):
+            since = parties.where(F.col("role") == role).select(
+                F.col("party_id").alias(f"{side}_party_id"), F.col("since").alias(f"_{side}_{name}")
+            )
+            out = out.join(since, f"{side}_party_id", "left")
+
+    def by_then(since: str):
+        return F.coalesce(F.col(since) <= F.col(at), F.lit(False))
+
+    from_bl, to_bl = by_then("_from_flagged"), by_then("_to_flagged")
+    return out.select(
+        *tx.columns,
+        (from_bl | to_bl).alias("denied"),
+        (~by_then("_from_known") | ~by_then("_to_known")).alias("unknown"),
+        decision_reason(from_bl, to_bl).alias("reason"),
+    )

@@ -131,14 +131,16 @@ def _step(policy: str, ml0: int, cl0: float) -> str:
     FROM (SELECT *, {step} AS step FROM (SELECT *, {upd_vol} AS upd_vol, {upd_acc} AS upd_acc FROM prev))"""
 
 
-def history_ctes(policy: str = "sticky", ml0: int = 30, cl0: float = 3.0, days: int = 1) -> str:
+def history_ctes(
+    policy: str = "sticky", ml0: int = 30, cl0: float = 3.0, days: int = 1, activity: str = ACTIVITY_CTE
+) -> str:
     """CTEs up to ``hist``: the state after every active window of every party."""
     width = days * 86400
     step = _step(policy, ml0, cl0)
     return f"""{RECORDS_CTE},
 {STORED_CTE},
 {ORIGIN_CTE},
-{ACTIVITY_CTE},
+{activity},
 wcounts AS (
     SELECT role, party_id, window_start, count(*) AS cnt FROM (
         SELECT a.role, a.party_id,
@@ -611,6 +613,31 @@ FROM r JOIN p ON p.role = r.role AND p.party_id = r.party_id AND r.n > p.n
 JOIN decided d ON d.origin = r.origin AND d.part_no = r.part_no AND d.position = r.position
 WHERE NOT d.denied"""
 
+# Appearances that the run at the end of their day could see.
+ON_TIME_ACTIVITY_CTE = """on_time AS (
+    SELECT tx_dt, from_party_id, to_party_id FROM msg_class
+    WHERE error IS NULL AND publish_ts < date_trunc('day', tx_dt) + INTERVAL 1 DAY
+    UNION ALL SELECT tx_dt, from_party_id, to_party_id FROM line_class WHERE error IS NULL),
+activity AS (
+    SELECT 'sender' AS role, from_party_id AS party_id, tx_dt FROM on_time
+    UNION ALL SELECT 'receiver', to_party_id, tx_dt FROM on_time)"""
+LIVE_REPLAY_SQL = f"""{_with(history_ctes(activity=ON_TIME_ACTIVITY_CTE))},
+states AS (
+    SELECT role, party_id, window_start + INTERVAL 1 DAY AS run_at, blacklisted FROM hist
+    UNION ALL SELECT role, party_id, TIMESTAMP '0001-01-01 00:00:00', blacklisted FROM stored),
+m AS (
+    SELECT msg_class.*, s.blacklisted AS s_bl, r.blacklisted AS r_bl
+    FROM msg_class
+    ASOF LEFT JOIN (FROM states WHERE role = 'sender') s ON s.party_id = from_party_id AND s.run_at <= publish_ts
+    ASOF LEFT JOIN (FROM states WHERE role = 'receiver') r ON r.party_id = to_party_id AND r.run_at <= publish_ts
+    WHERE error IS NULL)
+SELECT origin, part_no, position, publish_ts, coalesce(s_bl, false) OR coalesce(r_bl, false) AS denied,
+       s_bl IS NULL OR r_bl IS NULL AS unknown,
+       CASE WHEN s_bl AND r_bl THEN 'both parties are blacklisted' WHEN s_bl THEN 'from party is blacklisted'
+            WHEN r_bl THEN 'to party is blacklisted' ELSE 'neither party is blacklisted' END AS reason,
+       publish_ts >= date_trunc('day', tx_dt) + INTERVAL 1 DAY AS late
+FROM m"""
+
 # Query name -> SQL.
 ORACLE_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
@@ -678,6 +705,7 @@ ORACLE_SQL = {
     "denied_by_party": DENIED_BY_PARTY_SQL,
     "repeat_payments": REPEAT_PAYMENTS_SQL,
     "payment_loops": PAYMENT_LOOPS_SQL,
+    "live_replay": LIVE_REPLAY_SQL,
     "hot_party_share": HOT_PARTY_SHARE_SQL,
     "party_name_changes": PARTY_NAME_CHANGES_SQL,
     "screening_latency": SCREENING_LATENCY_SQL,

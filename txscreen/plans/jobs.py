@@ -22,6 +22,8 @@ LOG_COLUMNS = [
     "denied", "reason", "tx_date",
 ]
 
+LOADS_SCHEMA = "load string, attempt string"
+
 # Moment of the retention view query.
 RETENTION_AS_OF = datetime(2025, 6, 1, tzinfo=timezone.utc)
 # Screened rows expire this many seconds after they are written.
@@ -58,16 +60,25 @@ def load_files(files: DataFrame, log_dir: str, quarantine_dir: str) -> str:
         classified.where(F.col("error").isNotNull()).select(
             *parse.LOCATOR, F.col("text").alias("raw"), "error", load
         ).write.partitionBy("load").parquet(f"{quarantine_dir}/attempt={attempt}")
+        classified.select(load).distinct().coalesce(1).write.parquet(f"{log_dir}/_loads/attempt={attempt}")
     finally:
         classified.unpersist()
     return attempt
 
 
+def recorded_loads(spark: SparkSession, log_dir: str) -> DataFrame:
+    """(load, attempt): every finished load of every file."""
+    return read_written(spark, f"{log_dir}/_loads", LOADS_SCHEMA)
+
+
+def latest_loads(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("load").agg(F.max("attempt").alias("attempt"))
+
+
 def read_file_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The file-loaded log: for every loaded file, the rows of its latest load."""
-    log = spark.read.parquet(log_dir)
-    latest = log.select("load", "attempt").distinct().groupBy("load").agg(F.max("attempt").alias("attempt"))
-    return log.join(latest, ["load", "attempt"], "left_semi")
+    log = read_written(spark, log_dir, f"{LOG_SCHEMA}, {LOADS_SCHEMA}")
+    return log.join(latest_loads(recorded_loads(spark, log_dir)), ["load", "attempt"], "left_semi").select(*LOG_COLUMNS)
 
 
 def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,9 +86,7 @@ def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     out_dir = out_dir or new_run_dir(spark, "file_load")
     files = Inputs(spark, data_dir).files
     load_files(files, f"{out_dir}/log", f"{out_dir}/quarantine")
-    return read_file_log(spark, f"{out_dir}/log").select(
-        *LOG_COLUMNS[:-1], F.col("tx_date").cast("date").alias("tx_date")
-    )
+    return read_file_log(spark, f"{out_dir}/log")
 
 
 def retention_view(spark: SparkSession, data_dir: str, as_of: datetime = RETENTION_AS_OF) -> DataFrame:
@@ -168,7 +177,12 @@ def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def run_catch_up(
-    spark: SparkSession, data_dir: str, store_dir: str, policy: str = STICKY, log: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    policy: str = STICKY,
+    log: DataFrame | None = None,
+    until: datetime | None = None,
 ) -> str | None:
     """Apply every ready window in order and commit each; returns the last run id.
 
@@ -179,7 +193,8 @@ def run_catch_up(
     rows, one per window, are appended after everything else is written; a
     stop before that leaves the store at its last commit, and the next run
     starts again from the first uncommitted window. Payments come from ``log``,
-    of which only the open days are read, or else from the raw records.
+    of which only the open days are read, or else from the raw records. A window
+    is ready when it ended by ``until``, or else by the latest payment.
     """
     store = StatsStore(spark, data_dir, store_dir)
     started = datetime.now(timezone.utc)
@@ -187,7 +202,7 @@ def run_catch_up(
     tx = Inputs(spark, data_dir).tx if log is None else log_since(log, origin)
     counts = activity.windowed_counts(tx, origin, 1, since=origin, with_latest=True).persist()
     try:
-        latest = counts.agg(F.max("latest_tx_dt")).first()[0]
+        latest = until or counts.agg(F.max("latest_tx_dt")).first()[0]
         if latest is None:
             return store.latest_commit()
         # The ledger's next window follows all finished ones, so every day from

@@ -28,7 +28,7 @@ def _records(spark: SparkSession, data_dir: str):
     return source.read_record_table(spark, table_path(data_dir, MESSAGES))
 
 
-def _run(query) -> None:
+def wait_for(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -37,7 +37,7 @@ def _run(query) -> None:
 def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk-load stream: every valid record appended to the log, marked passthru."""
     out_dir = out_dir or new_run_dir(spark, "ingest_stream")
-    _run(
+    wait_for(
         ingest.start_ingest(
             _records(spark, data_dir), f"{out_dir}/log", f"{out_dir}/quarantine", f"{out_dir}/checkpoint", AVAILABLE_NOW
         )
@@ -59,7 +59,7 @@ def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     store = StatsStore(spark, data_dir, f"{out_dir}/store")
     run_catch_up(spark, data_dir, store.store_dir)
     store.ensure_timeline()
-    _run(
+    wait_for(
         screen.start_screen(
             _records(spark, data_dir),
             lambda s: StatsStore(s, data_dir, store.store_dir).committed_timeline(),
@@ -131,14 +131,14 @@ def counter_series(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def batch_message_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages received per topic partition, summed over the stream's micro-batches."""
     out_dir = out_dir or new_run_dir(spark, "batch_message_counts")
-    _run(counts.start_message_counts(_records(spark, data_dir), f"{out_dir}/counts", f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    wait_for(counts.start_message_counts(_records(spark, data_dir), f"{out_dir}/counts", f"{out_dir}/checkpoint", AVAILABLE_NOW))
     return counts.message_totals(read_written(spark, f"{out_dir}/counts", counts.COUNT_SCHEMA))
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily counts per role and party kept by the stream, for the days that have closed."""
     out_dir = out_dir or new_run_dir(spark, "stream_window_counts")
-    _run(day_counts.start_day_counts(_records(spark, data_dir), out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    wait_for(day_counts.start_day_counts(_records(spark, data_dir), out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
     return day_counts.closed_days(spark, out_dir)
 
 
@@ -146,5 +146,5 @@ def early_volume_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Alerts raised inside the stream when a daily count passes the party's limit."""
     out_dir = out_dir or new_run_dir(spark, "early_volume_alerts")
     stored = Inputs(spark, data_dir).stored
-    _run(day_counts.start_volume_alerts(_records(spark, data_dir), stored, out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    wait_for(day_counts.start_volume_alerts(_records(spark, data_dir), stored, out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
     return day_counts.current_alerts(spark, out_dir)

@@ -17,8 +17,11 @@ LOG_SCHEMA = (
 )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir: str) -> None:
+def ingest_batch(
+    batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir: str, keep: tuple[str, ...] = ()
+) -> None:
     """One micro-batch: valid rows to the log, invalid ones to the quarantine.
+    ``keep`` names columns of the record, such as publish_ts, to log as well.
 
     Each output is written once per batch id, so a replayed batch neither
     adds nor loses rows. Empty micro-batches write nothing.
@@ -30,8 +33,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir:
     )
     classified = classified.persist()
     try:
-        valid = parse.message_rows(classified, "batch_id").select(
+        valid = parse.message_rows(classified, *keep, "batch_id").select(
             *parse.TX_COLUMNS,
+            *keep,
             F.lit(False).alias("denied"),
             F.lit(PASSTHRU).alias("reason"),
             utc_date(F.col("tx_dt")).alias("tx_date"),
@@ -47,13 +51,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_dir: str, quarantine_dir:
 
 
 def start_ingest(
-    records: DataFrame, log_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    records: DataFrame,
+    log_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    keep: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Start the bulk-load stream; ``trigger`` as for DataStreamWriter.trigger
     (every 2 seconds by default)."""
     trigger = trigger or {"processingTime": "2 seconds"}
     return (
-        records.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, log_dir, quarantine_dir))
+        records.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, log_dir, quarantine_dir, keep))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()
