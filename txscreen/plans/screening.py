@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import OVERWRITE, REASON_BOTH, REASON_FROM, REASON_TO, RECEIVER, RESET, SENDER, STICKY
-from ..operators import activity, directory, parse, reports, screening
+from ..functions.fields import window_start
+from ..operators import activity, directory, parse, reports, screening, stats
 from ..session import new_run_dir, read_written
 from .inputs import Inputs
 
 SPLIT_SCHEMA = (
     "origin string, part_no int, position bigint, decision string, tx_dt timestamp, from_party_id string, to_party_id string"
 )
+PARTY_DAYS_SCHEMA = "role string, party_id string, party_name string, window_start timestamp, n bigint, tx_dt timestamp"
 
 
 def _screen(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
@@ -83,11 +85,22 @@ def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.party_profile(Inputs(spark, data_dir).latest(STICKY))
 
 
-def blacklisted_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parties blacklisted in either role after the latest window, with names."""
+def blacklisted_parties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parties blacklisted in either role after the latest window, with names.
+
+    Statistics and names both come from one stored table of the parties' days, so
+    the payments are read once.
+    """
+    out_dir = out_dir or new_run_dir(spark, "blacklisted_parties")
     inp = Inputs(spark, data_dir)
-    names = directory.party_directory(activity.party_activity(inp.tx))
-    return reports.blacklisted_parties(inp.latest(STICKY), names)
+    start = window_start(F.col("tx_dt"), int(inp.origin.timestamp()))
+    activity.party_activity(inp.tx).groupBy(*stats.KEY, "party_name", start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("tx_dt").alias("tx_dt")
+    ).write.parquet(out_dir)
+    days = read_written(spark, out_dir, PARTY_DAYS_SCHEMA)
+    since = days.where(F.col("window_start") >= F.lit(inp.origin))
+    history = stats.stats_history(since.groupBy(*stats.KEY, "window_start").agg(F.sum("n").alias("cnt")), inp.stored)
+    return reports.blacklisted_parties(stats.latest_states(history, inp.stored), directory.party_directory(days))
 
 
 def denied_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
