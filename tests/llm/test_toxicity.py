@@ -32,6 +32,21 @@ def test_held_out_grades(spark):
     assert all(0 <= r.severity <= 2 for r in got.values())
 
 
+def test_insults_are_found_by_their_stem_whatever_the_ending():
+    """Made-up insults: each ending occurs in few texts, the stem in all toxic ones."""
+    rng = random.Random(5)
+    endings = [a + b for a in "aeiouy" for b in "bcdfghklmnprstvwxz"]
+
+    def texts(n):
+        for i in range(n):
+            insults = [f"zörgl{rng.choice(endings)}" for _ in range(3 * (i % 5 == 0))]
+            yield int(i % 5 == 0), " ".join([prose(rng, rng.randint(20, 80)), *insults])
+
+    model = toxicity.fit(toxicity.severity_grades(count(texts(600))))
+    for toxic, text in texts(300):
+        assert (model.chances(toxicity.plain_words(text.encode()))[0] >= 0.5) == toxic, text
+
+
 def test_odd_rows_are_clean(spark, odd_dir, odd_rows):
     spark.createDataFrame([(None, 1), (3, None), (4, 0), (99, 1)], "doc_id bigint, toxic int").write.parquet(f"{odd_dir}/labels.parquet")
     rows = toxicity.toxicity_report(spark, odd_dir).collect()

@@ -1,7 +1,8 @@
 """Grades how toxic texts are.
 
-A cumulative-link model predicts ordered severity grades. One set of word
-weights gives a text its score; ordered thresholds cut the score into grades:
+A cumulative-link model predicts ordered severity grades. Words and word
+beginnings have weights, so that an insult counts whatever its ending. Their sum
+is a text's score, and ordered thresholds cut the score into grades:
 
     P(grade > k) = sigmoid(score - threshold[k])
 
@@ -14,7 +15,7 @@ every document in full.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +28,31 @@ from txscreen.sources.tables import read_table
 
 # Labelled documents the model is fitted on, those with the lowest id hashes.
 FIT_ROWS = 8_000
-# Words that enter the model, and in how many fitted documents each must occur.
+# Word parts that enter the model, and in how many fitted documents each must occur.
 VOCABULARY = 300
 LEAST_DOCUMENTS = 5
-# Standard errors by which a word's share must differ between grades. With tens
-# of thousands of words to choose from, smaller differences arise by chance.
+# Bytes of the word beginnings that can enter the model.
+BEGINNINGS = range(4, 13)
+# Standard errors by which a part's share must differ between grades. With many
+# thousands of parts to choose from, smaller differences arise by chance.
 LEAST_STRENGTH = 6.0
 
 
+def word_parts(word: bytes) -> list[bytes]:
+    """The word, marked by a space as whole, and its beginnings."""
+    return [word + b" ", *(word[:n] for n in BEGINNINGS if n <= len(word))]
+
+
+def count_parts(words: Counter, wanted: Container[bytes]) -> Counter:
+    """How often the wanted parts occur in the counted words."""
+    found = Counter()
+    for word, n in words.items():
+        for part in word_parts(word):
+            if part in wanted:
+                found[part] += n
+    return found
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     weights: dict[bytes, float]
@@ -42,27 +60,29 @@ class SeverityModel:
 
     def chances(self, words: list[bytes]) -> list[float]:
         """P(grade > k) for each threshold k."""
-        score = sum(self.weights[w] * np.log1p(n) for w, n in Counter(w for w in words if w in self.weights).items())
+        score = sum(self.weights[p] * np.log1p(n) for p, n in count_parts(Counter(words), self.weights).items())
         return [float(1 / (1 + np.exp(np.clip(t - score, -50, 50)))) for t in self.thresholds]
 
 
-def _telling_words(rows: list[tuple[int, Counter]], size: int) -> list[bytes]:
-    """The words whose share of documents differs most between grade 0 and the
-    grades above, in standard errors."""
+def _telling_parts(rows: list[tuple[int, Counter]], size: int) -> list[bytes]:
+    """The word parts whose share of documents differs most between grade 0 and
+    the grades above, in standard errors. Of beginnings of each other that occur
+    in equally many documents, only the shortest is taken."""
     toxic = sum(grade > 0 for grade, _ in rows)
     clean = len(rows) - toxic
     inside, outside = Counter(), Counter()
     for grade, words in rows:
-        (inside if grade else outside).update(words.keys())
+        (inside if grade else outside).update({part for word in words for part in word_parts(word)})
     strength = {}
-    for word in inside.keys() | outside.keys():
-        a, b = inside[word], outside[word]
-        if a + b >= LEAST_DOCUMENTS:
+    for part in inside.keys() | outside.keys():
+        a, b = inside[part], outside[part]
+        shorter = part[:-1]
+        if a + b >= LEAST_DOCUMENTS and (a, b) != (inside.get(shorter), outside.get(shorter, 0)):
             share = (a + b) / len(rows)
             error = (share * (1 - share) * (1 / max(toxic, 1) + 1 / max(clean, 1))) ** 0.5
-            strength[word] = abs(a / max(toxic, 1) - b / max(clean, 1)) / max(error, 1e-9)
-    telling = [w for w in strength if strength[w] >= LEAST_STRENGTH]
-    return sorted(telling, key=lambda w: (-strength[w], w))[:size]
+            strength[part] = abs(a / max(toxic, 1) - b / max(clean, 1)) / max(error, 1e-9)
+    telling = [p for p in strength if strength[p] >= LEAST_STRENGTH]
+    return sorted(telling, key=lambda p: (-strength[p], p))[:size]
 
 
 def fit(rows: list[tuple[int, Counter]], vocabulary: int = VOCABULARY, rounds: int = 600, decay: float = 1e-4) -> SeverityModel:
@@ -73,19 +93,18 @@ def fit(rows: list[tuple[int, Counter]], vocabulary: int = VOCABULARY, rounds: i
     grades = np.array([g for g, _ in rows], dtype=int)
     if len(set(grades.tolist())) < 2:
         return SeverityModel({}, (50.0,))
-    words = _telling_words(rows, vocabulary)
-    place = {w: i for i, w in enumerate(words)}
-    x = np.zeros((len(rows), len(words)), dtype=np.float32)
+    parts = _telling_parts(rows, vocabulary)
+    place = {p: i for i, p in enumerate(parts)}
+    x = np.zeros((len(rows), len(parts)), dtype=np.float32)
     for i, (_, counts) in enumerate(rows):
-        for word, n in counts.items():
-            if word in place:
-                x[i, place[word]] = np.log1p(n)
+        for part, n in count_parts(counts, place).items():
+            x[i, place[part]] = np.log1p(n)
     top = int(grades.max())
     above = (grades[:, None] > np.arange(top)[None, :]).astype(float)
-    params = np.concatenate([np.zeros(len(words)), [1.0], np.zeros(top - 1)])
+    params = np.concatenate([np.zeros(len(parts)), [1.0], np.zeros(top - 1)])
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, rounds + 1):
-        w, first, gaps = params[: len(words)], params[len(words)], np.exp(params[len(words) + 1 :])
+        w, first, gaps = params[: len(parts)], params[len(parts)], np.exp(params[len(parts) + 1 :])
         thresholds = first + np.concatenate([[0.0], np.cumsum(gaps)])
         miss = 1 / (1 + np.exp(np.clip(thresholds[None, :] - (x @ w)[:, None], -50, 50))) - above
         down = -miss.mean(axis=0)
@@ -97,9 +116,9 @@ def fit(rows: list[tuple[int, Counter]], vocabulary: int = VOCABULARY, rounds: i
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         params = params - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    gaps = np.exp(params[len(words) + 1 :])
-    thresholds = params[len(words)] + np.concatenate([[0.0], np.cumsum(gaps)])
-    return SeverityModel(dict(zip(words, map(float, params), strict=False)), tuple(map(float, thresholds)))
+    gaps = np.exp(params[len(parts) + 1 :])
+    thresholds = params[len(parts)] + np.concatenate([[0.0], np.cumsum(gaps)])
+    return SeverityModel(dict(zip(parts, map(float, params), strict=False)), tuple(map(float, thresholds)))
 
 
 def grade_documents(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
@@ -144,11 +163,11 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, limit: int = FIT_ROWS) ->
     return [(r.toxic, Counter(dict(zip(map(bytes, r.words), r.counts, strict=True)))) for r in counted.toLocalIterator()]
 
 
-def severity_grades(rows: list[tuple[int, Counter]], telling: int = 20) -> list[tuple[int, Counter]]:
+def severity_grades(rows: list[tuple[int, Counter]], telling: int = VOCABULARY) -> list[tuple[int, Counter]]:
     """Turns yes/no labels into grades 0, 1 and 2: toxic documents with more
     than the usual number of telling words are severe."""
-    words = set(_telling_words(rows, telling))
-    amount = [sum(n for w, n in counts.items() if w in words) / max(1, sum(counts.values())) for _, counts in rows]
+    parts = set(_telling_parts(rows, telling))
+    amount = [sum(n for w, n in counts.items() if not parts.isdisjoint(word_parts(w))) for _, counts in rows]
     toxic = sorted(a for a, (label, _) in zip(amount, rows, strict=True) if label)
     middle = toxic[len(toxic) // 2] if toxic else 0
     return [((1 + (a > middle)) if label else 0, counts) for a, (label, counts) in zip(amount, rows, strict=True)]
