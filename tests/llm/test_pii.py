@@ -47,6 +47,19 @@ def test_masking_changes_only_the_spans(spark, odd_dir):
     assert pii.mask_documents(clean).exceptAll(clean).count() == 0
 
 
+def test_an_iban_ends_where_its_country_says():
+    # Example numbers, not real accounts.
+    german, british, norwegian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    for first in (german, british, norwegian):
+        for after in ("BIC COBADEFFXXX", "4711", "X", german, british, "IBAN " + norwegian, "and more"):
+            text = f"pay {first} {after}"
+            spans = [text[start:stop] for kind, start, stop, _ in pii.find_spans(text) if kind == "iban"]
+            assert spans == [first, *(i for i in (german, british, norwegian) if after.endswith(i))], text
+    beside_code = f"to SE22 {german} BIC COBADEFFXXX"
+    assert pii.mask(beside_code, pii.find_spans(beside_code)) == "to SE22 [iban] BIC COBADEFFXXX"
+    assert not [s for s in pii.find_spans(f"{german}0 {german[:-1]} ZZ{german[2:]}") if s[0] == "iban"]
+
+
 def test_context_changes_the_score():
     score = lambda text: pii.find_spans(text)[0][3]
     assert score("host 10.0.0.1") > score("see 10.0.0.1") > score("version 10.0.0.1")

@@ -41,7 +41,33 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an IBAN by its country code, with those of countries that use IBANs without being registered.
+_IBAN_LENGTHS = {
+    code: length
+    for length, codes in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO EG GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for code in codes.split()
+}
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(_IBAN_LENGTHS.values())}
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -69,6 +95,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             end = m.end()
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Takes as many characters as the country's IBANs have, whatever follows after a space."""
+    end = 0
+    for m in _IBAN_START.finditer(text):
+        length = _IBAN_LENGTHS.get(m[1])
+        rest = length and m.start() >= end and _IBAN_REST[length].match(text, m.end())
+        if rest and mod97(text[m.start() : rest.end()]):
+            end = rest.end()
+            yield m.start(), end
+
+
 def _in_byte(number: str) -> bool:
     number = number.lstrip("0")
     return len(number) <= 3 and int(number or 0) <= 255
@@ -86,9 +123,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     if "+" in text:
         found += [(PHONE, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m)) <= 15]
     scored = [(kind, start, stop, _score(text, kind, start)) for kind, start, stop in found]
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]) and (score := _score(text, IBAN, m.start())) >= LEAST_SCORE:
-            scored.append((IBAN, *m.span(), score))
+    for start, stop in _ibans(text):
+        if (score := _score(text, IBAN, start)) >= LEAST_SCORE:
+            scored.append((IBAN, start, stop, score))
     return scored
 
 
