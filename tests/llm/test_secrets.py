@@ -38,6 +38,21 @@ def test_base_spans_equal_the_patterns_and_formats_are_learned(spark, scratch):
         assert r.n_format == (r.doc_id == hidden), texts[r.doc_id]
 
 
+def test_more_unnamed_credentials_than_words(spark):
+    """Credentials invented for the test: one text lists thousands, and a second text repeats most of the list."""
+    rng = random.Random(4)
+    code = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(18))
+    keys = [code() for _ in range(3000)]
+    named = [f"the password={code()} is old" for _ in range(60)]
+    words = [f"{w} uncommonlylongwords and interrelationships{w} or andothersofthatkind" for w in "abcdefgh"]
+    texts = [*named, *words, "\n".join(keys), "see\n" + "\n".join(keys[5:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.row.doc_id: sum(s.kind == "format" for s in r.secrets) for r in secrets.find_secrets(docs).collect()}
+    # Plain numbers are no credentials.
+    listed = [sum(not key.isdigit() for key in part) for part in (keys, keys[5:])]
+    assert [found[i] for i in range(len(texts))] == [0] * (len(named) + len(words)) + listed
+
+
 def test_automaton_prefers_unseen_strings_of_its_format():
     rng = random.Random(1)
     key = lambda: "KEY-" + "".join(rng.choice("0123456789") for _ in range(12))

@@ -6,6 +6,10 @@ automaton for each kind learns how such credentials are written, and another
 learns ordinary long words. Every other long string is then scored by how much
 likelier its format is under a credential automaton than under that of words,
 which also finds credentials without a tell-tale name in front of them.
+
+Those credentials are among the other long strings too, and may outnumber the
+words. So words are learned from strings that several texts use in different
+places, and then from the first few of each text that look like words.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ WORD = "word"
 
 # Distinct examples of each kind that the automata learn from.
 EXAMPLES = 500
+# Characters of an example. A few hundred show a format; the likelihood later covers whole strings.
+EXAMPLE_CHARS = 200
+# Characters before a string that tell its places apart. Copies of a passage are one place.
+PLACE_CHARS = 20
+# Strings of one text that count as words by their look alone.
+LOOKS_PER_TEXT = 10
 # How much likelier per character, in nats, a string must be as a credential.
 MARGIN = 0.5
 
@@ -36,6 +46,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
+# Keys drawn at random hardly ever hold lower-case letters only.
+_LOOKS = re.compile(r"[A-Za-z][a-z]+")
+
+_WORD = "struct<value:string, place:string, looks:boolean>"
 _SPAN = "struct<kind:string, start:int, stop:int, value:string>"
 _SCORED = "struct<kind:string, start:int, stop:int, score:double>"
 
@@ -63,37 +77,57 @@ def long_strings(text: str, known: list[tuple[str, int, int, str]]) -> list[tupl
     return found
 
 
+def possible_words(text: str, others: list[tuple[str, int, int, str]]) -> list[tuple[str, str, bool]]:
+    """(string, place, looks like a word) of each distinct long string, where it first stands."""
+    found, looks = {}, 0
+    for _, start, _, value in others:
+        value = value[:EXAMPLE_CHARS]
+        if value not in found:
+            like = looks < LOOKS_PER_TEXT and _LOOKS.fullmatch(value) is not None
+            looks += like
+            found[value] = (value, text[max(0, start - PLACE_CHARS) : start], like)
+    return list(found.values())
+
+
 def _extract(docs: DataFrame, text_col: str) -> DataFrame:
-    """Each row with its known secrets and its other long strings."""
+    """Each row with its known secrets, its other long strings and the possible words among those."""
     names = ("kind", "start", "stop", "value")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, others = [], []
+            known, others, words = [], [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 spans = known_secrets(text)
                 known.append([dict(zip(names, s, strict=True)) for s in spans])
-                others.append([dict(zip(names, s, strict=True)) for s in long_strings(text, spans)])
+                rest = long_strings(text, spans)
+                others.append([dict(zip(names, s, strict=True)) for s in rest])
+                words.append([dict(zip(("value", "place", "looks"), w, strict=True)) for w in possible_words(text, rest)])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("value", pa.string())]))
-            columns = [batch.column("row"), pa.array(known, kind), pa.array(others, kind)]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "known", "others"])
+            word = pa.list_(pa.struct([("value", pa.string()), ("place", pa.string()), ("looks", pa.bool_())]))
+            columns = [batch.column("row"), pa.array(known, kind), pa.array(others, kind), pa.array(words, word)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "known", "others", "words"])
 
     rest = F.struct(*[F.col(c) for c in docs.columns if c != text_col] or [F.lit(None).cast("string").alias("none")])
     rows = docs.select(rest.alias("row"), F.col(text_col).alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(extract, f"row {row_type}, known array<{_SPAN}>, others array<{_SPAN}>")
+    return rows.mapInArrow(extract, f"row {row_type}, known array<{_SPAN}>, others array<{_SPAN}>, words array<{_WORD}>")
 
 
 def learn_formats(found: DataFrame, examples: int = EXAMPLES) -> dict[str, Automaton]:
-    """One automaton for each kind, from its ``examples`` distinct strings with the lowest hashes."""
-    spans = found.select(F.explode(F.concat("known", "others")).alias("s")).select("s.kind", "s.value").distinct()
+    """One automaton for each kind, from its ``examples`` distinct strings with
+    the lowest hashes. Words that stand in several places come first."""
+    spans = found.select(F.explode("known").alias("s")).select("s.kind", "s.value").distinct()
+    words = found.select(F.explode("words").alias("w")).groupBy("w.value").agg(
+        (F.min("w.place") < F.max("w.place")).alias("several"), F.max("w.looks").alias("looks")
+    )
+    chosen = {kind: spans.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value") for kind in (ASSIGN, ACCESS, HEX)}
+    chosen[WORD] = words.where("several or looks").orderBy(F.desc("several"), F.xxhash64("value"), "value")
     automata = {}
-    for kind in (ASSIGN, ACCESS, HEX, WORD):
-        rows = spans.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
+    for kind, strings in chosen.items():
+        rows = strings.limit(examples).collect()
         if rows:
-            # A few hundred characters show a format; the likelihood later covers whole strings.
-            automata[kind] = Automaton(r.value[:200] for r in rows)
+            automata[kind] = Automaton(r.value[:EXAMPLE_CHARS] for r in rows)
     return automata
 
 
