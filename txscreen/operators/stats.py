@@ -399,6 +399,27 @@ def flag_changes(history: DataFrame, window_days: int = 1) -> DataFrame:
     )
 
 
+def as_timeline(stored: DataFrame) -> DataFrame:
+    """Stored rows as state changes without a start."""
+    return stored.select(*KEY, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), "blacklisted")
+
+
+def corrected_history(
+    recounted: DataFrame, live: DataFrame, stored: DataFrame, policy: str = STICKY, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """History of some parties after payments were added to windows that had run.
+
+    recounted: (role, party_id, window_start, cnt), for every such party all its
+    windows from the first one with added payments on. live: the history so far,
+    stored: the state before it. Each party goes on from its state before its first
+    recounted window; other parties are not computed again.
+    """
+    since = recounted.groupBy(*KEY).agg(F.min("window_start").alias("_since"))
+    earlier = live.join(since, KEY).where(F.col("window_start") < F.col("_since")).drop("_since")
+    before = latest_states(earlier, stored.join(since, KEY, "left_semi"))
+    return stats_history(recounted, before, policy, limits)
+
+
 def first_breach(history: DataFrame) -> DataFrame:
     """Windows in which a party goes from absent or unflagged to blacklisted.
 

@@ -154,6 +154,7 @@ def run_daily_stats(
         one = counts.select("role", "party_id", F.lit(start).cast("timestamp").alias("window_start"), "cnt")
         hist = stats.stats_history(one, current, policy)
         stats.latest_states(hist, current).write.parquet(store.stats_path(run))
+        store.append_history(hist, run)
         store.ensure_timeline()
         store.append_timeline(stats.flag_changes(hist), run)
         names = directory.party_directory(appearances)
@@ -218,6 +219,7 @@ def run_catch_up(
         try:
             run = new_run_id()
             stats.latest_states(hist, current).write.parquet(store.stats_path(run))
+            store.append_history(hist, run)
             store.ensure_timeline()
             store.append_timeline(stats.flag_changes(hist), run)
             names = directory.party_directory(activity.party_activity(activity.window_transactions(tx, origin, end)))

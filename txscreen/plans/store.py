@@ -5,10 +5,15 @@ Layout under ``store_dir``:
 * ``ledger/``       appended ledger rows of this store (Parquet);
 * ``stats/<id>/``   the full stats state after the window of ledger row id;
 * ``party/<id>/``   the party directory after that window;
+* ``history/``      what each run made of every party and window (Parquet,
+  by run). With the nearest ``stats/`` snapshot it gives the state after any
+  window, also of those that one run committed together;
 * ``timeline/``     append-only state changes (role, party_id, valid_from,
   known, blacklisted): the stored state with no start, then every row a
   committed window created or whose flag it changed, valid from the window's
-  end. The screening stream reads it in every micro-batch.
+  end. The screening stream reads it in every micro-batch;
+* ``restated/``     the same for parties whose flags a correction changed: all
+  their changes again, which replace the earlier ones.
 
 The stored tables under ``data_dir`` are the state before the store's first
 window. Every run takes a fresh id, reads the snapshot the latest finished
@@ -23,13 +28,14 @@ is kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import stats
-from ..session import path_exists
+from ..session import path_exists, read_written
 from ..sources import tables
 
 # Timeline partition of the stored state, which needs no ledger row.
@@ -64,25 +70,81 @@ class StatsStore:
         """The given ledger plus this store's rows."""
         return tables.read_ledger(self.spark, self.data_dir).unionByName(self.store_ledger())
 
+    def finished_runs(self) -> DataFrame:
+        """(commit, at): this store's finished ledger rows and when they finished."""
+        done = self.store_ledger().where(F.col("process_end_dt").isNotNull())
+        return done.select(F.col("id").alias("commit"), F.col("process_end_dt").alias("at"))
+
     def latest_commit(self) -> str | None:
-        """Id of this store's latest finished ledger row, if any."""
+        """Id of this store's latest finished ledger row, if any. A correction
+        covers windows again and counts from when it finished."""
         row = (
             self.store_ledger()
             .where(F.col("process_end_dt").isNotNull())
-            .orderBy(F.col("batch_end_dt").desc(), F.col("id"))
+            .orderBy(F.col("batch_end_dt").desc(), F.col("process_end_dt").desc(), F.col("batch_start_dt"), F.col("id"))
             .select("id")
             .first()
         )
         return row["id"] if row else None
 
+    def stored_stats(self) -> DataFrame:
+        """The state before this store's first window."""
+        return stats.stored_stats(
+            tables.read_sender_stats(self.spark, self.data_dir),
+            tables.read_receiver_stats(self.spark, self.data_dir),
+        )
+
     def current_stats(self) -> DataFrame:
         commit = self.latest_commit()
-        if commit is None:
-            return stats.stored_stats(
-                tables.read_sender_stats(self.spark, self.data_dir),
-                tables.read_receiver_stats(self.spark, self.data_dir),
-            )
-        return self.spark.read.parquet(f"{self.store_dir}/stats/{commit}")
+        return self.stored_stats() if commit is None else self.spark.read.parquet(self.stats_path(commit))
+
+    HISTORY_COLUMNS = [*stats.HISTORY_COLUMNS, "step", "prev_exists", "prev_blacklisted"]
+    HISTORY_SCHEMA = (
+        "role string, party_id string, window_start timestamp, cnt bigint, last_cnt bigint, max_cnt bigint, max_limit bigint, "
+        "chg_limit double, blacklisted boolean, step string, prev_exists boolean, prev_blacklisted boolean, commit string"
+    )
+
+    def append_history(self, hist: DataFrame, commit: str) -> None:
+        """What one run made of every party and window; it counts once committed."""
+        hist.select(*self.HISTORY_COLUMNS).write.parquet(f"{self.store_dir}/history/commit={commit}")
+
+    def committed_history(self, by: datetime | None = None) -> DataFrame:
+        """One row per role, party and committed window, as the latest run has it;
+        with ``by``, as it was known at that moment."""
+        runs = self.finished_runs()
+        if by is not None:
+            runs = runs.where(F.col("at") <= F.lit(by))
+        rows = read_written(self.spark, f"{self.store_dir}/history", self.HISTORY_SCHEMA).join(runs, "commit")
+        rest = [c for c in self.HISTORY_COLUMNS if c not in (*stats.KEY, "window_start")]
+        return (
+            rows.groupBy(*stats.KEY, "window_start")
+            .agg(F.max_by(F.struct(*rest), "at").alias("_row"))
+            .select(*stats.KEY, "window_start", "_row.*")
+        )
+
+    def state_after(self, commit: str) -> DataFrame:
+        """The state that the ledger row ``commit`` stands for, as it was known then.
+
+        A run that committed several windows stored one snapshot, after the last of
+        them. The others start from the nearest earlier snapshot and apply the
+        history since. The driver looks at no more than one row per window."""
+        done = self.store_ledger().where(F.col("process_end_dt").isNotNull())
+        row = done.where(F.col("id") == commit).first()
+        if row is None:
+            raise ValueError(f"no finished run {commit!r}")
+        earlier = done.where(
+            (F.col("batch_end_dt") <= F.lit(row["batch_end_dt"])) & (F.col("process_end_dt") <= F.lit(row["process_end_dt"]))
+        )
+        base, since = self.stored_stats(), None
+        newest_first = earlier.orderBy((F.col("id") == commit).desc(), F.col("batch_end_dt").desc(), F.col("process_end_dt").desc())
+        for r in newest_first.select("id", "batch_end_dt").collect():
+            if path_exists(self.spark, self.stats_path(r["id"])):
+                base, since = self.spark.read.parquet(self.stats_path(r["id"])), r["batch_end_dt"]
+                break
+        steps = self.committed_history(row["process_end_dt"]).where(F.col("window_start") < F.lit(row["batch_end_dt"]))
+        if since is not None:
+            steps = steps.where(F.col("window_start") >= F.lit(since))
+        return stats.latest_states(steps, base).select(*stats.KEY, *stats.STATE_COLUMNS, "last_window_start")
 
     def current_directory(self) -> DataFrame:
         commit = self.latest_commit()
@@ -105,26 +167,34 @@ class StatsStore:
         seed = f"{self.timeline_path()}/commit={STORED_COMMIT}"
         if path_exists(self.spark, f"{seed}/_SUCCESS"):
             return
-        base = stats.stored_stats(
-            tables.read_sender_stats(self.spark, self.data_dir),
-            tables.read_receiver_stats(self.spark, self.data_dir),
-        ).select(
-            "role", "party_id", F.lit(None).cast("timestamp").alias("valid_from"),
-            F.lit(True).alias("known"), "blacklisted",
-        )
-        base.write.mode("append").parquet(seed)
+        stats.as_timeline(self.stored_stats()).write.mode("append").parquet(seed)
 
     def append_timeline(self, changes: DataFrame, commit: str) -> None:
         """Write one run's state changes under its own id; they count once
         the run's ledger row is committed."""
         changes.write.parquet(f"{self.timeline_path()}/commit={commit}")
 
+    def restate(self, changes: DataFrame, commit: str) -> None:
+        """Write all state changes of parties that a correction changed."""
+        changes.write.parquet(f"{self.store_dir}/restated/commit={commit}")
+
+    def restated_parties(self) -> DataFrame:
+        """(role, party_id, at): parties whose flags a correction changed, and when it last did."""
+        rows = read_written(self.spark, f"{self.store_dir}/restated", self.TIMELINE_SCHEMA)
+        return rows.join(self.finished_runs(), "commit").groupBy(*stats.KEY).agg(F.max("at").alias("at"))
+
     def committed_timeline(self) -> DataFrame:
         """The timeline rows of the stored state and of committed runs."""
         rows = self.spark.read.schema(self.TIMELINE_SCHEMA).parquet(self.timeline_path())
-        done = self.store_ledger().where(F.col("process_end_dt").isNotNull()).select(F.col("id").alias("commit"))
-        seed = self.spark.createDataFrame([(STORED_COMMIT,)], "commit string")
-        return rows.join(done.unionByName(seed), "commit", "left_semi").drop("commit")
+        done = self.finished_runs()
+        seed = self.spark.createDataFrame([(STORED_COMMIT, datetime(1970, 1, 1))], "commit string, at timestamp")
+        if not path_exists(self.spark, f"{self.store_dir}/restated"):
+            return rows.join(done.unionByName(seed), "commit", "left_semi").drop("commit")
+        again = read_written(self.spark, f"{self.store_dir}/restated", self.TIMELINE_SCHEMA)
+        since = self.restated_parties().withColumnRenamed("at", "_since")
+        timed = rows.join(done.unionByName(seed), "commit").unionByName(again.join(done, "commit"))
+        valid = F.col("_since").isNull() | (F.col("at") >= F.col("_since"))
+        return timed.join(since, stats.KEY, "left").where(valid).drop("commit", "at", "_since")
 
     def append_ledger(self, rows: DataFrame) -> None:
         """The commit: appended only after every data write of the run."""
