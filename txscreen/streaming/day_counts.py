@@ -4,7 +4,8 @@ Topic partitions lag behind each other, so a micro-batch may bring rows older
 than those of earlier ones. Nothing is therefore ever closed for good: each
 micro-batch stores what its own rows add, once, under its batch id, and the
 result is the sum over all batches. A day shows once the topic has passed its
-end, and a late partition corrects it.
+end, and a late partition corrects it. Old results are merged in tiers, so a
+micro-batch costs the same however long the stream has run.
 
 The rows of a party are counted with partial aggregates and ranked with a group
 limit before the shuffle, so a hot party is not held in one task.
@@ -20,7 +21,8 @@ from ..config import DEFAULT_LIMITS
 from ..functions.fields import plus_seconds, utc_date, utc_day
 from ..operators import parse
 from ..session import read_written
-from .sinks import write_batch_once
+from .sinks import batch_path, write_batch_once
+from .tiers import read_tiers, store_batch
 
 # A day closes this long after its end.
 CLOSE_DELAY = 3600
@@ -28,10 +30,10 @@ CLOSE_DELAY = 3600
 DAY = ("role", "party_id", "window_start")
 ARRIVAL = ("publish_ts", "part_no", "msg_offset")
 _DAY_SCHEMA = "role string, party_id string, window_start timestamp"
-COUNT_SCHEMA = f"{_DAY_SCHEMA}, cnt bigint, batch_id bigint"
-CLOCK_SCHEMA = "latest timestamp, batch_id bigint"
-EARLIEST_SCHEMA = f"{_DAY_SCHEMA}, max_limit bigint, publish_ts timestamp, part_no int, msg_offset bigint, day date, batch_id bigint"
-ALERT_SCHEMA = f"{_DAY_SCHEMA}, alert_ts timestamp, part_no int, msg_offset bigint, batch_id bigint"
+COUNT_SCHEMA = f"{_DAY_SCHEMA}, cnt bigint"
+CLOCK_SCHEMA = "latest timestamp"
+EARLIEST_SCHEMA = f"{_DAY_SCHEMA}, max_limit bigint, publish_ts timestamp, part_no int, msg_offset bigint, day date"
+ALERT_SCHEMA = f"{_DAY_SCHEMA}, alert_ts timestamp, part_no int, msg_offset bigint"
 
 
 def appearances(records: DataFrame) -> DataFrame:
@@ -55,19 +57,27 @@ def _close(day_start: Column, delay: int = CLOSE_DELAY) -> Column:
     return plus_seconds(day_start, 86400 + delay)
 
 
+def _sum_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*DAY).agg(F.sum("cnt").alias("cnt"))
+
+
+def _latest(clock: DataFrame) -> DataFrame:
+    return clock.agg(F.max("latest").alias("latest"))
+
+
 def count_days(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store one micro-batch's counts per role, party and day, and its latest
     publish time. Rows published after their day closed are left out."""
     in_time = appearances(batch).where(F.col("publish_ts") < _close(F.col("window_start")))
-    write_batch_once(in_time.groupBy(*DAY).agg(F.count(F.lit(1)).alias("cnt")), f"{out_dir}/counts", batch_id)
-    write_batch_once(batch.agg(F.max("publish_ts").alias("latest")), f"{out_dir}/clock", batch_id)
+    store_batch(in_time.groupBy(*DAY).agg(F.count(F.lit(1)).alias("cnt")), f"{out_dir}/counts", batch_id, COUNT_SCHEMA, _sum_days)
+    store_batch(_latest(batch.select(F.col("publish_ts").alias("latest"))), f"{out_dir}/clock", batch_id, CLOCK_SCHEMA, _latest)
 
 
 def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """(role, party_id, window_start, cnt) of every day the topic has passed."""
-    clock = read_written(spark, f"{out_dir}/clock", CLOCK_SCHEMA).agg(F.max("latest")).first()[0]
-    counts = read_written(spark, f"{out_dir}/counts", COUNT_SCHEMA).where(_close(F.col("window_start")) <= F.lit(clock).cast("timestamp"))
-    return counts.groupBy(*DAY).agg(F.sum("cnt").alias("cnt"))
+    clock = _latest(read_tiers(spark, f"{out_dir}/clock", CLOCK_SCHEMA)).first()[0]
+    counts = read_tiers(spark, f"{out_dir}/counts", COUNT_SCHEMA)
+    return _sum_days(counts.where(_close(F.col("window_start")) <= F.lit(clock).cast("timestamp")))
 
 
 def _crossing_rows(rows: DataFrame) -> DataFrame:
@@ -76,6 +86,18 @@ def _crossing_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n", F.row_number().over(w)).where(F.col("n") == F.col("max_limit") + 1).drop("n")
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Of each party's day the first rows, up to the one that passes the limit."""
+    w = Window.partitionBy(*DAY).orderBy(*ARRIVAL)
+    return rows.withColumn("n", F.row_number().over(w)).where(F.col("n") <= F.col("max_limit") + 1).drop("n")
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert per role, party and day, as the latest micro-batch has it."""
+    latest = F.max_by(F.struct("alert_ts", "part_no", "msg_offset"), "batch_id").alias("alert")
+    return alerts.groupBy(*DAY).agg(latest).select(*DAY, "alert.*")
+
+
 def raise_alerts(batch: DataFrame, batch_id: int, stored: DataFrame, out_dir: str, default_limit: int = DEFAULT_LIMITS.max_limit) -> None:
     """Store the rows of one micro-batch that could pass a limit, then the
     alerts of the parties and days it touched.
@@ -87,23 +109,20 @@ def raise_alerts(batch: DataFrame, batch_id: int, stored: DataFrame, out_dir: st
     rows = appearances(batch).join(limits, ["role", "party_id"], "left").withColumns(
         {"max_limit": F.coalesce("max_limit", F.lit(default_limit).cast("bigint")), "day": utc_date(F.col("window_start"))}
     )
-    w = Window.partitionBy(*DAY).orderBy(*ARRIVAL)
-    earliest = rows.withColumn("n", F.row_number().over(w)).where(F.col("n") <= F.col("max_limit") + 1).drop("n")
-    write_batch_once(earliest, f"{out_dir}/earliest", batch_id, ["day"])
+    write_batch_once(_earliest(rows), f"{out_dir}/new", batch_id, ["day"])
+    new = read_written(batch.sparkSession, batch_path(f"{out_dir}/new", batch_id), EARLIEST_SCHEMA)
+    store_batch(new, f"{out_dir}/earliest", batch_id, EARLIEST_SCHEMA, _earliest, ["day"])
 
     # The day is a partition column, so only the folders of touched days are read.
-    kept = read_written(batch.sparkSession, f"{out_dir}/earliest", EARLIEST_SCHEMA)
-    touched = kept.where(F.col("batch_id") == batch_id).select("day", *DAY).distinct()
-    candidates = kept.where(F.col("batch_id") <= batch_id).join(touched, ["day", *DAY], "left_semi")
+    kept = read_tiers(batch.sparkSession, f"{out_dir}/earliest", EARLIEST_SCHEMA, batch_id)
+    candidates = kept.join(new.select("day", *DAY).distinct(), ["day", *DAY], "left_semi")
     alerts = _crossing_rows(candidates).select(*DAY, F.col("publish_ts").alias("alert_ts"), "part_no", "msg_offset")
-    write_batch_once(alerts, f"{out_dir}/alerts", batch_id)
+    store_batch(alerts, f"{out_dir}/alerts", batch_id, ALERT_SCHEMA, _latest_alerts)
 
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One alert per role, party and day, as the latest micro-batch has it."""
-    alerts = read_written(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
-    latest = F.max_by(F.struct("alert_ts", "part_no", "msg_offset"), "batch_id").alias("alert")
-    return alerts.groupBy(*DAY).agg(latest).select(*DAY, "alert.*")
+    """One alert per role, party and day."""
+    return _latest_alerts(read_tiers(spark, f"{out_dir}/alerts", ALERT_SCHEMA))
 
 
 def _start(records: DataFrame, run, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
