@@ -104,3 +104,36 @@ def test_store_timeline_screens_like_history(spark, small_dir, scratch):
     cols = ["origin", "part_no", "position", "denied", "unknown", "reason"]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_daily_runs_read_an_existing_log_and_no_raw_records(spark, small_dir, scratch):
+    """The folder of the second store has no raw payments at all."""
+    from txscreen.plans import payment_log
+
+    payment_log.fill_log(spark, small_dir, scratch + "/log")
+    for name in ("sender_stats", "receiver_stats", "batch_ledger"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/data/{name}.parquet")
+    for run in (jobs.daily_stats_run, jobs.catch_up_windows):
+        log = payment_log.read_log(spark, scratch + "/log")
+        from_log = run(spark, scratch + "/data", scratch + "/from_log", log)
+        from_raw = run(spark, small_dir, scratch + "/from_raw")
+        assert _rows(from_log) == _rows(from_raw)
+
+
+def test_lists_are_read_again_only_after_a_commit(spark, small_dir, scratch, monkeypatch):
+    from txscreen.operators import screening
+    from txscreen.plans.store import CommittedLists
+
+    store, inp = StatsStore(spark, small_dir, scratch), Inputs(spark, small_dir)
+    store.ensure_timeline()
+    reads, read = [], StatsStore.committed_timeline
+    monkeypatch.setattr(StatsStore, "committed_timeline", lambda self: reads.append(1) or read(self))
+    lists = CommittedLists(store)
+    tx = inp.tx.select("origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id")
+    for expected_reads in (1, 2):
+        for _ in range(2):
+            got = lists.screen(tx)
+            want = screening.screen_as_of(tx, read(store)).select(*got.columns)
+            assert got.exceptAll(want).count() == 0
+        assert len(reads) == expected_reads
+        jobs.run_catch_up(spark, small_dir, scratch)

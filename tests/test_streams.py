@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from txscreen.operators import parse
+from txscreen.operators import parse, screening
 from txscreen.plans.inputs import Inputs
 from txscreen.plans import streams
 from txscreen.streaming import counts, day_counts, ingest, screen, source
@@ -72,7 +72,7 @@ def test_screen_stream_matches_history(spark, small_dir, scratch):
     write_state_timeline(spark, small_dir, f"{out}/timeline")
     rec = source.read_record_files(spark, src, "records-*.parquet", max_files_per_trigger=1)
     timeline = f"{out}/timeline"
-    _run(screen.start_screen(rec, lambda s: s.read.parquet(timeline), f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
+    _run(screen.start_screen(rec, lambda tx: screening.screen_as_of(tx, spark.read.parquet(timeline)), f"{out}/log", f"{out}/q", f"{out}/deltas", f"{out}/ck", AVAILABLE_NOW))
     _, decisions, _ = model.simulate(small_dir, "sticky")
     got = {(r["origin"], r["part_no"], r["position"]): (r["denied"], r["unknown"], r["reason"]) for r in spark.read.parquet(f"{out}/log").collect()}
     topic_rows = {loc for loc, (_, kind, _) in model.records(small_dir).items() if kind == "topic"}
@@ -162,13 +162,13 @@ def test_log_and_totals_agree_when_stats_change_before_a_replay(spark, small_dir
     """A batch stops after its log write; the replay sees stats that deny everyone."""
     batch = Inputs(spark, small_dir).messages
     empty = spark.createDataFrame([], "role string, party_id string, valid_from timestamp, known boolean, blacklisted boolean")
-    screen.screen_batch(batch, 0, lambda s: empty, f"{scratch}/log", f"{scratch}/q", f"{scratch}/lost")
+    screen.screen_batch(batch, 0, lambda tx: screening.screen_as_of(tx, empty), f"{scratch}/log", f"{scratch}/q", f"{scratch}/lost")
     parties = parse.parse_messages(batch).select(F.explode(F.array("from_party_id", "to_party_id")).alias("party_id")).distinct()
     denied = parties.select(
         F.explode(F.array(F.lit("sender"), F.lit("receiver"))).alias("role"), "party_id",
         F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("known"), F.lit(True).alias("blacklisted"),
     )
-    screen.screen_batch(batch, 0, lambda s: denied, f"{scratch}/log", f"{scratch}/q", f"{scratch}/deltas")
+    screen.screen_batch(batch, 0, lambda tx: screening.screen_as_of(tx, denied), f"{scratch}/log", f"{scratch}/q", f"{scratch}/deltas")
     log = spark.read.parquet(f"{scratch}/log")
     totals = {r["id"]: r["cnt"] for r in spark.read.parquet(f"{scratch}/deltas").collect()}
     assert totals["denied"] == log.where("denied").count() == 0

@@ -57,6 +57,11 @@ def strict_tx_dt(text: Column) -> Column:
     )
 
 
+def format_tx_dt(ts: Column) -> Column:
+    """A moment as messages write it, in UTC whatever the session's zone."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 

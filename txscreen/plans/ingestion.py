@@ -3,9 +3,12 @@ republishing and the sorted log."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.fields import format_tx_dt
 from ..operators import parse
 from ..session import new_run_dir, read_written
 from ..sources.text import write_messages_text
@@ -13,7 +16,7 @@ from .inputs import Inputs
 
 # Producer tag and send time stamped on republished export lines.
 PUBLISH_SOURCE = "9"
-PUBLISH_SENT_DT = "2025-06-10T00:00:00Z"
+PUBLISH_SENT_DT = datetime(2025, 6, 10, tzinfo=timezone.utc)
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def publish_messages(
     data_dir: str,
     out_dir: str | None = None,
     source: str = PUBLISH_SOURCE,
-    sent_dt: str = PUBLISH_SENT_DT,
+    sent_dt: datetime = PUBLISH_SENT_DT,
 ) -> DataFrame:
     """Export lines as topic messages: ``source;sent_dt;`` then the line.
 
@@ -74,7 +77,7 @@ def publish_messages(
     msgs = prepared.where(F.col("text") != "").select(
         F.col("origin").alias("file_name"),
         F.col("position").alias("line_no"),
-        F.concat(F.lit(f"{source};{sent_dt};"), F.col("text")).alias("value"),
+        F.concat_ws(";", F.lit(source), format_tx_dt(F.lit(sent_dt)), "text").alias("value"),
     )
     out_dir = out_dir or new_run_dir(spark, "publish_messages")
     msgs.write.parquet(f"{out_dir}/messages")

@@ -167,10 +167,12 @@ def run_daily_stats(
     return start, run
 
 
-def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Advance party statistics by one daily window and return the new state."""
+def daily_stats_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, log: DataFrame | None = None) -> DataFrame:
+    """Advance party statistics by one daily window and return the new state.
+
+    With the transaction log that the streams and file loads fill, only the window's
+    day is read from it; else the raw records are parsed."""
     store_dir = store_dir or new_run_dir(spark, "daily_stats")
-    log = write_payment_log(spark, data_dir, f"{store_dir}/log-{new_attempt_id()}")
     _, run = run_daily_stats(spark, data_dir, store_dir, log=log)
     return spark.read.parquet(StatsStore(spark, data_dir, store_dir).stats_path(run)).select(
         *stats.KEY, *stats.STATE_COLUMNS, "changed"
@@ -243,10 +245,10 @@ def run_catch_up(
     return run
 
 
-def catch_up_windows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the daily statistics for every ready window; return the final state."""
+def catch_up_windows(spark: SparkSession, data_dir: str, store_dir: str | None = None, log: DataFrame | None = None) -> DataFrame:
+    """Run the daily statistics for every ready window; return the final state.
+    Payments come from ``log``, as for :func:`daily_stats_run`."""
     store_dir = store_dir or new_run_dir(spark, "catch_up")
-    log = write_payment_log(spark, data_dir, f"{store_dir}/log-{new_attempt_id()}")
     commit = run_catch_up(spark, data_dir, store_dir, log=log)
     store = StatsStore(spark, data_dir, store_dir)
     if commit is None:

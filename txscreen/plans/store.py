@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..operators import stats
+from ..operators import screening, stats
 from ..session import path_exists, read_written
 from ..sources import tables
 
@@ -201,6 +201,29 @@ class StatsStore:
         rows.coalesce(1).write.mode("append").parquet(f"{self.store_dir}/ledger")
 
 
+class CommittedLists:
+    """Screens payments against the short blacklist and the known parties of a store.
+
+    Both lists are kept in memory and read again only after a run has committed, so
+    a micro-batch reads one small ledger and no state. They hold for the sticky
+    policy, under which a flag, once set, stays."""
+
+    def __init__(self, store: StatsStore):
+        self.store = store
+        self.commit: str | None = None
+        self.lists: tuple[DataFrame, DataFrame] | None = None
+
+    def screen(self, payments: DataFrame, at: str = "tx_dt") -> DataFrame:
+        commit = self.store.latest_commit()
+        if self.lists is None or commit != self.commit:
+            for old in self.lists or ():
+                old.unpersist()
+            timeline = self.store.committed_timeline()
+            known, blacklist = screening.state_since(timeline), screening.state_since(timeline.where("blacklisted"))
+            self.lists, self.commit = (known.persist(), blacklist.persist()), commit
+        return screening.screen_by_list(payments, *self.lists, at)
+
+
 def new_run_id() -> str:
     """Ledger id of one run: a fresh uuid, also naming the run's folders."""
     import uuid
@@ -208,4 +231,4 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
-__all__ = ["StatsStore", "new_run_id"]
+__all__ = ["CommittedLists", "StatsStore", "new_run_id"]

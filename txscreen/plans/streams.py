@@ -19,7 +19,7 @@ from ..sources.tables import MESSAGES, table_path
 from ..streaming import counts, day_counts, ingest, screen, source
 from .inputs import Inputs
 from .jobs import run_catch_up
-from .store import StatsStore
+from .store import CommittedLists, StatsStore
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,14 +55,14 @@ def write_state_timeline(spark: SparkSession, data_dir: str, path: str, policy:
 
 def run_screen_stream(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The daily batch commits every fully passed window to the stats store,
-    then the stream screens the topic against the store's state timeline."""
+    then the stream screens the topic against the store's lists."""
     store = StatsStore(spark, data_dir, f"{out_dir}/store")
     run_catch_up(spark, data_dir, store.store_dir)
     store.ensure_timeline()
     wait_for(
         screen.start_screen(
             _records(spark, data_dir),
-            lambda s: StatsStore(s, data_dir, store.store_dir).committed_timeline(),
+            CommittedLists(store).screen,
             f"{out_dir}/log",
             f"{out_dir}/quarantine",
             f"{out_dir}/deltas",

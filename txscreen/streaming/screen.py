@@ -1,17 +1,16 @@
 """Screening stream: decide each payment against the committed stats.
 
-The state timeline (see :func:`txscreen.operators.screening.state_timeline`)
-is re-read in every micro-batch, so states committed by the daily batch while
-the stream runs are used from the next micro-batch on; a static side read
-once at start would go stale. Each payment sees the state in force at its
-tx_dt, so late payments are judged by the stats of their own time.
+How payments are decided is passed in and asked in every micro-batch, so states
+committed by the daily batch while the stream runs are used from the next micro-batch
+on; a static side read once at start would go stale. Each payment sees the state in
+force at its tx_dt, so late payments are judged by the stats of their own time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +29,7 @@ DELTA_SCHEMA = "id string, cnt bigint, batch_id bigint"
 def screen_batch(
     batch: DataFrame,
     batch_id: int,
-    read_timeline: Callable[[SparkSession], DataFrame],
+    decide: Callable[[DataFrame], DataFrame],
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
@@ -38,8 +37,8 @@ def screen_batch(
     """One micro-batch: quarantine bad records, decide the rest, log the
     decisions and store this batch's outcome deltas under its batch id.
 
-    ``read_timeline`` returns the committed state timeline; it is called in
-    every micro-batch so newly committed windows are seen.
+    ``decide`` adds denied, unknown and reason to payments, by what is committed
+    at that moment.
     """
     if batch.isEmpty():
         return
@@ -57,8 +56,7 @@ def screen_batch(
         valid = parse.message_rows(classified, "publish_ts", "batch_id").select(
             *parse.LOCATOR, "tx_id", "tx_dt", "from_party_id", "to_party_id", "publish_ts", "batch_id",
         )
-        timeline = read_timeline(spark)
-        decided = screening.screen_as_of(valid, timeline).withColumn("tx_date", utc_date(F.col("tx_dt")))
+        decided = decide(valid).withColumn("tx_date", utc_date(F.col("tx_dt")))
         write_batch_once(decided, log_dir, batch_id, ["tx_date"])
         # Tallied from the log as written: after a crash between the two writes,
         # newer stats may decide otherwise, but log and totals still agree.
@@ -73,7 +71,7 @@ def screen_batch(
 
 def start_screen(
     records: DataFrame,
-    read_timeline: Callable[[SparkSession], DataFrame],
+    decide: Callable[[DataFrame], DataFrame],
     log_dir: str,
     quarantine_dir: str,
     deltas_dir: str,
@@ -83,7 +81,7 @@ def start_screen(
     trigger = trigger or {"processingTime": "2 seconds"}
     return (
         records.writeStream.foreachBatch(
-            lambda df, bid: screen_batch(df, bid, read_timeline, log_dir, quarantine_dir, deltas_dir)
+            lambda df, bid: screen_batch(df, bid, decide, log_dir, quarantine_dir, deltas_dir)
         )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
