@@ -17,6 +17,17 @@ def test_report_equals_a_plain_count(spark, odd_dir, odd_rows):
     assert got == Counter((i, *measures(t)) for i, t, *_ in odd_rows)
 
 
+def test_verdicts_equal_the_plain_rules(spark, odd_dir, odd_rows):
+    def verdict(text):
+        words, chars, symbols, repeated_lines, repeated = measures(text)
+        failed = words < 20 or 100 * repeated > 30 * words
+        lines = sum(bool(re.search("[^\x20\x09-\x0D]", x)) for x in (text or "").split("\n"))
+        return failed, not failed and symbols * 4 <= words and repeated_lines * 2 <= lines and 2 * words <= chars <= 20 * words
+
+    got = Counter((r.doc_id, r.base_failed, r.kept) for r in quality.quality_report(spark, odd_dir).collect())
+    assert got == Counter((i, *verdict(t)) for i, t, *_ in odd_rows)
+
+
 def test_rules_keep_prose_and_reject_markup(spark, odd_dir, odd_rows):
     kept = {r.doc_id for r in quality.quality_report(spark, odd_dir).where("kept").collect()}
     assert {5, 8, 9, 10} <= kept

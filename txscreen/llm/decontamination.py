@@ -9,7 +9,8 @@ bounds), and its words are then compared one by one.
 
 Benchmarks are far smaller than the corpus. They are taken in blocks of
 bounded size, and each block is sent to all tasks, so the documents are never
-shuffled and no common word can overload a task.
+shuffled and no common word can overload a task. The hits of a block are stored
+before the next one is sent, so a larger benchmark takes longer but no more memory.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.llm.words import plain_words
+from txscreen.session import new_run_dir
 from txscreen.sources.tables import read_table
 
 WINDOW = 10
 # Characters of benchmark text that are handed to every task at once.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 5_000_000
 
 Index = dict[bytes, list[tuple[int, tuple[bytes, ...], str]]]
 
@@ -126,6 +128,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "n_words", "hits"])
 
         found = found.mapInArrow(search, found.schema)
+        if k + 1 < blocks:
+            path = new_run_dir(docs.sparkSession, "benchmark-hits")
+            found.write.parquet(path)
+            found = docs.sparkSession.read.schema(found.schema).parquet(path)
+            shared.unpersist()
     return found
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,12 +37,30 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The split pattern gives up on much longer runs of spaces or line ends.
+SPACE_RUN = 100_000
+_SPACES = re.compile(r"\s+")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text. Runs of spaces and line ends are cut every SPACE_RUN
+    characters, so that no text is too odd to encode; every character is kept."""
+    if len(text) <= SPACE_RUN:
+        return encoding.encode_ordinary(text)
+    ids, start = [], 0
+    for run in _SPACES.finditer(text):
+        for cut in range(run.start() + SPACE_RUN, run.end(), SPACE_RUN):
+            ids += encoding.encode_ordinary(text[start:cut])
+            start = cut
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def best_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` padded lengths with the least padding in total.
 
@@ -86,7 +105,7 @@ def tokenize(docs: DataFrame, ranks_path: str, max_length: int = MAX_LENGTH, tex
         for batch in batches:
             source, piece, length, tokens = [], [], [], []
             for i, text in enumerate(batch.column("text")):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encode_text(encoding, text.as_py() or "")
                 for k, start in enumerate(range(0, max(1, len(ids)), max_length)):
                     part = ids[start : start + max_length]
                     source.append(i)
@@ -99,11 +118,13 @@ def tokenize(docs: DataFrame, ranks_path: str, max_length: int = MAX_LENGTH, tex
     return rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, piece int, length int, tokens array<int>")
 
 
-def pack(sequences: DataFrame, order: list[str], buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+def pack(
+    sequences: DataFrame, order: list[str], ties: tuple[str, ...] = (), buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS
+) -> DataFrame:
     """Adds to every sequence its padded length and its batch.
 
     sequences: a stored table with a ``length`` column. order: columns that
-    tell the sequences apart. A batch is named by (padded_length, shard, batch)
+    tell the sequences apart; ``ties`` decide between the few that they do not. A batch is named by (padded_length, shard, batch)
     and holds at most ``batch_tokens`` tokens with padding, or one sequence.
     Sequences of length 0 get nulls. The shards of a bucket are hash ranges of
     bounded size, so even a bucket with most of the corpus is numbered in
@@ -121,7 +142,7 @@ def pack(sequences: DataFrame, order: list[str], buckets: int = BUCKETS, batch_t
     plan = spark.createDataFrame(
         [(n, p, rows_of[p], shards_of[p]) for n, p in bucket_of.items()], "length int, padded_length int, batch_rows int, shards int"
     )
-    window = "row_number() over (partition by padded_length, shard order by length, " + ", ".join(order) + ")"
+    window = "row_number() over (partition by padded_length, shard order by length, " + ", ".join([*order, *ties]) + ")"
     return (
         sequences.join(F.broadcast(plan), "length", "left")
         .withColumn("shard", F.expr("cast(pmod(xxhash64(" + ", ".join(order) + "), shards) as int)"))
@@ -132,11 +153,17 @@ def pack(sequences: DataFrame, order: list[str], buckets: int = BUCKETS, batch_t
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, keep_tokens: bool = True) -> DataFrame:
     """Batches of the documents' token sequences: one row per sequence with
-    doc_id, piece, length, padded_length, shard, batch and tokens."""
+    doc_id, piece, length, padded_length, shard, batch and tokens.
+
+    Rows without an id and rows that repeat one are packed like any other; they take
+    the order in which they are stored."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     stored = new_run_dir(docs.sparkSession, "sequences")
-    tokenize(docs.select("doc_id", "text"), path, keep_tokens=keep_tokens).select("row.doc_id", "piece", "length", "tokens").write.parquet(stored)
-    packed = pack(docs.sparkSession.read.parquet(stored), ["doc_id", "piece"])
+    sequences = tokenize(docs.select("doc_id", "text"), path, keep_tokens=keep_tokens).select("row.doc_id", "piece", "length", "tokens")
+    place = F.monotonically_increasing_id()
+    missing = F.when(F.col("doc_id").isNull(), place)
+    sequences.withColumns({"missing": missing, "place": place}).write.parquet(stored)
+    packed = pack(docs.sparkSession.read.parquet(stored), ["doc_id", "piece", "missing"], ("place",))
     return packed.select("doc_id", "piece", "length", "padded_length", "shard", "batch", "tokens")
 
 

@@ -121,8 +121,12 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second, measured one by one on ``sample_rows`` rows."""
-    sample = _with_words(docs.select(text_col).limit(sample_rows), text_col)
+    """The rules by rejections per second, measured one by one on ``sample_rows`` rows.
+
+    The first rows are fetched once, from as few partitions as hold them, so neither
+    the size of the corpus nor the reading of it enters the measured times."""
+    texts = docs.select(F.col(text_col).cast("string").alias(text_col))
+    sample = _with_words(docs.sparkSession.createDataFrame(texts.head(sample_rows), texts.schema), text_col)
 
     def run(measure: Column) -> tuple[float, int]:
         began = time.perf_counter()

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscreen.functions.fields import format_tx_dt
 from txscreen.session import new_run_dir
 from txscreen.sources.tables import read_table
 
@@ -34,6 +35,7 @@ FILE_RECORDS = 1000
 _END = "\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _ID = "urn:page:"
+_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -67,7 +69,8 @@ def _one_line(value: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Writes one record per row of (page_id, url, html), and continuations
     where needed. A null html is an empty page. Of equal pages the one with the
-    smallest page_id is the response."""
+    smallest page_id is the response. A record is named by page_id and digest, so
+    only rows that agree in both share a name; readers return each of them."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))
@@ -83,17 +86,23 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         line = F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_END))
         return line if when is None else F.when(when, line).otherwise("")
 
-    record = F.concat(F.lit(f"<{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    def named(page: str) -> Column:
+        return F.concat(F.lit(f"<{_ID}"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), F.col("digest"))
+
+    record = named("page_id")
+    written = format_tx_dt(F.current_timestamp())
     first, several = F.col("k") == 1, F.col("count") > 1
     part = F.coalesce(F.col("part"), F.lit(b""))
     text = F.concat(
         F.lit(f"WARC/1.1{_END}"),
         header("WARC-Type", F.when(~first, CONTINUATION).when(F.col("revisit"), REVISIT).otherwise(RESPONSE)),
         header("WARC-Record-ID", F.concat(record, F.when(first, ">").otherwise(F.concat(F.lit("/"), F.col("k").cast("string"), F.lit(">"))))),
+        header("WARC-Date", written),
         header("WARC-Target-URI", _one_line(F.col("url"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")), first),
         header("WARC-Payload-Length", F.col("bytes"), first),
-        header("WARC-Refers-To", F.concat(F.lit(f"<{_ID}"), F.col("first_id").cast("string"), F.lit(">")), first & F.col("revisit")),
+        header("WARC-Refers-To", F.concat(named("first_id"), F.lit(">")), first & F.col("revisit")),
+        header("WARC-Profile", F.lit(_PROFILE), first & F.col("revisit")),
         header("WARC-Segment-Number", F.col("k"), several),
         header("WARC-Segment-Origin-ID", F.concat(record, F.lit(">")), ~first),
         header("WARC-Segment-Total-Length", F.col("total"), several & (F.col("k") == F.col("count"))),
@@ -168,10 +177,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     # Only records in several segments are shuffled.
     whole = records.where("segment = 0").drop("segment", "total")
-    parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
-    names = ("type", "url", "digest", "refers_to", "length")
-    split = records.where("segment > 0").groupBy("record_id").agg(
-        *[F.min_by(c, "segment").alias(c) for c in names], F.max("total").alias("total"), parts.alias("parts")
+    # Equal pages under one name have equal segments, which are joined once and returned for each.
+    parts = F.array_sort(F.collect_set(F.struct("segment", "block")))
+    names = ("type", "digest", "refers_to", "length")
+    split = records.where("segment > 0").groupBy("record_id", "url").agg(
+        *[F.min_by(c, "segment").alias(c) for c in names], F.max("total").alias("total"), parts.alias("parts"),
+        F.greatest(F.count_if(F.col("segment") == 1), F.lit(1)).cast("int").alias("copies"),
     )
     block = F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary")
     joined = split.withColumn("block", block)
@@ -189,6 +200,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 payloads.append(payload)
             yield batch.drop_columns(["block"]).append_column("payload", pa.array(payloads, pa.binary()))
 
+    joined = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return whole.unionByName(joined.select(whole.columns)).mapInArrow(decode, f"{_RECORD}, payload binary")
 
 
@@ -200,7 +212,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(spark, path)
 
     def page(record: str) -> Column:
-        return F.expr(f"try_cast(regexp_extract({record}, '{_ID}([^>]*)', 1) as bigint)")
+        return F.expr(f"try_cast(regexp_extract({record}, '{_ID}([^:>]*)', 1) as bigint)")
 
     return records.select(
         page("record_id").alias("page_id"),
