@@ -3,11 +3,12 @@
 1. A document's set of word shingles gives 150 minima. Their low two bits are
    packed into 40 bytes; bands of five whole minima become band keys.
 2. Documents with equal sets are one from here on. Sets that share a band key
-   are candidates: each is tied to the smallest document under the key, and
-   the ties form loose groups. No pairs are listed at this step.
+   are candidates. Bit counts estimate their similarity, corrected for low bits
+   that agree by chance, and likely pairs form loose groups. Only chains are
+   returned, never all pairs. Pages that merely share a template fall apart here,
+   before any full set is read.
 3. Loose groups are compared in blocks of bounded size. Bit counts estimate the
-   similarity of all pairs of a block at once, corrected for low bits that agree
-   by chance. Likely pairs that no earlier link connects are confirmed on the
+   similarity of all pairs of a block at once. Likely pairs that no earlier link connects are confirmed on the
    full sets, and each block returns at most one link per document.
 4. The links' connected components are the duplicate groups.
 
@@ -38,6 +39,8 @@ LOW_BITS = 2
 # Estimates below this are not confirmed: the limit less five standard errors.
 LEAST_ESTIMATE = SIMILARITY / 100 - 0.2
 BLOCK = 256
+# Sets under one band key are compared in blocks of this size, and keys with few sets many at a time.
+KEY_BLOCK, FEW, ROWS_AT_ONCE = 1024, 16, 20_000
 
 _FACTORS = (numbers(MINIMA, 5) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (numbers(MINIMA, 6) >> np.uint64(32)).astype(np.uint32)
@@ -66,11 +69,12 @@ def pack_low_bits(minima: np.ndarray) -> bytes:
     return (low[0::4] | low[1::4] << 2 | low[2::4] << 4 | low[3::4] << 6).tobytes()
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Similarity of every signature in a with every one in b (rows of 64-bit words)."""
-    differ = np.zeros((len(a), len(b)), dtype=np.uint16)
+def estimated_similarity(a: np.ndarray, b: np.ndarray, paired: bool = False) -> np.ndarray:
+    """Similarity of every signature in a with every one in b (rows of 64-bit words),
+    or, if ``paired``, of each with the one in its place."""
+    differ = np.zeros(len(a) if paired else (len(a), len(b)), dtype=np.uint16)
     for word in range(a.shape[1]):
-        x = a[:, word, None] ^ b[None, :, word]
+        x = a[:, word] ^ b[:, word] if paired else a[:, word, None] ^ b[None, :, word]
         differ += np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555))
     chance = 1 / 2**LOW_BITS
     return ((1 - differ / MINIMA) - chance) / (1 - chance)
@@ -131,6 +135,45 @@ def _with_sets(members: DataFrame, docs: DataFrame, text_col: str, size: int) ->
     return joined.mapInArrow(run, f"{schema}, shingles binary")
 
 
+def _likely_pairs(band: np.ndarray, block: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of likely pairs with equal bands, in rows sorted by band. Rows of two
+    blocks are compared with the other block only."""
+    starts = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
+    sizes = np.diff(starts, append=len(band))
+    few = np.repeat(sizes <= FEW, sizes)
+    a, b = [], []
+    for step in range(1, FEW):
+        i = np.flatnonzero(few[:-step] & (band[:-step] == band[step:]) & (block[0] == block[-1]))
+        i = i[estimated_similarity(bits[i], bits[i + step], paired=True) >= LEAST_ESTIMATE]
+        a.append(i), b.append(i + step)
+    crossing = block.min() != block.max()
+    for start, size in zip(starts, sizes):
+        if size > FEW or crossing:
+            rows = np.arange(start, start + size)
+            left = rows[block[rows] == block.min()] if crossing else rows
+            right = rows[block[rows] != block.min()] if crossing else rows
+            i, j = np.nonzero(estimated_similarity(bits[left], bits[right]) >= LEAST_ESTIMATE)
+            a.append(left[i]), b.append(right[j])
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _tie_candidates(table: pa.Table) -> pa.Table:
+    """Ties every set to the first one that a chain of likely pairs leads to."""
+    table = table.sort_by("band")
+    ids, band, block = (table.column(c).to_numpy() for c in ("doc_id", "band", "block"))
+    bits = np.frombuffer(b"".join(x.as_py() for x in table.column("bits")), dtype=np.uint64).reshape(len(ids), -1)
+    a, b = _likely_pairs(band, block, bits)
+    first, before = np.arange(len(ids)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        least = np.minimum(first[a], first[b])
+        np.minimum.at(first, a, least)
+        np.minimum.at(first, b, least)
+        first = first[first]
+    tied = np.flatnonzero(first != np.arange(len(ids)))
+    return pa.table({"src": pa.array(ids[tied], pa.int64()), "dst": pa.array(ids[first[tied]], pa.int64())})
+
+
 def _compare_block(table: pa.Table) -> pa.Table:
     """Links that connect the similar documents of one pair of blocks."""
     ids = table.column("doc_id").to_numpy()
@@ -180,9 +223,20 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_c
     first = named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     unique = named.select("doc_id", "bands").join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
+    bits = named.select("doc_id", "bits").dropDuplicates(["doc_id"])
+
     banded = unique.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    ties = banded.join(shared, "band").where("doc_id != centre").select(F.col("doc_id").alias("src"), F.col("centre").alias("dst")).distinct().checkpoint()
+    blocks = F.ceil(F.count(F.lit(1)) / KEY_BLOCK).cast("int").alias("blocks")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), blocks).where("n > 1").drop("n")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    candidates = banded.join(shared, "band").withColumn("block", block).join(bits, "doc_id")
+    # A key with many sets is a group of its own for each pair of blocks; the others share groups.
+    shelves = prints.count() * BANDS // ROWS_AT_ONCE + 1
+    shelf = F.when(F.col("blocks") > 1, F.col("band")).otherwise(F.pmod("band", F.lit(shelves)))
+    dealt = candidates.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        shelf.alias("shelf"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "band", "block", "bits"
+    )
+    ties = dealt.groupBy("shelf", "low", "high").applyInArrow(_tie_candidates, "src bigint, dst bigint").distinct().checkpoint()
     tied = ties.select(F.col("src").alias("vertex")).union(ties.select("dst"))
     loose = connected_components(ties, tied).checkpoint()
 
@@ -193,7 +247,6 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_c
         blocks.alias("blocks"),
         F.pmod(F.xxhash64("vertex"), blocks).cast("int").alias("block"),
     )
-    bits = named.select("doc_id", "bits").dropDuplicates(["doc_id"])
     full = _with_sets(members.join(bits, "doc_id"), docs, text_col, shingle_words)
     paired = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "loose", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "block", "bits", "shingles"
@@ -209,9 +262,19 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_c
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group of near duplicates, with its columns as they were."""
-    dropped = duplicate_groups(docs, shingle_words).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with its columns as they were.
+
+    If ids are missing or repeated, the rows are stored with keys of their own first,
+    so that no text is lost and no copy stays."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        dropped = duplicate_groups(docs, shingle_words).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    path = new_run_dir(docs.sparkSession, "keyed-documents")
+    docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
+    dropped = duplicate_groups(keyed, shingle_words).where(~F.col("kept")).select("doc_id")
+    return keyed.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
