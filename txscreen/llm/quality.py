@@ -125,8 +125,9 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str
 
     The first rows are fetched once, from as few partitions as hold them, so neither
     the size of the corpus nor the reading of it enters the measured times."""
-    texts = docs.select(F.col(text_col).cast("string").alias(text_col))
-    sample = _with_words(docs.sparkSession.createDataFrame(texts.head(sample_rows), texts.schema), text_col)
+    texts = [F.lit(r[0]) for r in docs.select(F.col(text_col).cast("string")).head(sample_rows)]
+    rows = docs.sparkSession.range(1).select(F.explode(F.array(*texts).cast("array<string>")).alias(text_col))
+    sample = _with_words(rows, text_col)
 
     def run(measure: Column) -> tuple[float, int]:
         began = time.perf_counter()
