@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscreen.session import new_run_dir
 from txscreen.sources.tables import read_table
 
 WINDOW = 8
@@ -123,11 +124,12 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second, measured one by one on ``sample_rows`` rows.
 
-    The first rows are fetched once, from as few partitions as hold them, so neither
-    the size of the corpus nor the reading of it enters the measured times."""
+    The first rows are fetched once, from as few partitions as hold them, and stored,
+    so neither the size of the corpus nor the reading of it enters the measured times."""
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "rule-sample")
     texts = [F.lit(r[0]) for r in docs.select(F.col(text_col).cast("string")).head(sample_rows)]
-    rows = docs.sparkSession.range(1).select(F.explode(F.array(*texts).cast("array<string>")).alias(text_col))
-    sample = _with_words(rows, text_col)
+    spark.range(1).select(F.explode(F.array(*texts).cast("array<string>")).alias("text")).write.parquet(path)
+    sample = _with_words(spark.read.schema("text string").parquet(path), "text")
 
     def run(measure: Column) -> tuple[float, int]:
         began = time.perf_counter()
