@@ -1,19 +1,22 @@
 """Removes passages that a corpus holds more than once.
 
-A passage repeats if a run of 35 words also starts somewhere else. Looking at
-every run of a large corpus would shuffle several times its size, so the search
+A passage repeats if a run of 35 words also starts somewhere else. The search
 takes two steps:
 
 1. Of the 28 runs of eight words inside a long run, the one with the lowest
    hash is the long run's anchor. Equal runs have equal anchors, and
    neighbouring runs mostly share theirs, so a text has few. Anchors that occur
    once rule out all their runs.
-2. Runs whose anchor repeats are counted by a 96-bit hash, which tells 10^13 runs
-   apart with a chance above 99.9 %. Those counted twice or more repeat, and
-   every word they cover is removed.
-
-Both counts are summed before they are shuffled, so a passage that a third of
-all documents share costs no more than a rare one.
+2. The passages around one repeated anchor, at most 62 words each, form a shard.
+   A suffix automaton of the shard gives the matching statistics of its passages:
+   how long a run ending at each word occurs twice. Spans of 35 words or more
+   are removed.
+
+An anchor in the middle of a very common phrase has too many passages for one
+task. Its long runs are counted by a 96-bit hash instead, which tells 10^13 runs
+apart with a chance above 99.9 %. The counts are summed before they are
+shuffled, so a passage that a third of all documents share costs no more than a
+rare one.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscreen.llm.suffix_automaton import SuffixAutomaton
 from txscreen.llm.words import hashed_texts, window_hashes
 from txscreen.session import new_run_dir
 from txscreen.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR = 8
+# Passages of a shard. Anchors with more have their runs counted, with the same result.
+SHARD_PASSAGES = 1000
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -60,9 +66,44 @@ def anchor_counts(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     return np.unique(short[around == short], return_counts=True)
 
 
-def repeated_runs(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """(text_key, starts): where repeated runs start, by word number, for each
-    distinct text that has any. text_key is the MD5 digest of the text."""
+def anchored_passages(anchors: np.ndarray, wanted: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """(first, last) long run of each passage around a wanted anchor. Every long
+    run with such an anchor is in one passage. A passage has no more runs than an
+    anchor can serve, also where a text repeats a few words over and over."""
+    at = np.flatnonzero(np.isin(anchors, wanted))
+    if not len(at):
+        return at, at
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (anchors[at[1:]] != anchors[at[:-1]])
+    begins = np.flatnonzero(new)
+    new |= (np.arange(len(at)) - begins[np.cumsum(new) - 1]) % (window - ANCHOR + 1) == 0
+    begins = np.flatnonzero(new)
+    return at[begins], at[np.append(begins[1:], len(at)) - 1]
+
+
+def repeated_parts(passages: dict[bytes, int], window: int = WINDOW) -> dict[bytes, list[tuple[int, int]]]:
+    """The spans of each passage that repeated runs cover, ends exclusive.
+    ``passages`` maps words joined by spaces to how often the passage occurs."""
+    if 1 in passages.values():
+        automaton = SuffixAutomaton((passage.split(b" "), times) for passage, times in passages.items())
+    found = {}
+    for passage, times in passages.items():
+        spans: list[tuple[int, int]] = []
+        if times > 1:
+            spans.append((0, passage.count(b" ") + 1))
+        else:
+            for stop, length in enumerate(automaton.matching_statistics(passage.split(b" ")), start=1):
+                if length >= window:
+                    joined = spans and spans[-1][1] >= stop - length
+                    spans.append((spans.pop()[0] if joined else stop - length, stop))
+        found[passage] = spans
+    return found
+
+
+def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
+    """(text_key, spans): the repeated spans (start, stop) by word number, ends
+    exclusive, for each distinct text that has any. Spans may overlap. text_key is
+    the MD5 digest of the text."""
     spark = docs.sparkSession
     text = F.col(text_col).cast("binary")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.unhex(F.md5(text)).alias("text_key"), text.alias("text"))
@@ -83,41 +124,90 @@ def repeated_runs(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
 
     stored = new_run_dir(spark, "anchors")
     texts.mapInArrow(anchors_of, "text_key binary, anchor bigint, places bigint").write.parquet(stored)
-    anchors = spark.read.parquet(stored)
-    repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    suspects = anchors.join(repeated, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = spark.read.parquet(stored).select("text_key", "anchor")
+    repeated = spark.read.parquet(stored).groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
+    common = F.col("places") > shard_passages
+    suspects = anchors.join(repeated, "anchor").groupBy("text_key").agg(
+        F.collect_set(F.when(common, F.col("anchor"))).alias("common"), F.collect_set(F.when(~common, F.col("anchor"))).alias("rare")
+    )
 
     # Copies of a text are one row with their number; they are merged before the shuffle.
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suspects_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs with common anchors by their hash, passages around rare ones by their anchor."""
         for batch in batches:
-            listed = batch.column("anchors")
-            for first, words, bounds in hashed_texts(batch.column("text"), fold_case=False):
-                rows, starts, codes = [], [], []
+            common, rare = batch.column("common"), batch.column("rare")
+            for first, hashes, bounds in hashed_texts(batch.column("text"), fold_case=False):
+                rows, starts, codes, codes2, passages = [], [], [], [], []
                 for i in range(len(bounds) - 1):
-                    own = words[bounds[i] : bounds[i + 1]]
-                    wanted = listed[first + i].values.to_numpy().view(np.uint64)
-                    at = np.flatnonzero(np.isin(run_anchors(own, window)[1], wanted))
-                    rows.append(np.full(len(at), first + i))
-                    starts.append(at.astype(np.int32))
-                    codes.append((window_hashes(own, window, seed=9)[at], window_hashes(own, window, seed=10)[at]))
-                row = pa.array(np.concatenate(rows))
-                columns = [batch.column("text_key").take(row), batch.column("copies").take(row), pa.array(np.concatenate(starts))]
-                columns.append(pa.array(np.concatenate([c for c, _ in codes]).view(np.int64)))
-                columns.append(pa.array((np.concatenate([c for _, c in codes]) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, names=["text_key", "copies", "start", "code", "code2"])
-
-    stored = new_run_dir(spark, "runs")
+                    own = hashes[bounds[i] : bounds[i + 1]]
+                    anchors = run_anchors(own, window)[1]
+                    wanted = common[first + i].values.to_numpy().view(np.uint64)
+                    if len(wanted):
+                        at = np.flatnonzero(np.isin(anchors, wanted))
+                        rows.append(np.full(len(at), first + i))
+                        starts.append(at)
+                        codes.append(window_hashes(own, window, seed=9)[at])
+                        codes2.append(window_hashes(own, window, seed=10)[at] >> np.uint64(32))
+                        passages += [None] * len(at)
+                    begin, end = anchored_passages(anchors, rare[first + i].values.to_numpy().view(np.uint64), window)
+                    if len(begin):
+                        words = batch.column("text")[first + i].as_py().split()
+                        rows.append(np.full(len(begin), first + i))
+                        starts.append(begin)
+                        codes.append(anchors[begin])
+                        codes2.append(np.zeros(len(begin), np.uint64))
+                        passages += [b" ".join(words[a : b + window]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                if rows:
+                    row = pa.array(np.concatenate(rows))
+                    columns = [batch.column("text_key").take(row), batch.column("copies").take(row)]
+                    columns.append(pa.array(np.concatenate(starts).astype(np.int32)))
+                    columns.append(pa.array(np.concatenate(codes).view(np.int64)))
+                    columns.append(pa.array(np.concatenate(codes2).astype(np.uint32).view(np.int32)))
+                    columns.append(pa.array(passages, pa.binary()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["text_key", "copies", "start", "code", "code2", "passage"])
+
+    stored = new_run_dir(spark, "suspects")
     distinct.join(suspects, "text_key").mapInArrow(
-        runs_of, "text_key binary, copies bigint, start int, code bigint, code2 int"
-    ).write.parquet(stored)
-    runs = spark.read.parquet(stored)
-    twice = runs.groupBy("code", "code2").agg(F.sum("copies").alias("n")).where("n > 1").select("code", "code2")
-    return runs.join(twice, ["code", "code2"], "left_semi").groupBy("text_key").agg(F.collect_list("start").alias("starts"))
+        suspects_of, "text_key binary, copies bigint, start int, code bigint, code2 int, passage binary"
+    ).write.option("compression", "zstd").parquet(stored)
+    found = spark.read.parquet(stored)
 
+    runs = found.where("passage is null")
+    twice = runs.groupBy("code", "code2").agg(F.sum("copies").alias("n")).where("n > 1").select("code", "code2")
+    counted = runs.join(twice, ["code", "code2"], "left_semi").select("text_key", "start", (F.col("start") + window).alias("stop"))
 
-def drop_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = batch.column("shard")
+            parts = shards.flatten()
+            passages = parts.field("passage").to_pylist()
+            copies, firsts = parts.field("copies").to_pylist(), parts.field("start").to_pylist()
+            rows, starts, stops = [], [], []
+            end = 0
+            for size in shards.value_lengths().to_pylist():
+                begin, end = end, end + size
+                times: dict[bytes, int] = {}
+                for i in range(begin, end):
+                    times[passages[i]] = times.get(passages[i], 0) + copies[i]
+                repeats = repeated_parts(times, window)
+                for i in range(begin, end):
+                    for start, stop in repeats[passages[i]]:
+                        rows.append(i)
+                        starts.append(firsts[i] + start)
+                        stops.append(firsts[i] + stop)
+            columns = [parts.field("text_key").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["text_key", "start", "stop"])
+
+    shards = found.where("passage is not null").groupBy("code").agg(
+        F.collect_list(F.struct("text_key", "copies", "start", "passage")).alias("shard")
+    )
+    matched = shards.select("shard").mapInArrow(match, "text_key binary, start int, stop int")
+    return counted.union(matched).groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+
+def drop_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
     """Every row without its repeated passages: ``row`` holds the other input
     columns, ``text`` the remaining words joined by spaces, n_words and
     n_removed count words before and removed.
@@ -127,19 +217,18 @@ def drop_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
     rest = F.struct(*[F.col(c) for c in docs.columns if c != text_col] or [F.lit(None).cast("string").alias("none")])
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(rest.alias("row"), text.alias("text"), F.unhex(F.md5(text)).alias("text_key"))
-    joined = rows.join(repeated_runs(docs, text_col, window), "text_key", "left").select("row", "text", "starts")
+    joined = rows.join(repeated_spans(docs, text_col, window, shard_passages), "text_key", "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 words = text.as_py().split()
                 n_words.append(len(words))
-                if starts.is_valid:
+                if spans.is_valid:
                     edges = np.zeros(len(words) + 1, np.int32)
-                    at = starts.values.to_numpy()
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
+                    np.add.at(edges, spans.values.field("start").to_numpy(), 1)
+                    np.add.at(edges, spans.values.field("stop").to_numpy(), -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 kept.append(b" ".join(words))
                 n_removed.append(n_words[-1] - len(words))
