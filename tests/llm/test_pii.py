@@ -63,6 +63,10 @@ def test_an_iban_ends_where_its_country_says():
 def test_context_changes_the_score():
     score = lambda text: pii.find_spans(text)[0][3]
     assert score("host 10.0.0.1") > score("see 10.0.0.1") > score("version 10.0.0.1")
+    assert score("Hosts: 10.0.0.1") == score("host 10.0.0.1")
+    for text in ("ship 10.0.0.1", "shipping 10.0.0.1", "ip" + "s" * 38 + " 10.0.0.1", "warship" + " " * 38 + "10.0.0.1"):
+        assert score(text) == score("see 10.0.0.1"), text
+    assert score("hotel +44 20 7946 0958") == score("border +44 20 7946 0958") < score("tel +44 20 7946 0958")
 
 
 def test_long_runs_take_linear_time():

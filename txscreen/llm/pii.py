@@ -21,16 +21,19 @@ EMAIL, IP, CARD, PHONE, IBAN = KINDS = ("email", "ip", "card", "phone", "iban")
 
 # Confidence before the context is read.
 PRIOR = {EMAIL: 0.9, IP: 0.6, CARD: 0.7, PHONE: 0.6, IBAN: 0.8}
-# Words within CONTEXT characters before a span that speak for or against its kind.
+# Whole words within CONTEXT characters before a span that speak for or against its kind, also in the plural.
 CONTEXT = 40
 FOR = {
-    EMAIL: ("mail", "contact", "write to"),
+    EMAIL: ("mail", "email", "contact", "write to"),
     IP: ("ip", "address", "host", "server", "login"),
     CARD: ("card", "visa", "mastercard", "payment", "credit"),
-    PHONE: ("phone", "call", "tel", "mobile", "fax"),
+    PHONE: ("phone", "telephone", "call", "tel", "mobile", "fax"),
     IBAN: ("iban", "account", "bank", "transfer"),
 }
 AGAINST = {IP: ("version", "release"), CARD: ("isbn", "order", "serial"), PHONE: ("isbn", "order", "serial"), IBAN: ("serial", "part no")}
+_SPEAKS = [
+    {kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})s?(?![^\W_])") for kind, words in side.items()} for side in (FOR, AGAINST)
+]
 STEP = 0.25
 # IBANs need this confidence; the other kinds are reported at any.
 LEAST_SCORE = 0.6
@@ -130,9 +133,13 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
 
 
 def _score(text: str, kind: str, start: int) -> float:
-    before = text[max(0, start - CONTEXT) : start].lower()
-    score = PRIOR[kind] + STEP * any(w in before for w in FOR[kind]) - STEP * any(w in before for w in AGAINST.get(kind, ()))
-    return round(min(1.0, score), 2)
+    first = max(0, start - CONTEXT)
+    # A word that the context cuts in two does not count.
+    while 0 < first < start and text[first - 1].isalnum() and text[first].isalnum():
+        first += 1
+    before = text[first:start].lower()
+    for_it, against = (kind in side and side[kind].search(before) is not None for side in _SPEAKS)
+    return round(min(1.0, PRIOR[kind] + STEP * for_it - STEP * against), 2)
 
 
 def mask(text: str, spans: list[tuple[str, int, int, float]]) -> str:
@@ -180,7 +187,7 @@ def mask_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, a digest of the
-    pattern spans without IBANs, and all spans."""
+    pattern spans without IBANs, all spans, and the score of each."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pii = F.col("pii")
     return find_pii(docs).select(
@@ -189,4 +196,5 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written_spans(F.filter(pii, lambda s: s["kind"] != IBAN)), 256).alias("base_sha256"),
         written_spans(pii).alias("spans"),
         count_kind(pii, IBAN).alias("n_iban"),
+        F.col("pii.score").alias("scores"),
     )
