@@ -5,7 +5,8 @@ strings. These finds are labelled examples: from a bounded sample of them, one
 automaton for each kind learns how such credentials are written, and another
 learns ordinary long words. Every other long string is then scored by how much
 likelier its format is under a credential automaton than under that of words,
-which also finds credentials without a tell-tale name in front of them.
+which also finds credentials without a tell-tale name in front of them. Texts are
+read once to learn and once to score, so that no table of credentials is stored.
 
 Those credentials are among the other long strings too, and may outnumber the
 words. So words are learned from strings that several texts use in different
@@ -18,11 +19,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscreen.llm.automaton import Automaton
-from txscreen.session import new_run_dir
 from txscreen.sources.tables import read_table
 
 ASSIGN, ACCESS, HEX, FORMAT = KINDS = ("assign", "access", "hex", "format")
@@ -117,18 +117,18 @@ def _extract(docs: DataFrame, text_col: str) -> DataFrame:
 def learn_formats(found: DataFrame, examples: int = EXAMPLES) -> dict[str, Automaton]:
     """One automaton for each kind, from its ``examples`` distinct strings with
     the lowest hashes. Words that stand in several places come first."""
-    spans = found.select(F.explode("known").alias("s")).select("s.kind", "s.value").distinct()
-    words = found.select(F.explode("words").alias("w")).groupBy("w.value").agg(
-        (F.min("w.place") < F.max("w.place")).alias("several"), F.max("w.looks").alias("looks")
+    known = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"), F.lit("").alias("place"), F.lit(True).alias("looks")))
+    words = F.transform("words", lambda w: F.struct(F.lit(WORD).alias("kind"), w["value"].alias("value"), w["place"].alias("place"), w["looks"].alias("looks")))
+    strings = found.select(F.inline(F.concat(known, words))).groupBy("kind", "value").agg(
+        (F.min("place") < F.max("place")).alias("several"), F.max("looks").alias("looks")
     )
-    chosen = {kind: spans.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value") for kind in (ASSIGN, ACCESS, HEX)}
-    chosen[WORD] = words.where("several or looks").orderBy(F.desc("several"), F.xxhash64("value"), "value")
-    automata = {}
-    for kind, strings in chosen.items():
-        rows = strings.limit(examples).collect()
-        if rows:
-            automata[kind] = Automaton(r.value[:EXAMPLE_CHARS] for r in rows)
-    return automata
+    # The rank is limited before the shuffle, so each task passes on no more than ``examples`` strings of a kind.
+    order = Window.partitionBy("kind").orderBy(F.desc("several"), F.xxhash64("value"), "value")
+    chosen = strings.where("several or looks").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= examples)
+    values: dict[str, list[str]] = {}
+    for r in sorted(chosen.select("kind", "rank", "value").collect()):
+        values.setdefault(r.kind, []).append(r.value[:EXAMPLE_CHARS])
+    return {kind: Automaton(strings) for kind, strings in values.items()}
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -138,9 +138,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Offsets count code points, ends exclusive. The score is the log-likelihood
     per character as a credential less that as a word; fixed-pattern finds stay
     whatever their score. Null and empty texts have no secrets."""
-    path = new_run_dir(docs.sparkSession, "secrets")
-    _extract(docs, text_col).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    found = _extract(docs, text_col)
     automata = learn_formats(found)
     shared = docs.sparkSession.sparkContext.broadcast(automata)
 
