@@ -12,11 +12,9 @@ takes two steps:
    how long a run ending at each word occurs twice. Spans of 35 words or more
    are removed.
 
-An anchor in the middle of a very common phrase has too many passages for one
-task. Its long runs are counted by a 96-bit hash instead, which tells 10^13 runs
-apart with a chance above 99.9 %. The counts are summed before they are
-shuffled, so a passage that a third of all documents share costs no more than a
-rare one.
+An anchor in a very common phrase has too many passages for one task. They are
+counted instead: first whole passages, of which most are equal, then the long
+runs of the different ones. Both counts are summed before they are shuffled.
 """
 
 from __future__ import annotations
@@ -100,6 +98,26 @@ def repeated_parts(passages: dict[bytes, int], window: int = WINDOW) -> dict[byt
     return found
 
 
+def _counted_spans(passages: DataFrame, window: int) -> DataFrame:
+    """(text_key, start, stop) of repeated spans, found by counting passages and their runs."""
+    keyed = passages.withColumn("passage_key", F.unhex(F.md5("passage")))
+    different = keyed.groupBy("passage_key").agg(
+        F.sum("copies").alias("n"), *[F.any_value(c).alias(c) for c in ("text_key", "start", "passage")]
+    )
+    whole = keyed.join(different.where("n > 1").select("passage_key"), "passage_key", "left_semi")
+
+    words = F.split(F.col("passage").cast("string"), " ")
+    runs = different.withColumn("words", words).select(
+        "n", "text_key", "start", "words", F.explode(F.sequence(F.lit(0), F.size("words") - window)).alias("at")
+    )
+    run = F.unhex(F.md5(F.array_join(F.slice("words", F.col("at") + 1, window), " ")))
+    runs = runs.select("n", "text_key", (F.col("start") + F.col("at")).alias("start"), run.alias("run"))
+    twice = runs.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")
+    # Passages that occur once are the only ones left to judge, and so have one place.
+    parts = runs.where("n = 1").join(twice, "run", "left_semi")
+    return whole.select("text_key", "start", "stop").union(parts.select("text_key", "start", F.col("start") + window))
+
+
 def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
     """(text_key, spans): the repeated spans (start, stop) by word number, ends
     exclusive, for each distinct text that has any. Spans may overlap. text_key is
@@ -134,50 +152,34 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     # Copies of a text are one row with their number; they are merged before the shuffle.
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
 
-    def suspects_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs with common anchors by their hash, passages around rare ones by their anchor."""
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, rare = batch.column("common"), batch.column("rare")
             for first, hashes, bounds in hashed_texts(batch.column("text"), fold_case=False):
-                rows, starts, codes, codes2, passages = [], [], [], [], []
+                rows, starts, stops, codes, common, passages = [], [], [], [], [], []
                 for i in range(len(bounds) - 1):
-                    own = hashes[bounds[i] : bounds[i + 1]]
-                    anchors = run_anchors(own, window)[1]
-                    wanted = common[first + i].values.to_numpy().view(np.uint64)
-                    if len(wanted):
-                        at = np.flatnonzero(np.isin(anchors, wanted))
-                        rows.append(np.full(len(at), first + i))
-                        starts.append(at)
-                        codes.append(window_hashes(own, window, seed=9)[at])
-                        codes2.append(window_hashes(own, window, seed=10)[at] >> np.uint64(32))
-                        passages += [None] * len(at)
-                    begin, end = anchored_passages(anchors, rare[first + i].values.to_numpy().view(np.uint64), window)
-                    if len(begin):
-                        words = batch.column("text")[first + i].as_py().split()
+                    anchors = run_anchors(hashes[bounds[i] : bounds[i + 1]], window)[1]
+                    words = batch.column("text")[first + i].as_py().split()
+                    for name in ("common", "rare"):
+                        wanted = batch.column(name)[first + i].values.to_numpy().view(np.uint64)
+                        begin, end = anchored_passages(anchors, wanted, window)
                         rows.append(np.full(len(begin), first + i))
                         starts.append(begin)
+                        stops.append(end + window)
                         codes.append(anchors[begin])
-                        codes2.append(np.zeros(len(begin), np.uint64))
-                        passages += [b" ".join(words[a : b + window]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                if rows:
-                    row = pa.array(np.concatenate(rows))
-                    columns = [batch.column("text_key").take(row), batch.column("copies").take(row)]
-                    columns.append(pa.array(np.concatenate(starts).astype(np.int32)))
-                    columns.append(pa.array(np.concatenate(codes).view(np.int64)))
-                    columns.append(pa.array(np.concatenate(codes2).astype(np.uint32).view(np.int32)))
-                    columns.append(pa.array(passages, pa.binary()))
-                    yield pa.RecordBatch.from_arrays(columns, names=["text_key", "copies", "start", "code", "code2", "passage"])
-
-    stored = new_run_dir(spark, "suspects")
+                        common.append(np.full(len(begin), name == "common"))
+                        passages += [b" ".join(words[a:b]) for a, b in zip(begin.tolist(), stops[-1].tolist(), strict=True)]
+                row = pa.array(np.concatenate(rows))
+                columns = [batch.column("text_key").take(row), batch.column("copies").take(row)]
+                columns += [pa.array(np.concatenate(places).astype(np.int32)) for places in (starts, stops)]
+                columns += [pa.array(np.concatenate(codes).view(np.int64)), pa.array(np.concatenate(common)), pa.array(passages, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_key", "copies", "start", "stop", "anchor", "common", "passage"])
+
+    stored = new_run_dir(spark, "passages")
     distinct.join(suspects, "text_key").mapInArrow(
-        suspects_of, "text_key binary, copies bigint, start int, code bigint, code2 int, passage binary"
+        passages_of, "text_key binary, copies bigint, start int, stop int, anchor bigint, common boolean, passage binary"
     ).write.option("compression", "zstd").parquet(stored)
     found = spark.read.parquet(stored)
 
-    runs = found.where("passage is null")
-    twice = runs.groupBy("code", "code2").agg(F.sum("copies").alias("n")).where("n > 1").select("code", "code2")
-    counted = runs.join(twice, ["code", "code2"], "left_semi").select("text_key", "start", (F.col("start") + window).alias("stop"))
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards = batch.column("shard")
@@ -200,11 +202,11 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
             columns = [parts.field("text_key").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names=["text_key", "start", "stop"])
 
-    shards = found.where("passage is not null").groupBy("code").agg(
+    shards = found.where("not common").groupBy("anchor").agg(
         F.collect_list(F.struct("text_key", "copies", "start", "passage")).alias("shard")
     )
     matched = shards.select("shard").mapInArrow(match, "text_key binary, start int, stop int")
-    return counted.union(matched).groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return matched.union(_counted_spans(found.where("common"), window)).groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def drop_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
