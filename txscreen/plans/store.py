@@ -37,6 +37,7 @@ from pyspark.sql.utils import AnalysisException
 from ..operators import screening, stats
 from ..session import path_exists, read_written
 from ..sources import tables
+from ..streaming.instant_limits import breaching_counts
 
 # Timeline partition of the stored state, which needs no ledger row.
 STORED_COMMIT = "stored"
@@ -224,6 +225,25 @@ class CommittedLists:
         return screening.screen_by_list(payments, *self.lists, at)
 
 
+class CommittedBreaches:
+    """The daily count with which each party passes a limit, kept in memory and
+    worked out again only after a run has committed."""
+
+    def __init__(self, store: StatsStore):
+        self.store = store
+        self.commit: str | None = None
+        self.counts: DataFrame | None = None
+
+    def read(self) -> DataFrame:
+        commit = self.store.latest_commit()
+        if self.counts is None or commit != self.commit:
+            if self.counts is not None:
+                self.counts.unpersist()
+            self.counts = breaching_counts(self.store.committed_history(), self.store.stored_stats()).persist()
+            self.commit = commit
+        return self.counts
+
+
 def new_run_id() -> str:
     """Ledger id of one run: a fresh uuid, also naming the run's folders."""
     import uuid
@@ -231,4 +251,4 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
-__all__ = ["CommittedLists", "StatsStore", "new_run_id"]
+__all__ = ["CommittedBreaches", "CommittedLists", "StatsStore", "new_run_id"]

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from ..config import OUTCOMES, STICKY
 from ..functions.fields import time_steps, utc_hour
-from ..operators import reports, screening
+from ..operators import activity, parse, reports, screening
 from ..session import new_run_dir, read_written
 from ..sources.tables import MESSAGES, table_path
-from ..streaming import counts, day_counts, ingest, screen, source
+from ..streaming import counts, day_counts, ingest, instant_limits, screen, source
 from .inputs import Inputs
 from .jobs import run_catch_up
-from .store import CommittedLists, StatsStore
+from .store import CommittedBreaches, CommittedLists, StatsStore
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -148,3 +148,24 @@ def early_volume_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = Inputs(spark, data_dir).stored
     wait_for(day_counts.start_volume_alerts(_records(spark, data_dir), stored, out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
     return day_counts.current_alerts(spark, out_dir)
+
+
+def run_instant_screen(spark: SparkSession, data_dir: str, out_dir: str, records: DataFrame) -> None:
+    """The daily batch commits every passed window; then the stream screens ``records``
+    and denies payments of a party as soon as it has passed a limit. Started again with
+    the same ``out_dir``, it goes on where it stopped."""
+    store = StatsStore(spark, data_dir, f"{out_dir}/store")
+    run_catch_up(spark, data_dir, store.store_dir)
+    store.ensure_timeline()
+    path = new_run_dir(spark, "exported_counts")
+    activity.daily_party_counts(parse.parse_file_lines(Inputs(spark, data_dir).files)).write.parquet(path)
+    exported = read_written(spark, path, "role string, party_id string, window_start timestamp, cnt bigint")
+    lists, breaches = CommittedLists(store), CommittedBreaches(store)
+    wait_for(instant_limits.start_instant_screen(records, lists.screen, breaches.read, exported, out_dir, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+
+
+def screen_with_instant_limits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each message decided with limits that act at once, not only after the daily run."""
+    out_dir = out_dir or new_run_dir(spark, "screen_with_instant_limits")
+    run_instant_screen(spark, data_dir, out_dir, _records(spark, data_dir))
+    return instant_limits.current_decisions(spark, out_dir)
