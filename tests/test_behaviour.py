@@ -150,3 +150,20 @@ def test_queries_cover_every_party(spark, small_dir):
     assert behaviour.rolling_active_parties(spark, small_dir).where("active_7d > active_30d * 1.05").count() == 0
     assert behaviour.payment_bursts(spark, small_dir).where("payments < 5 or burst_end < burst_start").count() == 0
     assert behaviour.activity_shifts(spark, small_dir).where("before_avg = after_avg").count() == 0
+
+
+def test_cores_sink_step_by_step_along_a_loose_end(spark):
+    # A ring whose parties keep two partners, and a ladder that comes apart from its end.
+    ring = [(f"r{i}", f"r{(i + 1) % 5}") for i in range(5)]
+    ladder = [(f"l{i}", f"l{i + k}") for i in range(9) for k in (1, 2)] + [("r0", "l0"), ("end", "l10")]
+    got = flows.core_numbers(spark.createDataFrame(ring + ladder, "from_party_id string, to_party_id string"))
+    assert {r.party_id: r.core for r in got.collect()} == {p: 1 if p in ("end", "l10") else 2 for pair in ring + ladder for p in pair}
+
+
+def test_shifts_are_sorted_in_pieces_of_bounded_size(spark, monkeypatch):
+    rows = [("sender", f"p{i}", START.date() + dt.timedelta(days=d), 1 + 9 * (d > 20)) for i in range(30) for d in range(40)]
+    daily = spark.createDataFrame(rows, "role string, party_id string, day date, cnt bigint")
+    monkeypatch.setattr(rhythm, "ROWS_PER_TASK", 10)
+    got = rhythm.activity_shifts(daily, START.date(), START.date() + dt.timedelta(days=39))
+    assert got.rdd.getNumPartitions() == len(rows) // 10 + 1
+    assert {(r.shift_date, r.before_avg, r.after_avg) for r in got.collect()} == {(dt.date(2025, 3, 22), 1.0, 10.0)}

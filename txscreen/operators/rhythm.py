@@ -14,6 +14,7 @@ from .stats import KEY
 BURST_GAP_SECONDS = 600
 BURST_PAYMENTS = 5
 SHIFT_SIGNIFICANCE = 0.01
+ROWS_PER_TASK = 250_000
 # Sketches of 2**14 values estimate a count within 0.8% in two cases of three.
 SKETCH_SIZE_LOG2 = 14
 
@@ -50,15 +51,21 @@ def activity_shifts(daily: DataFrame, first_day: date, last_day: date, significa
     next to an active day. A party has at most one row per day.
     """
     n = (last_day - first_day).days + 1
-    party = Window.partitionBy(*KEY)
     rows = daily.select(*KEY, (F.datediff("day", F.lit(first_day)) + 1).alias("nth"), "cnt")
+    # Parties are dealt out in pieces that one task can sort in memory, however many there are.
+    pieces = rows.count() // ROWS_PER_TASK + 1
+    rows = rows.repartition(max(pieces, daily.sparkSession.sparkContext.defaultParallelism), *KEY)
+    party = Window.partitionBy(*KEY)
+    # One order serves all four values, so each party's days are sorted by count only once.
+    by_count = party.orderBy("cnt")
+    whole = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = rows.select(
         "*",
-        F.count(F.lit(1)).over(party).alias("active"),
-        F.sum("cnt").over(party).alias("total"),
-        (F.rank().over(party.orderBy("cnt")) - 1).alias("quieter"),
-        (F.rank().over(party.orderBy(F.col("cnt").desc())) - 1).alias("busier"),
-    )
+        F.count(F.lit(1)).over(whole).alias("active"),
+        F.sum("cnt").over(whole).alias("total"),
+        (F.rank().over(by_count) - 1).alias("quieter"),
+        F.count(F.lit(1)).over(by_count.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("up_to"),
+    ).withColumn("busier", F.col("active") - F.col("up_to"))
     own = F.col("busier") - F.col("quieter") - (F.lit(n) - F.col("active"))
     so_far = party.orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     summed = ranked.withColumn("own", own.cast("bigint")).select(
