@@ -1,4 +1,6 @@
+from txscreen.operators import graph
 from txscreen.operators.graph import connected_components
+from txscreen.plans.inputs import store_numbered
 
 
 def _union_find(edges, vertices):
@@ -35,3 +37,11 @@ def test_components_match_union_find(spark):
     v = spark.createDataFrame([(x,) for x in vertices], "vertex string")
     got = {r["vertex"]: (r["component"], r["size"]) for r in connected_components(e, v).collect()}
     assert got == want
+
+
+def test_numbers_stand_for_parties_and_lead_back(spark, scratch):
+    rows = [("a", "b"), ("b", "a"), ("0a", "a"), ("a", "b"), ("c", "c")]
+    paid, numbers = store_numbered(spark.createDataFrame(rows, "from_party_id string, to_party_id string"), scratch)
+    assert [t for _, t in paid.dtypes] == ["bigint", "bigint"] and numbers.count() == 4
+    back = graph.with_party_ids(paid, numbers, *graph.SIDES).select(*graph.SIDES).collect()
+    assert sorted(map(tuple, back)) == sorted(set(rows))

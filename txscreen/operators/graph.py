@@ -16,6 +16,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SIDES = ["from_party_id", "to_party_id"]
+
+
+def number_parties(payments: DataFrame) -> DataFrame:
+    """(party_id, number): every party of ``payments`` with a number of its own.
+
+    Jobs that send party ids around again and again send the numbers instead, which
+    take a fraction of the space. They are stored at once, so they stay as they are.
+    """
+    parties = payments.select(F.explode(F.array(*SIDES)).alias("party_id")).distinct()
+    return parties.select("party_id", F.monotonically_increasing_id().alias("number")).checkpoint()
+
+
+def with_numbers(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the parties in ``columns`` replaced by their numbers."""
+    for c in columns:
+        rows = rows.join(numbers.select(F.col("party_id").alias(c), F.col("number").alias("_n")), c).withColumn(c, F.col("_n")).drop("_n")
+    return rows
+
+
+def with_party_ids(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """The reverse of :func:`with_numbers`."""
+    return with_numbers(rows, numbers.select(F.col("number").alias("party_id"), F.col("party_id").alias("number")), *columns)
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a > b, without self loops or repeats."""

@@ -25,9 +25,10 @@ def _triangles(pairs: DataFrame) -> DataFrame:
     partners = ends.groupBy("period", "party").agg(F.count(F.lit(1)).alias("n"))
     ranked = pairs
     for end in ("a", "b"):
-        n = partners.select("period", F.col("party").alias(end), F.struct("n", "party").alias(f"{end}_rank"))
+        n = partners.select("period", F.col("party").alias(end), F.col("n").alias(f"{end}_n"))
         ranked = ranked.join(n, ["period", end])
-    a_low = F.col("a_rank") < F.col("b_rank")
+    # Of two parties with as many partners, a is the lower one, as a < b.
+    a_low = F.col("a_n") <= F.col("b_n")
     arms = ranked.select(
         "period",
         F.when(a_low, F.col("a")).otherwise(F.col("b")).alias("low"),
@@ -70,7 +71,7 @@ def payment_loops(payments: DataFrame, within_seconds: int = WEEK_SECONDS) -> Da
     legs = _triangles(pairs).select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("leg"))
     steps = legs.select(
         "*", F.get("ring", F.col("leg")).alias("payer"), F.get("ring", (F.col("leg") + 1) % 3).alias("payee")
-    ).join(paid.distinct(), ["period", "payer", "payee"])
+    ).join(paid, ["period", "payer", "payee"])
 
     earlier = Window.partitionBy("period", "ring").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
 

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from ..config import RECEIVER, SENDER
 from ..functions.fields import utc_date, utc_day
 from ..functions.rules import acceleration_breach, volume_breach
-from ..operators import activity, loops, parse, risk, screening, stats
+from ..operators import activity, graph, loops, parse, risk, screening, stats
 from ..session import new_run_dir, read_written
 from ..streaming import screen
-from .inputs import Inputs
+from .inputs import Inputs, store_numbered
 from .streams import run_screen_stream
 
 # The risk model learns from what happened before this moment and scores the windows from it on.
 RISK_SINCE = datetime(2025, 5, 10, tzinfo=timezone.utc)
 
-PAID_SCHEMA = "from_party_id string, to_party_id string, tx_dt timestamp"
 PARTY_DAY_SCHEMA = (
     "origin string, part_no int, position bigint, tx_dt timestamp, denied boolean, role string, party_id string, "
     "prev_cnt bigint, prev_max_cnt bigint, max_limit bigint, chg_limit double"
@@ -182,8 +181,9 @@ def payment_loops(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Money that returns to its sender through two other parties within a week:
     each such trio, from the party that starts, with when its first loop closed."""
     out_dir = out_dir or new_run_dir(spark, "payment_loops")
-    Inputs(spark, data_dir).tx.select("from_party_id", "to_party_id", "tx_dt").distinct().write.parquet(out_dir)
-    return loops.payment_loops(read_written(spark, out_dir, PAID_SCHEMA))
+    paid, numbers = store_numbered(Inputs(spark, data_dir).tx.select(*graph.SIDES, "tx_dt"), out_dir)
+    trio = ["party_a", "party_b", "party_c"]
+    return graph.with_party_ids(loops.payment_loops(paid), numbers, *trio).select(*trio, "first_closed")
 
 
 def breach_risk(spark: SparkSession, data_dir: str, since: datetime = RISK_SINCE, out_dir: str | None = None) -> DataFrame:
