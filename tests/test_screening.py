@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from txscreen.operators import screening
+from txscreen.operators import screening, stats
 
 from . import sequential_model as model
 
@@ -85,3 +85,15 @@ def test_summaries_add_up(spark, mid_dir):
     daily = plans.daily_outcome_counts(spark, mid_dir).collect()
     assert all(r["approved"] + r["denied"] == r["total"] for r in daily)
     assert sum(r["total"] for r in daily) == total
+
+
+def test_a_party_has_one_row_of_flags_however_long_it_was_active(spark):
+    day = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    counts = [("sender", "a", day + dt.timedelta(days=i), 1 + 500 * (i == 20)) for i in range(60)]
+    history = stats.stats_history(
+        spark.createDataFrame(counts, "role string, party_id string, window_start timestamp, cnt bigint"),
+        spark.createDataFrame([], "role string, party_id string, last_cnt bigint, max_cnt bigint, max_limit bigint, chg_limit double, blacklisted boolean"),
+    )
+    stored = spark.createDataFrame([("sender", "b", True)], "role string, party_id string, blacklisted boolean")
+    flags = {r.party_id: [step.blacklisted for step in r.course] for r in screening.flag_course(history, stored).collect()}
+    assert flags == {"a": [False, True], "b": [True]}

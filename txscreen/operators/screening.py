@@ -6,17 +6,15 @@ party that has no stats row (it never denies by itself), ``denied`` a
 payment with a blacklisted party, and ``reason`` names the blacklisted side.
 
 Historical screening asks for the state in force at each payment's time: the
-stored state updated by every window that ended at or before it. Windows are
-UTC days, so a payment on day D sees the windows before D, and the state in
-force for (role, party, D) is exactly the state *before* the history step of
-that party's window D, which the history rows already carry. The as-of join
-therefore becomes an equi-join on (party, day), with no range condition and
-no fan-out on hot parties.
+stored state updated by every window that ended at or before it. A party's flag
+changes in few of its windows, so its whole course fits in one short row. The
+payments are joined with those rows by party alone, with no range condition and
+no fan-out, and each picks the last change before it.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from ..config import APPROVED, DENIED, REASONS, RECEIVER, SENDER, UNKNOWN
 from ..functions.fields import plus_days, utc_date, utc_day
 from ..functions.rules import decision_reason
+from . import stats
 
 DECISION_COLUMNS = [
     "origin",
@@ -38,38 +37,6 @@ DECISION_COLUMNS = [
 ]
 
 
-def state_in_force(history: DataFrame, stored: DataFrame, origin: datetime) -> DataFrame:
-    """(role, party_id, day, known, blacklisted) as seen by payments on that day.
-
-    Days from ``origin`` on come from the history (the state before the
-    party's step of that day); earlier days see the stored state, keyed by
-    the day before ``origin``.
-    """
-    before = F.lit(origin - timedelta(days=1))
-    h = history.select(
-        "role",
-        "party_id",
-        F.col("window_start").alias("day"),
-        F.col("prev_exists").alias("known"),
-        F.col("prev_blacklisted").alias("blacklisted"),
-    )
-    s = stored.select(
-        "role",
-        "party_id",
-        before.alias("day"),
-        F.lit(True).alias("known"),
-        F.col("blacklisted"),
-    )
-    return h.unionByName(s)
-
-
-def lookup_day(tx_dt, origin: datetime):
-    """The state-in-force key of a payment: its UTC day, or the day before
-    ``origin`` for payments before the first window."""
-    day = utc_day(tx_dt)
-    return F.when(day < F.lit(origin), F.lit(origin - timedelta(days=1))).otherwise(day)
-
-
 def decide(tx: DataFrame, sender_state: DataFrame, receiver_state: DataFrame, keys: tuple[str, str]) -> DataFrame:
     """Left-join each side's state on (party, key column) and derive the decision.
 
@@ -99,43 +66,33 @@ def decide(tx: DataFrame, sender_state: DataFrame, receiver_state: DataFrame, ke
     )
 
 
-def role_key(role, party_id):
-    """One join key for (role, party): the state table serves both lookups
-    with the same shuffle, which Spark then computes once and reuses."""
-    return F.concat(role, F.lit(":"), party_id)
+def flag_course(history: DataFrame, stored: DataFrame) -> DataFrame:
+    """(role, party_id, course): the moments at which each party became known or its flag
+    changed, in order, with the flag from then on. One row per party, however many
+    windows it was active in."""
+    early = F.lit(datetime(1, 1, 1)).cast("timestamp")
+    changes = stats.flag_changes(history).unionByName(stats.as_timeline(stored))
+    step = F.struct(F.coalesce("valid_from", early).alias("since"), "blacklisted")
+    return changes.groupBy("role", "party_id").agg(F.array_sort(F.collect_list(step)).alias("course"))
 
 
-def _decide_keyed(tx: DataFrame, state: DataFrame, day_col: str) -> DataFrame:
-    """Both lookups against one (role-keyed) state table on (key, day)."""
-    st = state.select(role_key(F.col("role"), F.col("party_id")).alias("_pk"), F.col("day").alias("_pday"), "known", "blacklisted")
-    s = st.select(F.col("_pk").alias("_s_pk"), F.col("_pday").alias("_s_day"), F.col("known").alias("_s_known"), F.col("blacklisted").alias("_s_bl"))
-    r = st.select(F.col("_pk").alias("_r_pk"), F.col("_pday").alias("_r_day"), F.col("known").alias("_r_known"), F.col("blacklisted").alias("_r_bl"))
-    keyed = tx.select(
+def screen_history(tx: DataFrame, history: DataFrame, stored: DataFrame, origin: datetime) -> DataFrame:
+    """Every payment screened against the state in force at its time."""
+    course = flag_course(history, stored)
+    out = tx.select("origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id")
+    for side, role in (("from", SENDER), ("to", RECEIVER)):
+        own = course.where(F.col("role") == role).select(F.col("party_id").alias(f"{side}_party_id"), "course")
+        # The last change at or before the payment; none if the party was unknown then.
+        so_far = F.filter("course", lambda step: step["since"] <= F.col("tx_dt"))
+        flag = F.try_element_at(so_far["blacklisted"], F.lit(-1))
+        out = out.join(own, f"{side}_party_id", "left").withColumn(f"_{side}", flag).drop("course")
+    from_bl, to_bl = F.coalesce("_from", F.lit(False)), F.coalesce("_to", F.lit(False))
+    return out.select(
         "*",
-        role_key(F.lit(SENDER), F.col("from_party_id")).alias("_spk"),
-        role_key(F.lit(RECEIVER), F.col("to_party_id")).alias("_rpk"),
-    )
-    j = keyed.join(s, (F.col("_spk") == F.col("_s_pk")) & (F.col(day_col) == F.col("_s_day")), "left")
-    j = j.join(r, (F.col("_rpk") == F.col("_r_pk")) & (F.col(day_col) == F.col("_r_day")), "left")
-    from_bl = F.coalesce(F.col("_s_bl"), F.lit(False))
-    to_bl = F.coalesce(F.col("_r_bl"), F.lit(False))
-    unknown = ~F.coalesce(F.col("_s_known"), F.lit(False)) | ~F.coalesce(F.col("_r_known"), F.lit(False))
-    return j.select(
-        *[c for c in tx.columns if c != day_col],
         (from_bl | to_bl).alias("denied"),
-        unknown.alias("unknown"),
+        (F.col("_from").isNull() | F.col("_to").isNull()).alias("unknown"),
         decision_reason(from_bl, to_bl).alias("reason"),
-    )
-
-
-def screen_history(tx: DataFrame, history: DataFrame, stored: DataFrame, origin: datetime) -> DataFrame:
-    """Every payment screened against the state in force at its time."""
-    sif = state_in_force(history, stored, origin)
-    keyed = tx.select(
-        "origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id",
-        lookup_day(F.col("tx_dt"), origin).alias("_day"),
-    )
-    return _decide_keyed(keyed, sif, "_day").select(*DECISION_COLUMNS)
+    ).select(*DECISION_COLUMNS)
 
 
 def screen_against_stored(tx: DataFrame, stored: DataFrame) -> DataFrame:
