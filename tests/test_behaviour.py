@@ -167,3 +167,26 @@ def test_shifts_are_sorted_in_pieces_of_bounded_size(spark, monkeypatch):
     got = rhythm.activity_shifts(daily, START.date(), START.date() + dt.timedelta(days=39))
     assert got.rdd.getNumPartitions() == len(rows) // 10 + 1
     assert {(r.shift_date, r.before_avg, r.after_avg) for r in got.collect()} == {(dt.date(2025, 3, 22), 1.0, 10.0)}
+
+
+def test_rounds_are_planned_alike_however_many_there_are(spark, monkeypatch):
+    # A chain comes apart from both ends, one party a round.
+    sizes, stored = [], flows._stored
+
+    def measured(values, path):
+        out = stored(values, path)
+        sizes.append(len(out._jdf.queryExecution().analyzed().constraints().mkString()))
+        return out
+
+    monkeypatch.setattr(flows, "_stored", measured)
+    chain = spark.createDataFrame([(f"p{i:02}", f"p{i + 1:02}") for i in range(14)], "from_party_id string, to_party_id string")
+    assert {r.core for r in flows.core_numbers(chain).collect()} == {1}
+    assert len(sizes) > 6 and len(set(sizes)) == 1
+
+
+def test_cores_are_the_same_when_few_parties_are_looked_at_from_the_start(spark, monkeypatch):
+    # Six parties that all trade with each other, and a tail that hangs on to them.
+    pairs = [(f"k{i}", f"k{j}") for i in range(6) for j in range(i)] + [("k0", "t0"), ("k1", "t0"), ("t0", "t1"), ("t1", "t2"), ("t2", "t2")]
+    monkeypatch.setattr(flows, "FEW_LOWERED", 1.0)
+    got = {r.party_id: r.core for r in flows.core_numbers(spark.createDataFrame(pairs, "from_party_id string, to_party_id string")).collect()}
+    assert got == {f"k{i}": 5 for i in range(6)} | {"t0": 2, "t1": 1, "t2": 1}
