@@ -78,7 +78,11 @@ def flag_course(history: DataFrame, stored: DataFrame) -> DataFrame:
 
 def screen_history(tx: DataFrame, history: DataFrame, stored: DataFrame, origin: datetime) -> DataFrame:
     """Every payment screened against the state in force at its time."""
-    course = flag_course(history, stored)
+    return screen_by_course(tx, flag_course(history, stored))
+
+
+def screen_by_course(tx: DataFrame, course: DataFrame) -> DataFrame:
+    """The same for a ``flag_course`` that is at hand."""
     out = tx.select("origin", "part_no", "position", "tx_dt", "from_party_id", "to_party_id")
     for side, role in (("from", SENDER), ("to", RECEIVER)):
         own = course.where(F.col("role") == role).select(F.col("party_id").alias(f"{side}_party_id"), "course")
