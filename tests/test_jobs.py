@@ -137,3 +137,15 @@ def test_lists_are_read_again_only_after_a_commit(spark, small_dir, scratch, mon
             assert got.exceptAll(want).count() == 0
         assert len(reads) == expected_reads
         jobs.run_catch_up(spark, small_dir, scratch)
+
+
+def test_catch_up_takes_the_state_from_the_history_it_wrote(spark, small_dir, scratch, monkeypatch):
+    read, latest = [], stats.latest_states
+
+    def recorded(history, stored):
+        read.extend(history.inputFiles())
+        return latest(history, stored)
+
+    monkeypatch.setattr(stats, "latest_states", recorded)
+    run = jobs.run_catch_up(spark, small_dir, scratch)
+    assert read and all(f"/history/commit={run}/" in path for path in read)

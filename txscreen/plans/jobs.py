@@ -203,7 +203,10 @@ def run_catch_up(
     started = datetime.now(timezone.utc)
     origin = ledger.next_window_start(store.ledger(), ledger.default_start())
     tx = Inputs(spark, data_dir).tx if log is None else log_since(log, origin)
-    counts = activity.windowed_counts(tx, origin, 1, since=origin, with_latest=True).persist()
+    counts = activity.windowed_counts(tx, origin, 1, since=origin, with_latest=until is None)
+    if until is None:
+        # Read once for the latest payment and once for the history.
+        counts = counts.persist()
     try:
         latest = until or counts.agg(F.max("latest_tx_dt")).first()[0]
         if latest is None:
@@ -215,21 +218,18 @@ def run_catch_up(
             return store.latest_commit()
         end = origin + timedelta(days=days)
         current = store.current_stats()
-        hist = stats.stats_history(
-            counts.where(F.col("window_start") < F.lit(end)).drop("latest_tx_dt"), current, policy
-        ).persist()
-        try:
-            run = new_run_id()
-            stats.latest_states(hist, current).write.parquet(store.stats_path(run))
-            store.append_history(hist, run)
-            store.ensure_timeline()
-            store.append_timeline(stats.flag_changes(hist), run)
-            names = directory.party_directory(activity.party_activity(activity.window_transactions(tx, origin, end)))
-            directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
-        finally:
-            hist.unpersist()
+        run = new_run_id()
+        ready = counts.where(F.col("window_start") < F.lit(end)).drop("latest_tx_dt")
+        store.append_history(stats.stats_history(ready, current, policy), run)
     finally:
         counts.unpersist()
+    # The state and its changes follow from the history as written.
+    hist = store.run_history(run)
+    stats.latest_states(hist, current).write.parquet(store.stats_path(run))
+    store.ensure_timeline()
+    store.append_timeline(stats.flag_changes(hist), run)
+    names = directory.party_directory(activity.party_activity(activity.window_transactions(tx, origin, end)))
+    directory.upsert(store.current_directory(), names, ["party_id"]).write.parquet(store.party_path(run))
     finished_at = datetime.now(timezone.utc)
     # One ledger row per window. The last one carries the run id, which names the
     # state after all of them.

@@ -109,6 +109,10 @@ class StatsStore:
         """What one run made of every party and window; it counts once committed."""
         hist.select(*self.HISTORY_COLUMNS).write.parquet(f"{self.store_dir}/history/commit={commit}")
 
+    def run_history(self, commit: str) -> DataFrame:
+        """The history that one run wrote, committed or not."""
+        return read_written(self.spark, f"{self.store_dir}/history/commit={commit}", self.HISTORY_SCHEMA.removesuffix(", commit string"))
+
     def committed_history(self, by: datetime | None = None) -> DataFrame:
         """One row per role, party and committed window, as the latest run has it;
         with ``by``, as it was known at that moment."""
