@@ -65,3 +65,21 @@ def test_partitions_delivered_one_by_one_equal_a_single_pass(spark, small_dir, s
     assert lagging.count() == once.count() == topic.join(once, (topic.part_no == once.part_no) & (topic.msg_offset == once.position), "left_semi").count()
     assert lagging.exceptAll(once).count() == 0
     assert StatsStore(spark, scratch, scratch + "/replay/store").restated_parties().count() > 0
+
+
+def test_payments_stay_in_place_while_few_parties_are_judged_again(spark, scratch):
+    at = dt.datetime(2025, 3, 2)
+    paid = [("f", 0, i, at, f"p{i % 9}", "shop", False, False, "neither party is blacklisted") for i in range(90)]
+    schema = corrections.DECISIONS_SCHEMA
+    spark.createDataFrame(paid, schema).write.parquet(f"{scratch}/decisions")
+    parties, plans = spark.createDataFrame([("sender", "p3")], "role string, party_id string"), []
+
+    def deny(some):
+        plans.append(some._jdf.queryExecution().executedPlan().toString())
+        return some.withColumn("denied", F.lit(True))
+
+    payments = spark.createDataFrame(paid, schema)
+    corrections.correct_decisions(payments, parties, deny, scratch, schema)
+    assert "SortMergeJoin" not in plans[0]
+    denied = corrections.current_decisions(spark, scratch, schema).where("denied").collect()
+    assert sorted(r.position for r in denied) == list(range(3, 90, 9))

@@ -114,15 +114,19 @@ def correct_decisions(
 ) -> None:
     """Decides the payments of ``parties`` (role, party_id) again and stores the
     decisions that changed."""
+    spark, attempt = payments.sparkSession, new_attempt_id()
+    # Stored first, so that Spark knows how few they are and leaves all other payments where they are.
+    parties.select(*stats.KEY).write.parquet(f"{out_dir}/rechecked/attempt={attempt}")
+    parties = read_written(spark, f"{out_dir}/rechecked/attempt={attempt}", "role string, party_id string")
     sides = [
         payments.join(parties.where(F.col("role") == role).select(F.col("party_id").alias(side)), side, "left_semi").select(*payments.columns)
         for role, side in ((SENDER, "from_party_id"), (RECEIVER, "to_party_id"))
     ]
     again = decide(sides[0].union(sides[1]).dropDuplicates(parse.LOCATOR))
     verdict = ["denied", "unknown", "reason"]
-    logged = current_decisions(payments.sparkSession, out_dir, schema).select(*parse.LOCATOR, F.struct(*verdict).alias("logged"))
+    logged = current_decisions(spark, out_dir, schema).select(*parse.LOCATOR, F.struct(*verdict).alias("logged"))
     changed = again.join(logged, parse.LOCATOR).where(F.col("logged") != F.struct(*verdict)).drop("logged")
-    changed.write.parquet(f"{out_dir}/corrected/attempt={new_attempt_id()}")
+    changed.write.parquet(f"{out_dir}/corrected/attempt={attempt}")
 
 
 LOG_SCHEMA = f"{ingest.LOG_SCHEMA}, late boolean"
