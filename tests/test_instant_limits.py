@@ -10,6 +10,7 @@ from txscreen.config import REASON_BOTH, REASON_FROM, REASON_NEITHER, REASON_TO
 from txscreen.operators import parse, screening
 from txscreen.plans import streams
 from txscreen.plans.inputs import Inputs
+from txscreen.sources import tables
 from txscreen.streaming import instant_limits, source
 
 
@@ -61,3 +62,13 @@ def test_lagging_partitions_and_a_restart_change_nothing(spark, small_dir, scrat
         records.where(F.col("part_no").isin(some)).coalesce(1).write.mode("append").parquet(folder)
         streams.run_instant_screen(spark, small_dir, f"{scratch}/out", source.read_record_files(spark, folder))
     assert _decisions(instant_limits.current_decisions(spark, f"{scratch}/out")) == want
+
+
+def test_only_days_that_passed_a_limit_are_put_in_order(spark, small_dir, scratch, want):
+    """The stream keeps every party's count of the day and picks the few days to look at by it."""
+    streams.run_instant_screen(spark, small_dir, scratch, source.read_record_table(spark, tables.table_path(small_dir, tables.MESSAGES)))
+    counts = spark.read.parquet(f"{scratch}/counts/tier=0").agg(F.count("*"), F.sum("cnt")).first()
+    assert counts[1] == 2 * len(want)
+    passed = spark.read.parquet(f"{scratch}/passed").count()
+    begins = spark.read.parquet(f"{scratch}/begins/tier=0").count()
+    assert 0 < passed == begins < counts[0] / 10

@@ -120,6 +120,9 @@ class StatsStore:
         if by is not None:
             runs = runs.where(F.col("at") <= F.lit(by))
         rows = read_written(self.spark, f"{self.store_dir}/history", self.HISTORY_SCHEMA).join(runs, "commit")
+        if not path_exists(self.spark, f"{self.store_dir}/corrections"):
+            # Each window was committed once.
+            return rows.select(*self.HISTORY_COLUMNS)
         rest = [c for c in self.HISTORY_COLUMNS if c not in (*stats.KEY, "window_start")]
         return (
             rows.groupBy(*stats.KEY, "window_start")
@@ -154,7 +157,8 @@ class StatsStore:
     def current_directory(self) -> DataFrame:
         commit = self.latest_commit()
         got = self._read(f"{self.store_dir}/party/{commit}") if commit else None
-        return got if got is not None else self.spark.createDataFrame([], "party_id string, party_name string")
+        # With a limit of 0, Spark knows that it is empty and plans no join with it.
+        return got if got is not None else self.spark.createDataFrame([], "party_id string, party_name string").limit(0)
 
     def stats_path(self, commit: str) -> str:
         return f"{self.store_dir}/stats/{commit}"

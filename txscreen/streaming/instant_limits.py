@@ -5,15 +5,15 @@ limit. The stream finds that payment as the day goes on; the party's later payme
 are denied without waiting for the daily run.
 
 Topic partitions lag behind each other, so earlier payments of a day may come later.
-Each micro-batch stores, once, the first payments of every party's day it touches, as
-many as the limits allow and one more, and from these where the denials begin. A
-decision is logged as it was made on arrival, next to what the lists alone said, and
-readers correct it by the latest beginning. The result therefore does not depend on
-how the payments were delivered.
+Each micro-batch therefore stores, once, its payments and how many each party has made
+on each day. The running count tells which days passed a limit. Those are few, and only
+their payments are put in order, to find where the denials begin. A decision is logged
+as it was made on arrival, next to what the lists alone said, and readers correct it by
+the latest beginning. The result therefore does not depend on how the payments were
+delivered.
 
 What a day allows is taken from what is committed when its payments arrive, so the
-run of the day before should be finished by then. An account with a very high limit
-keeps that many rows for each day.
+run of the day before should be finished by then.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from ..config import DEFAULT_LIMITS, REASON_BOTH, REASON_FROM, REASON_TO, RECEIV
 from ..functions.fields import plus_days, utc_date, utc_day
 from ..functions.rules import acceleration_breach, decision_reason
 from ..operators import parse
-from ..operators.stats import KEY
+from ..operators.stats import FROZEN, KEY
 from ..session import read_written
 from .sinks import batch_path, write_batch_once
 from .tiers import read_tiers, store_batch
@@ -37,7 +37,9 @@ from .tiers import read_tiers, store_batch
 DAY = (*KEY, "window_start")
 ORDER = ("publish_ts", *parse.LOCATOR)
 _ORDER_SCHEMA = "publish_ts timestamp, origin string, part_no int, position bigint"
-FIRST_SCHEMA = f"role string, party_id string, window_start timestamp, {_ORDER_SCHEMA}, allowed bigint, day date"
+ARRIVAL_SCHEMA = f"{_ORDER_SCHEMA}, tx_dt timestamp, from_party_id string, to_party_id string, day date"
+COUNT_SCHEMA = "role string, party_id string, window_start timestamp, cnt bigint, day date"
+PASSED_SCHEMA = "role string, party_id string, window_start timestamp, allowed bigint, day date"
 BEGIN_SCHEMA = f"role string, party_id string, window_start timestamp, begin struct<{_ORDER_SCHEMA.replace(' ', ':').replace(',:', ', ')}>"
 LOG_SCHEMA = (
     f"{_ORDER_SCHEMA}, tx_dt timestamp, from_party_id string, to_party_id string, "
@@ -60,35 +62,47 @@ def breaching_counts(history: DataFrame, stored: DataFrame) -> DataFrame:
     of state on; 0 for blacklisted parties."""
     start = F.lit(datetime(1, 1, 1)).cast("timestamp")
     state = ["last_cnt", "max_cnt", "max_limit", "chg_limit"]
-    rows = history.select(*KEY, plus_days(F.col("window_start"), 1).alias("since"), *state, "blacklisted").unionByName(
+    # A frozen step leaves the state as it was.
+    changes = history.where(F.col("step") != FROZEN)
+    rows = changes.select(*KEY, plus_days(F.col("window_start"), 1).alias("since"), *state, "blacklisted").unionByName(
         stored.select(*KEY, start.alias("since"), *state, "blacklisted")
     )
     breach = F.when(F.col("blacklisted"), F.lit(0).cast("bigint")).otherwise(breaching_count(*map(F.col, state)))
     return rows.select(*KEY, "since", breach.alias("breach"))
 
 
-def _allowed(days: DataFrame, breaches: DataFrame, exported: DataFrame, default_limit: int) -> DataFrame:
-    """(role, party_id, window_start, allowed): messages that each party may be in on
-    each of these days before it has passed a limit; days of blacklisted ones are left out."""
-    asked = days.select(*KEY, F.col("window_start").alias("since"), F.lit(None).cast("bigint").alias("breach"), F.lit(1).alias("asked"))
-    states = breaches.join(days.select(*KEY).distinct(), [*KEY], "left_semi").withColumn("asked", F.lit(0))
-    so_far = Window.partitionBy(*KEY).orderBy("since", "asked").rowsBetween(Window.unboundedPreceding, 0)
-    breach = F.coalesce(F.last("breach", ignorenulls=True).over(so_far), F.lit(default_limit + 1).cast("bigint"))
-    in_force = states.unionByName(asked).withColumn("breach", breach).where("asked = 1 and breach > 0")
-    left = F.col("breach") - F.coalesce("cnt", F.lit(0))
-    return (
-        in_force.select(*KEY, F.col("since").alias("window_start"), "breach")
-        .join(exported, [*DAY], "left")
-        .select(*DAY, F.greatest(left, F.lit(0)).cast("bigint").alias("allowed"))
-    )
+def _sides(messages: DataFrame) -> DataFrame:
+    """Each message as one row of its sender's day and one of its receiver's."""
+    sides = F.array(*[F.struct(F.lit(role).alias("role"), F.col(side).alias("party_id")) for role, side in ((SENDER, "from_party_id"), (RECEIVER, "to_party_id"))])
+    return messages.select("day", *ORDER, utc_day(F.col("tx_dt")).alias("window_start"), F.inline(sides))
+
 
+def _sum_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", *DAY).agg(F.sum("cnt").alias("cnt"))
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("n", F.row_number().over(Window.partitionBy(*DAY).orderBy(*ORDER)))
 
+def _busy_days(counts: DataFrame, exported: DataFrame) -> DataFrame:
+    """Adds ``before``, the exported payments of each party's day. The first payment of
+    a day never passes a limit, so days without another are left out; most have none."""
+    before = exported.select(*DAY, F.col("cnt").alias("before"))
+    return counts.join(before, [*DAY], "left").withColumn("before", F.coalesce("before", F.lit(0))).where("cnt + before > 1")
 
-def _first(rows: DataFrame) -> DataFrame:
-    return _numbered(rows).where(F.col("n") <= F.col("allowed") + 1).drop("n")
+
+def _passed(days: DataFrame, breaches: DataFrame, default_limit: int) -> DataFrame:
+    """(role, party_id, window_start, allowed, day): those of the ``_busy_days`` on which
+    a party is in more messages than it may be in before it has passed a limit; days of
+    blacklisted ones are left out."""
+    asked = days.select(*KEY, F.col("window_start").alias("since"), F.lit(None).cast("bigint").alias("breach"), "cnt", "before")
+    none = F.lit(None).cast("bigint")
+    states = breaches.join(days, [*KEY], "left_semi").select(*KEY, "since", "breach", none.alias("cnt"), none.alias("before"))
+    # At the same moment, the state (without a count) comes before the day.
+    so_far = Window.partitionBy(*KEY).orderBy("since", F.col("cnt").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    breach = F.coalesce(F.last("breach", ignorenulls=True).over(so_far), F.lit(default_limit + 1).cast("bigint"))
+    in_force = states.unionByName(asked).withColumn("breach", breach).where("cnt is not null and breach > 0")
+    allowed = F.greatest(F.col("breach") - F.col("before"), F.lit(0)).cast("bigint")
+    return in_force.select(*KEY, F.col("since").alias("window_start"), "cnt", allowed.alias("allowed")).where("cnt > allowed").select(
+        *DAY, "allowed", utc_date(F.col("window_start")).alias("day")
+    )
 
 
 def _latest_begin(begins: DataFrame) -> DataFrame:
@@ -121,22 +135,32 @@ def screen_batch(
     payments of export files, which come before all messages of their day."""
     spark = batch.sparkSession
     messages = parse.parse_messages(batch, extra=("publish_ts",)).select(*ORDER, "tx_dt", "from_party_id", "to_party_id")
-    sides = F.array(*[F.struct(F.lit(role).alias("role"), F.col(side).alias("party_id")) for role, side in ((SENDER, "from_party_id"), (RECEIVER, "to_party_id"))])
-    rows = messages.select(*ORDER, utc_day(F.col("tx_dt")).alias("window_start"), F.inline(sides))
-    allowed = _allowed(rows.select(*DAY).distinct(), breaches(), exported, default_limit)
-    first = _first(rows.join(allowed, [*DAY])).withColumn("day", utc_date(F.col("window_start")))
-    write_batch_once(first, f"{out_dir}/new", batch_id, ["day"])
-    new = read_written(spark, batch_path(f"{out_dir}/new", batch_id), FIRST_SCHEMA)
-    store_batch(new, f"{out_dir}/first", batch_id, FIRST_SCHEMA, _first, ["day"])
-
+    dated = messages.withColumn("day", utc_date(F.col("tx_dt")))
     # The day is a partition column, so only the folders of touched days are read.
-    kept = read_tiers(spark, f"{out_dir}/first", FIRST_SCHEMA, batch_id)
-    touched = kept.join(new.select("day", *DAY).distinct(), ["day", *DAY], "left_semi")
-    begins = _numbered(touched).where(F.col("n") == F.col("allowed") + 1).select(*DAY, F.struct(*ORDER).alias("begin"))
+    store_batch(dated, f"{out_dir}/arrivals", batch_id, ARRIVAL_SCHEMA, lambda rows: rows, ["day"])
+    arrived = read_written(spark, batch_path(f"{out_dir}/arrivals/tier=0", batch_id), ARRIVAL_SCHEMA)
+    counted = _sides(arrived).groupBy("day", *DAY).agg(F.count(F.lit(1)).alias("cnt"))
+    store_batch(counted, f"{out_dir}/counts", batch_id, COUNT_SCHEMA, _sum_days, ["day"])
+
+    new = read_written(spark, batch_path(f"{out_dir}/counts/tier=0", batch_id), COUNT_SCHEMA)
+    so_far = new
+    if batch_id > 0:
+        earlier = read_tiers(spark, f"{out_dir}/counts", COUNT_SCHEMA, batch_id - 1).drop("batch_id")
+        so_far = _sum_days(earlier.join(new, ["day", *DAY], "left_semi").unionByName(new))
+    busy = _busy_days(so_far, exported).persist()
+    try:
+        # Stored first, so that Spark knows how few they are and leaves all other payments where they are.
+        write_batch_once(_passed(busy, breaches(), default_limit), f"{out_dir}/passed", batch_id)
+    finally:
+        busy.unpersist()
+    passed = read_written(spark, batch_path(f"{out_dir}/passed", batch_id), PASSED_SCHEMA)
+    touched = _sides(read_tiers(spark, f"{out_dir}/arrivals", ARRIVAL_SCHEMA, batch_id)).join(passed, ["day", *DAY])
+    numbered = touched.withColumn("n", F.row_number().over(Window.partitionBy(*DAY).orderBy(*ORDER)))
+    begins = numbered.where(F.col("n") == F.col("allowed") + 1).select(*DAY, F.struct(*ORDER).alias("begin"))
     store_batch(begins, f"{out_dir}/begins", batch_id, BEGIN_SCHEMA, _latest_begin)
 
     begun = read_written(spark, batch_path(f"{out_dir}/begins/tier=0", batch_id), BEGIN_SCHEMA)
-    listed = screen(messages).withColumnRenamed("reason", "listed").drop("denied")
+    listed = screen(arrived.drop("day")).withColumnRenamed("reason", "listed").drop("denied")
     write_batch_once(_decide(listed, begun).withColumn("tx_date", utc_date(F.col("tx_dt"))), f"{out_dir}/log", batch_id, ["tx_date"])
 
 
