@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from txscreen.operators import directory
 from txscreen.plans import replay
+from txscreen.plans.store import StatsStore
 
 DAY = dt.datetime(2025, 3, 1)
 STATE = "blacklisted boolean, chg_limit float, last_cnt int, max_cnt int, max_limit int, reason string"
@@ -52,3 +54,15 @@ def test_a_stopped_replay_goes_on_and_judges_by_arrival(spark, made_up, scratch,
     assert got[203].unknown and not got[203].denied
     again = replay.live_replay(spark, made_up, out)
     assert again.count() == 66
+
+
+def test_a_replay_keeps_no_payments_in_memory(spark, made_up, scratch, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: 1 / 0)
+    assert replay.live_replay(spark, made_up, scratch + "/replay").count() == 66
+
+
+def test_the_first_directory_is_not_joined_with_an_empty_one(spark, made_up, scratch):
+    names = spark.range(3).selectExpr("string(id) party_id", "'x' party_name")
+    first = directory.upsert(StatsStore(spark, made_up, scratch).current_directory(), names, ["party_id"])
+    assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
+    assert first.count() == 3

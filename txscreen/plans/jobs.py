@@ -53,16 +53,15 @@ def load_files(files: DataFrame, log_dir: str, quarantine_dir: str) -> str:
     """
     attempt = new_attempt_id()
     load = F.substring(F.sha2(F.col("origin"), 256), 1, 16).alias("load")
-    classified = parse.classify_lines(parse.prepare_lines(files)).persist()
-    try:
-        valid = parse.line_rows(classified).select("*", load)
-        passthru(valid, "load").write.partitionBy("tx_date", "load").parquet(f"{log_dir}/attempt={attempt}")
-        classified.where(F.col("error").isNotNull()).select(
-            *parse.LOCATOR, F.col("text").alias("raw"), "error", load
-        ).write.partitionBy("load").parquet(f"{quarantine_dir}/attempt={attempt}")
-        classified.select(load).distinct().coalesce(1).write.parquet(f"{log_dir}/_loads/attempt={attempt}")
-    finally:
-        classified.unpersist()
+    prepared = parse.prepare_lines(files)
+    # Reading the lines again for the few bad ones costs less than keeping them all.
+    classified = parse.classify_lines(prepared)
+    valid = parse.line_rows(classified).select("*", load)
+    passthru(valid, "load").write.partitionBy("tx_date", "load").parquet(f"{log_dir}/attempt={attempt}")
+    classified.where(F.col("error").isNotNull()).select(
+        *parse.LOCATOR, F.col("text").alias("raw"), "error", load
+    ).write.partitionBy("load").parquet(f"{quarantine_dir}/attempt={attempt}")
+    prepared.select("origin").distinct().select(load).coalesce(1).write.parquet(f"{log_dir}/_loads/attempt={attempt}")
     return attempt
 
 

@@ -31,23 +31,20 @@ def ingest_batch(
     classified = parse.classify_messages(parse.prepare_messages(batch)).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint")
     )
-    classified = classified.persist()
-    try:
-        valid = parse.message_rows(classified, *keep, "batch_id").select(
-            *parse.TX_COLUMNS,
-            *keep,
-            F.lit(False).alias("denied"),
-            F.lit(PASSTHRU).alias("reason"),
-            utc_date(F.col("tx_dt")).alias("tx_date"),
-            "batch_id",
-        )
-        write_batch_once(valid, log_dir, batch_id, ["tx_date"])
-        bad = classified.where(F.col("error").isNotNull()).select(
-            *parse.LOCATOR, F.col("text").alias("raw"), "error", "batch_id"
-        )
-        write_batch_once(bad, quarantine_dir, batch_id)
-    finally:
-        classified.unpersist()
+    valid = parse.message_rows(classified, *keep, "batch_id").select(
+        *parse.TX_COLUMNS,
+        *keep,
+        F.lit(False).alias("denied"),
+        F.lit(PASSTHRU).alias("reason"),
+        utc_date(F.col("tx_dt")).alias("tx_date"),
+        "batch_id",
+    )
+    write_batch_once(valid, log_dir, batch_id, ["tx_date"])
+    # Reading the records again for the few bad ones costs less than keeping them all.
+    bad = classified.where(F.col("error").isNotNull()).select(
+        *parse.LOCATOR, F.col("text").alias("raw"), "error", "batch_id"
+    )
+    write_batch_once(bad, quarantine_dir, batch_id)
 
 
 def start_ingest(
